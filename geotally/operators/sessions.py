@@ -16,7 +16,8 @@ Distributed plan, with no task holding a whole user:
    maximum that finds these cuts is computed per chunk (a day of a user, or
    one file of a user in file order) plus a carry from the chunk summaries
    of earlier chunks.
-2. *Fold each burst* in a grouped pandas step.  Keep-boundary bursts always
+2. *Fold each burst* in a pandas step over burst-partitioned, sorted data,
+   many bursts per Arrow batch (vectorized with ``searchsorted``).  Keep-boundary bursts always
    start a fresh session.  With dropping, a burst's first point is itself
    dropped when the previous burst left a session open, so each burst is
    folded for both entry states.
@@ -37,6 +38,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 # The grouped fold runs in Python workers that may not have this package on
 # their path, so its code travels with the task.
@@ -71,92 +73,146 @@ _FOLD_SCHEMA = T.StructType([
 ])
 
 
-def _anchors_sorted(t: np.ndarray, span: int, start: int, drop: bool):
-    """Anchor indices and dropped indices for times already in ascending order."""
-    n = len(t)
-    nxt = np.searchsorted(t, t + span, side="right")
-    anchors, dropped = [], []
-    a = start
-    while a < n:
-        anchors.append(a)
-        b = int(nxt[a])
-        if drop:
-            if b < n:
-                dropped.append(b)
-            a = b + 1
-        else:
-            a = b
-    return anchors, dropped
-
+def _chains(nxt: np.ndarray, starts: np.ndarray, ends: np.ndarray, drop: bool
+            ) -> tuple[np.ndarray, np.ndarray]:
+    """Follow the anchor chain of every burst from its start index.
 
-def _anchors_scan(t: np.ndarray, span: int, start: int, drop: bool):
-    """Anchor and dropped indices in input order, where times may step back."""
+    ``nxt[a]`` is the first index after ``a`` beyond the span, or the burst's
+    end.  Returns the anchor indices and the dropped indices.  The loop runs
+    once per session, not once per point.
+    """
     anchors, dropped = [], []
-    anchor_t = None
-    for i in range(start, len(t)):
-        ti = int(t[i])
-        if anchor_t is None:
-            anchors.append(i)
-            anchor_t = ti
-        elif ti - anchor_t > span:
+    for a, end in zip(starts.tolist(), ends.tolist()):
+        while a < end:
+            anchors.append(a)
+            b = int(nxt[a])
             if drop:
-                dropped.append(i)
-                anchor_t = None
+                if b < end:
+                    dropped.append(b)
+                a = b + 1
             else:
-                anchors.append(i)
-                anchor_t = ti
-    return anchors, dropped
+                a = b
+    return np.asarray(anchors, dtype=np.int64), np.asarray(dropped, dtype=np.int64)
 
 
-def _assign(n: int, anchors: list[int], dropped: list[int], start: int) -> np.ndarray:
-    """Per index, the index of its session's anchor, or -1 when dropped."""
+def _next_beyond_sorted(t: np.ndarray, group: np.ndarray, span: int) -> np.ndarray:
+    """Per index, the first later index of its burst with time beyond ``t + span``
+    (times ascending within each burst), or the burst's end."""
+    first = np.r_[0, np.flatnonzero(np.diff(group)) + 1]
+    base = np.repeat(t[first], np.diff(np.r_[first, len(t)]))
+    rel = (t - base).astype(np.int64)
+    key = (group.astype(np.int64) << 40) | rel
+    return np.searchsorted(key, key + span, side="right")
+
+
+def _scan_file_order(t: np.ndarray, starts: np.ndarray, ends: np.ndarray, span: int,
+                     drop: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors and dropped indices in file order, where times may step back."""
+    anchors, dropped = [], []
+    tl = t.tolist()
+    for s0, end in zip(starts.tolist(), ends.tolist()):
+        anchor_t = None
+        for i in range(s0, end):
+            ti = tl[i]
+            if anchor_t is None:
+                anchors.append(i)
+                anchor_t = ti
+            elif ti - anchor_t > span:
+                if drop:
+                    dropped.append(i)
+                    anchor_t = None
+                else:
+                    anchors.append(i)
+                    anchor_t = ti
+    return np.asarray(anchors, dtype=np.int64), np.asarray(dropped, dtype=np.int64)
+
+
+def _assign(n: int, anchors: np.ndarray, dropped: np.ndarray, skipped: np.ndarray
+            ) -> np.ndarray:
+    """Per index, the index of its session's anchor, or -1 when not kept."""
     out = np.full(n, -1, dtype=np.int64)
-    if anchors:
-        idx = np.arange(n)
-        arr = np.asarray(anchors, dtype=np.int64)
-        k = np.searchsorted(arr, idx, side="right") - 1
+    if len(anchors):
+        k = np.searchsorted(anchors, np.arange(n), side="right") - 1
         valid = k >= 0
-        out[valid] = arr[k[valid]]
-    if dropped:
-        out[np.asarray(dropped, dtype=np.int64)] = -1
-    out[:start] = -1
+        out[valid] = anchors[k[valid]]
+    out[dropped] = -1
+    out[skipped] = -1
     return out
 
 
-def _fold_burst(span: int, drop: bool, order: str):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+_BURST_KEY = ["user_id", "b_t", "b_f", "b_l"]
+
+
+def _fold_block(pdf: pd.DataFrame, span: int, drop: bool, order: str) -> pd.DataFrame:
+    """Fold complete bursts, already contiguous and in order, for both entry states."""
+    n = len(pdf)
+    keys = pdf[_BURST_KEY]
+    change = np.ones(n, dtype=bool)
+    if n > 1:
+        same = np.ones(n - 1, dtype=bool)
+        for c in _BURST_KEY:
+            col = keys[c].to_numpy()
+            same &= col[1:] == col[:-1]
+        change[1:] = ~same
+    group = np.cumsum(change) - 1
+    starts = np.flatnonzero(change)
+    ends = np.r_[starts[1:], n]
+    t = pdf["epoch_s"].to_numpy(dtype=np.int64)
+
+    if order == TIME_ORDER:
+        nxt = _next_beyond_sorted(t, group, span)
+        a_c, d_c = _chains(nxt, starts, ends, drop)
+    else:
+        a_c, d_c = _scan_file_order(t, starts, ends, span, drop)
+    closed = _assign(n, a_c, d_c, np.empty(0, dtype=np.int64))
+    if drop:
+        open_starts = starts + 1
         if order == TIME_ORDER:
-            pdf = pdf.sort_values(["epoch_s", "file_name", "line_no"], kind="mergesort")
-            finder = _anchors_sorted
-        else:
-            pdf = pdf.sort_values(["file_name", "line_no"], kind="mergesort")
-            finder = _anchors_scan
-        pdf = pdf.reset_index(drop=True)
-        t = pdf["epoch_s"].to_numpy(dtype=np.int64)
-        n = len(t)
-        a_c, d_c = finder(t, span, 0, drop)
-        closed = _assign(n, a_c, d_c, 0)
-        if drop:
-            a_o, d_o = finder(t, span, 1, drop)
-            opened = _assign(n, a_o, d_o, 1)
+            a_o, d_o = _chains(nxt, open_starts, ends, drop)
         else:
-            opened = closed
-        out = pdf[["user_id", "file_name", "line_no", "epoch_s", "latitude", "longitude",
-                   "pos", "b_t", "b_f", "b_l"]].copy()
-        files = pdf["file_name"].to_numpy(dtype=object)
-        lines = pdf["line_no"].to_numpy(dtype=np.int64)
-        for tag, anchor in (("ac", closed), ("ao", opened)):
-            kept = anchor >= 0
-            safe = np.where(kept, anchor, 0)
-            out[f"{tag}_t"] = pd.array(np.where(kept, t[safe], 0), dtype="Int64")
-            out.loc[~kept, f"{tag}_t"] = pd.NA
-            out[f"{tag}_f"] = np.where(kept, files[safe], None)
-            out[f"{tag}_l"] = pd.array(np.where(kept, lines[safe], 0), dtype="Int32")
-            out.loc[~kept, f"{tag}_l"] = pd.NA
-        # A burst ends with its session open unless its last point was dropped.
-        out["exit_closed"] = bool(closed[-1] >= 0)
-        out["exit_open"] = bool(opened[-1] >= 0)
-        return out
+            a_o, d_o = _scan_file_order(t, open_starts, ends, span, drop)
+        opened = _assign(n, a_o, d_o, starts)
+    else:
+        opened = closed
+
+    out = pdf[["user_id", "file_name", "line_no", "epoch_s", "latitude", "longitude",
+               "pos", "b_t", "b_f", "b_l"]].reset_index(drop=True)
+    files = out["file_name"].to_numpy(dtype=object)
+    lines = out["line_no"].to_numpy(dtype=np.int64)
+    last = ends - 1
+    for tag, anchor in (("ac", closed), ("ao", opened)):
+        kept = anchor >= 0
+        safe = np.where(kept, anchor, 0)
+        out[f"{tag}_t"] = pd.array(np.where(kept, t[safe], 0), dtype="Int64")
+        out[f"{tag}_f"] = pd.Series(np.where(kept, files[safe], None), dtype=object)
+        out[f"{tag}_l"] = pd.array(np.where(kept, lines[safe], 0), dtype="Int32")
+        out.loc[~kept, [f"{tag}_t", f"{tag}_l"]] = pd.NA
+    # A burst ends with its session open unless its last point was dropped.
+    out["exit_closed"] = (closed[last] >= 0)[group]
+    out["exit_open"] = (opened[last] >= 0)[group]
+    return out
+
+
+def _fold_partitions(span: int, drop: bool, order: str):
+    """mapInPandas function: batches arrive sorted by burst, then by order; a
+    burst cut by a batch boundary waits for the next batch."""
+    def fold(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if len(pdf) == 0:
+                continue
+            keys = pdf[_BURST_KEY].iloc[-1]
+            tail = np.ones(len(pdf), dtype=bool)
+            for c in _BURST_KEY:
+                tail &= (pdf[c] == keys[c]).to_numpy()
+            cut = len(pdf) - int(np.argmin(tail[::-1])) if not tail.all() else 0
+            carry = pdf.iloc[cut:]
+            if cut:
+                yield _fold_block(pdf.iloc[:cut].reset_index(drop=True), span, drop, order)
+        if carry is not None and len(carry):
+            yield _fold_block(carry.reset_index(drop=True), span, drop, order)
 
     return fold
 
@@ -217,7 +273,7 @@ def tag_sessions(points: DataFrame, max_span_s: int = DEFAULT_MAX_SPAN_S,
         "_start_key", F.when(F.col("_start"), key)
     ).withColumn(
         "_burst_in_chunk", F.last("_start_key", ignorenulls=True).over(w_upto)
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
 
     # 2. Carry the latest burst start into chunks that begin mid-burst.
     chunk_start = flagged.groupBy("user_id", "_chunk").agg(
@@ -233,9 +289,18 @@ def tag_sessions(points: DataFrame, max_span_s: int = DEFAULT_MAX_SPAN_S,
         F.col("_burst.l").alias("b_l"),
     )
 
-    # 3. Fold each burst for both entry states.
-    folded = bursts.groupBy("user_id", "b_t", "b_f", "b_l").applyInPandas(
-        _fold_burst(span, drop_boundary, order), schema=_FOLD_SCHEMA)
+    # 3. Fold each burst for both entry states: bursts are spread over tasks by
+    #    their key (a hot user's bursts land on many tasks), sorted, and folded
+    #    many at a time.
+    sort_cols = [F.col("epoch_s"), F.col("file_name"), F.col("line_no")] if (
+        order == TIME_ORDER) else [F.col("file_name"), F.col("line_no")]
+    arranged = bursts.repartition(*[F.col(c) for c in _BURST_KEY]).sortWithinPartitions(
+        *[F.col(c) for c in _BURST_KEY], *sort_cols)
+    folded = arranged.mapInPandas(_fold_partitions(span, drop_boundary, order),
+                                  schema=_FOLD_SCHEMA)
+    if drop_boundary:
+        # Read twice below (burst summary and final pick): fold once.
+        folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
 
     if drop_boundary:
         # 4. Entry state of each burst from the composition of earlier bursts.
