@@ -157,3 +157,151 @@ FROM s JOIN p ON p.user_id = s.user_id AND p.rn = s.anchor_rn
 SESSIONIZE_POINTS_SQL = sessions_sql(True)
 SESSIONIZE_KEEP_BOUNDARY_SQL = sessions_sql(False)
 SESSIONIZE_FILE_ORDER_SQL = sessions_sql(True, file_order=True)
+
+SCAN_GAZETTEER_SQL = """
+SELECT line_no, CAST(len(f) AS INTEGER) AS num_fields, f[2] AS name, f[5] AS latitude_text,
+       f[6] AS longitude_text, f[9] AS country, f[11] AS admin1
+FROM (SELECT line_no, string_split(line, chr(9)) AS f FROM gazetteer_lines)
+"""
+
+PREPARE_CITIES_SQL = CITIES_SQL
+
+GAZETTEER_REJECTS_SQL = f"""
+SELECT line_no, line, CASE WHEN len(f) < 11 THEN 'fields' ELSE 'coordinates' END AS reason
+FROM (SELECT line_no, line, string_split(line, chr(9)) AS f FROM gazetteer_lines)
+WHERE len(f) < 11
+   OR (NOT (f[11] = '22' AND f[9] = 'CN' AND f[2] <> 'Beijing')
+       AND NOT (regexp_matches(replace(f[5], ',', ''), '{DECIMAL_RE}')
+                AND regexp_matches(replace(f[6], ',', ''), '{DECIMAL_RE}')))
+"""
+
+COLLAPSED_CITY_NAMES_SQL = f"""
+SELECT name, count(*) AS num_lines, count(DISTINCT country) AS num_countries,
+       max(line_no) AS kept_line_no
+FROM ({CITY_LINES_SQL}) GROUP BY name HAVING count(*) > 1
+"""
+
+CITIES_CSV_ROUNDTRIP_SQL = CITIES_SQL
+INTERACTIONS_CSV_ROUNDTRIP_SQL = CURRENT_INTERACTIONS_SQL
+
+REWRITTEN_KEYS_SQL = """
+WITH w AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, time_stamp
+                               ORDER BY written_at DESC, write_id DESC) AS rn
+  FROM interaction_writes)
+SELECT a.user_id, a.time_stamp, count(*) AS num_writes,
+       max(CASE WHEN a.rn = 1 THEN a.write_id END) AS winning_write_id,
+       bool_or(a.duration IS DISTINCT FROM b.duration OR a.latitude IS DISTINCT FROM b.latitude
+               OR a.longitude IS DISTINCT FROM b.longitude) AS changed
+FROM w a JOIN w b ON a.user_id = b.user_id AND a.time_stamp = b.time_stamp AND b.rn = 1
+GROUP BY a.user_id, a.time_stamp HAVING count(*) > 1
+"""
+
+STORE_UUID_CHECK_SQL = f"""
+SELECT user_id, time_stamp,
+       regexp_full_match(user_id, '[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}') AS is_uuid,
+       CASE WHEN regexp_full_match(user_id, '[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}')
+            THEN lower(user_id) END AS uuid_text
+FROM ({CURRENT_INTERACTIONS_SQL})
+"""
+
+INTERACTION_CITIES_SQL = f"""
+SELECT user_id, time_stamp, duration, city_name, city_latitude, city_longitude, city_country
+FROM ({NEAREST_CITY_SQL})
+"""
+
+USER_DURATION_REPORT_SQL = f"""
+SELECT user_id, avg(duration) AS avg_duration FROM ({CURRENT_INTERACTIONS_SQL}) GROUP BY user_id
+"""
+
+CITY_DURATION_REPORT_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY country, name) AS INTEGER) AS position FROM (
+  SELECT city_name AS name, city_country AS country, avg(duration) AS avg_duration,
+         count(*) AS num_interactions
+  FROM ({NEAREST_CITY_SQL}) WHERE city_name IS NOT NULL
+  GROUP BY city_name, city_country, city_latitude, city_longitude HAVING count(*) > 2)
+"""
+
+CITY_COUNTS_SQL = f"""
+SELECT city_name AS name, city_country AS country, city_latitude AS latitude,
+       city_longitude AS longitude, count(*) AS num_interactions
+FROM ({NEAREST_CITY_SQL}) WHERE city_name IS NOT NULL GROUP BY ALL
+"""
+
+TOP_K_PER_COUNTRY_SQL = f"""
+SELECT upper(country) AS country_key, CAST(rank AS INTEGER) AS rank, name, country, latitude,
+       longitude, num_interactions
+FROM (SELECT *, row_number() OVER (PARTITION BY upper(country)
+                                   ORDER BY num_interactions DESC, name, country) AS rank
+      FROM ({CITY_COUNTS_SQL}))
+WHERE rank <= 10
+"""
+
+CITY_REPORTS_ALL_VIEWS_SQL = f"""
+WITH c AS ({CITY_COUNTS_SQL}),
+v AS (SELECT 'world' AS view, * FROM c
+      UNION ALL SELECT 'CN', * FROM c WHERE lower(country) = 'cn'
+      UNION ALL SELECT 'US', * FROM c WHERE lower(country) = 'us')
+SELECT view, CAST(row_number() OVER (PARTITION BY view
+                  ORDER BY num_interactions DESC, name, country) AS INTEGER) AS position,
+       name, country, latitude, longitude, num_interactions
+FROM v
+"""
+
+
+def map_markers_sql(country: str | None, scale: float, lon0: float, lat0: float) -> str:
+    """Marker table of one map view from its city ranking."""
+    m0 = f"ln(tan(pi() / 4 + radians({lat0}) / 2))"
+    return f"""
+SELECT position, name, num_interactions, latitude, longitude,
+       400 + {scale} * (radians(longitude) - radians({lon0})) AS x,
+       CASE WHEN latitude >= 90 THEN '-inf'::DOUBLE WHEN latitude <= -90 THEN 'inf'::DOUBLE
+            ELSE 350 - {scale} * (ln(tan(pi() / 4 + radians(latitude) / 2)) - {m0}) END AS y,
+       regexp_replace(name, '[\\s\\p{{Z}}\\x{{85}}.]', '', 'g') AS marker_id,
+       regexp_replace(name, '[\\s\\p{{Z}}\\x{{85}}.]', '', 'g') || 'count-label' AS label_id,
+       name || ' ' || CAST(num_interactions AS VARCHAR) AS label
+FROM ({top_cities_sql(country)}) WHERE position <= 10
+"""
+
+
+MAP_MARKERS_WORLD_SQL = map_markers_sql(None, 110, 0, 0)
+MAP_MARKERS_US_SQL = map_markers_sql("US", 350, -117, 47)
+MAP_MARKERS_CHINA_SQL = map_markers_sql("CN", 700, 105, 37.5)
+
+POINTS_CSV_ROUNDTRIP_SQL = f"""
+SELECT user_id, latitude, longitude, date, time FROM ({EXTRACT_POINTS_SQL})
+"""
+
+# Sessions in time order with their anchors, shared by the session-based reports.
+SESSION_ROWS_SQL = sessions_sql(True)
+
+TRACE_USER_DURATIONS_SQL = f"""
+SELECT user_id, avg(duration) AS avg_duration, count(*) AS num_sessions
+FROM ({SESSION_ROWS_SQL}) GROUP BY user_id
+"""
+
+NEAREST_CITY_TRACE_POINTS_SQL = f"""
+WITH p AS ({EXTRACT_POINTS_SQL}), cities AS ({CITIES_SQL})
+SELECT p.user_id, p.file_name, p.line_no, c.name AS city_name, c.country AS city_country,
+       (p.latitude - c.latitude) * (p.latitude - c.latitude)
+     + (p.longitude - c.longitude) * (p.longitude - c.longitude) AS distance_sq
+FROM p, cities c
+QUALIFY row_number() OVER (PARTITION BY p.user_id, p.file_name, p.line_no
+    ORDER BY distance_sq, c.name, c.country, c.latitude, c.longitude) = 1
+"""
+
+TRACE_CITY_DURATIONS_SQL = f"""
+WITH s AS (SELECT row_number() OVER () AS sid, * FROM ({SESSION_ROWS_SQL})),
+cities AS ({CITIES_SQL}),
+a AS (
+  SELECT s.sid, s.duration, c.name, c.country, c.latitude, c.longitude
+  FROM s, cities c
+  WHERE isfinite(s.latitude) AND isfinite(s.longitude)
+  QUALIFY row_number() OVER (PARTITION BY s.sid ORDER BY
+      (s.latitude - c.latitude) * (s.latitude - c.latitude)
+    + (s.longitude - c.longitude) * (s.longitude - c.longitude),
+      c.name, c.country, c.latitude, c.longitude) = 1)
+SELECT *, CAST(row_number() OVER (ORDER BY country, name) AS INTEGER) AS position FROM (
+  SELECT name, country, avg(duration) AS avg_duration, count(*) AS num_interactions
+  FROM a GROUP BY name, country, latitude, longitude HAVING count(*) > 2)
+"""
