@@ -174,7 +174,8 @@ def _city_durations(agg: DataFrame, min_count_exclusive: int = 2) -> DataFrame:
         "name", "country", "avg_duration", "num_interactions", "position")
 
 
-def _live(spark: SparkSession, root: str, path: str, kind: str) -> DataFrame:
+def _live(spark: SparkSession, root: str, path: str, kind: str,
+          max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the report stream, maintaining one aggregate (``city`` or ``user``)
     batch by batch, and return the aggregate after the last batch."""
     writes = store.writes_with_order(tables.interaction_writes(spark, root))
@@ -203,45 +204,47 @@ def _live(spark: SparkSession, root: str, path: str, kind: str) -> DataFrame:
         report = _ranked_cities(agg) if kind == "city" else mean_duration(agg)
         report.write.mode("overwrite").parquet(f"{path}/report/batch={batch_id}")
 
-    stream_ingest.run_upsert_stream(spark, _source(root), path + "/checkpoint", on_batch)
+    stream_ingest.run_upsert_stream(spark, _source(root), path + "/checkpoint", on_batch,
+                                    max_files_per_trigger)
     return live.final_aggregate(initial)
 
 
-def stream_top_cities(spark: SparkSession, root: str, out_dir: str | None = None
-                      ) -> DataFrame:
+def stream_top_cities(spark: SparkSession, root: str, out_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The ranked city report, kept current while reports stream into the store."""
     path = _out(spark, out_dir, "stream_top_cities")
-    return _ranked_cities(_live(spark, root, path, "city"))
+    return _ranked_cities(_live(spark, root, path, "city", max_files_per_trigger))
 
 
-def stream_city_durations(spark: SparkSession, root: str, out_dir: str | None = None
-                          ) -> DataFrame:
+def stream_city_durations(spark: SparkSession, root: str, out_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The per-city mean duration report, kept current while reports stream in."""
     path = _out(spark, out_dir, "stream_city_durations")
-    return _city_durations(_live(spark, root, path, "city"))
+    return _city_durations(_live(spark, root, path, "city", max_files_per_trigger))
 
 
-def stream_user_averages(spark: SparkSession, root: str, out_dir: str | None = None
-                         ) -> DataFrame:
+def stream_user_averages(spark: SparkSession, root: str, out_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-user mean durations, kept current while reports stream in; a
     replaced value leaves the mean."""
     path = _out(spark, out_dir, "stream_user_averages")
-    return mean_duration(_live(spark, root, path, "user")).select("user_id", "avg_duration")
+    agg = _live(spark, root, path, "user", max_files_per_trigger)
+    return mean_duration(agg).select("user_id", "avg_duration")
 
 
-def stream_map_markers_world(spark: SparkSession, root: str, out_dir: str | None = None
-                             ) -> DataFrame:
+def stream_map_markers_world(spark: SparkSession, root: str, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """The world map's ten markers from the streamed city report."""
     path = _out(spark, out_dir, "stream_markers_world")
-    ranked = files.materialize(spark, _ranked_cities(_live(spark, root, path, "city")),
-                               path + "/ranked")
+    agg = _live(spark, root, path, "city", max_files_per_trigger)
+    ranked = files.materialize(spark, _ranked_cities(agg), path + "/ranked")
     markers = maps.map_markers(ranked, "world")
     files.write_table(markers, path + "/markers")
     return markers
 
 
-def stream_interaction_cities(spark: SparkSession, root: str, out_dir: str | None = None
-                              ) -> DataFrame:
+def stream_interaction_cities(spark: SparkSession, root: str, out_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Each accepted report enriched with its nearest city as it streams in.
 
     Each batch appends its rows to ``rows/batch=<id>`` (replaced if the batch
@@ -257,5 +260,6 @@ def stream_interaction_cities(spark: SparkSession, root: str, out_dir: str | Non
             "report_id", "user_id", "time_stamp", "duration", "city_name", "city_country")
         enriched.write.mode("overwrite").parquet(f"{path}/rows/batch={batch_id}")
 
-    stream_ingest.run_upsert_stream(spark, _source(root), path + "/checkpoint", on_batch)
+    stream_ingest.run_upsert_stream(spark, _source(root), path + "/checkpoint", on_batch,
+                                    max_files_per_trigger)
     return spark.read.parquet(path + "/rows").drop("batch")
