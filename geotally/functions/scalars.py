@@ -51,17 +51,19 @@ def epoch_seconds(date: Column, time: Column) -> Column:
     Null when either part is malformed or names no real instant; the parse
     does not depend on the session time zone.
     """
-    def part(text, pattern, idx):
-        return F.regexp_extract(text, pattern, idx).try_cast("int")
+    ok = F.coalesce(date.rlike(TRACE_DATE_PATTERN) & time.rlike(TRACE_TIME_PATTERN),
+                    F.lit(False))
+    d = F.split(date, "-")
+    t = F.split(time, ":")
+
+    def part(arr, idx):
+        return F.get(arr, idx).try_cast("int")
 
-    ok = date.rlike(TRACE_DATE_PATTERN) & time.rlike(TRACE_TIME_PATTERN)
     ts = F.try_make_timestamp(
-        part(date, TRACE_DATE_PATTERN, 1), part(date, TRACE_DATE_PATTERN, 2),
-        part(date, TRACE_DATE_PATTERN, 3), part(time, TRACE_TIME_PATTERN, 1),
-        part(time, TRACE_TIME_PATTERN, 2), part(time, TRACE_TIME_PATTERN, 3).cast("decimal(8,6)"),
-        F.lit("UTC"),
+        part(d, 0), part(d, 1), part(d, 2), part(t, 0), part(t, 1),
+        F.get(t, 2).try_cast("decimal(8,6)"), F.lit("UTC"),
     )
-    return F.when(F.coalesce(ok, F.lit(False)), F.unix_seconds(ts))
+    return F.when(ok, F.unix_seconds(ts))
 
 
 def elapsed_ms(start_s: Column, end_s: Column) -> Column:

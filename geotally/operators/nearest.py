@@ -169,9 +169,11 @@ def nearest_city(points: DataFrame, cities: DataFrame, lat: str = "latitude",
     ok = is_finite(F.col(lat)) & is_finite(F.col(lon))
     ci = F.when(ok, F.floor(F.col(lat) / s))
     cj = F.when(ok, F.floor(F.col(lon) / s))
+    # Read twice (distinct cells, final join); an expensive upstream plan runs once.
     gridded = points.withColumn("_ci", ci).withColumn("_cj", cj).withColumn(
         "_ci", F.when((F.abs("_ci") < lim) & (F.abs("_cj") < lim), F.col("_ci"))
-    ).withColumn("_cj", F.when(F.col("_ci").isNotNull(), F.col("_cj")))
+    ).withColumn("_cj", F.when(F.col("_ci").isNotNull(), F.col("_cj"))).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
     gcities = _grid_cities(cities, s)
     cells = gridded.filter(F.col("_ci").isNotNull()).select("_ci", "_cj").distinct()

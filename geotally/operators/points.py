@@ -36,7 +36,13 @@ def scan_trajectories(trace_lines: DataFrame, skip: int = PREAMBLE_LINES,
 
 
 def _parsed(trace_lines: DataFrame) -> DataFrame:
-    """Every considered line with its parsed fields and the first failing check."""
+    """Every considered line with its parsed fields and the first failing check.
+
+    The parsed row is built once as a struct and unpacked with ``inline``:
+    a later filter on the outcome then cannot be pushed beneath the parse,
+    which would make Catalyst evaluate the split and the timestamp parse
+    again inside the filter condition.
+    """
     lines = scan_trajectories(trace_lines, keep_empty=True)
     fields = F.split(F.col("line"), ",", -1)
     parsed = lines.select(
@@ -48,17 +54,17 @@ def _parsed(trace_lines: DataFrame) -> DataFrame:
         rtrim_space(F.get(fields, 6)).alias("time"),
     )
     epoch = epoch_seconds(F.col("date"), F.col("time"))
-    return parsed.select(
-        "user_id", "file_name", "line_no", "line",
+    row = F.struct(
+        F.col("user_id"), F.col("file_name"), F.col("line_no"), F.col("line"),
         F.col("_lat").try_cast("double").alias("latitude"),
         F.col("_lon").try_cast("double").alias("longitude"),
-        "date", "time",
-        epoch.alias("epoch_s"),
+        F.col("date"), F.col("time"), epoch.alias("epoch_s"),
         F.when(F.col("_n") < 7, F.lit("fields"))
         .when(~(is_decimal(F.col("_lat")) & is_decimal(F.col("_lon"))), F.lit("coordinates"))
         .when(epoch.isNull(), F.lit("time"))
         .alias("reason"),
     )
+    return parsed.select(F.inline(F.array(row)))
 
 
 def extract_points(trace_lines: DataFrame) -> DataFrame:

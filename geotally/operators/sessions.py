@@ -239,7 +239,9 @@ def tag_sessions(points: DataFrame, max_span_s: int = DEFAULT_MAX_SPAN_S,
     ``points`` needs user_id, file_name, line_no, epoch_s, latitude, longitude.
     """
     span = int(max_span_s)
-    pts = points.select("user_id", "file_name", "line_no", "epoch_s", "latitude", "longitude")
+    # Read by several steps below; an expensive upstream plan runs once.
+    pts = points.select("user_id", "file_name", "line_no", "epoch_s", "latitude",
+                        "longitude").persist(StorageLevel.MEMORY_AND_DISK)
     if order == TIME_ORDER:
         pts = pts.withColumn("_chunk", F.floor(F.col("epoch_s") / DAY_S))
         pts = pts.withColumn("pos", F.lit(None).cast("long"))
