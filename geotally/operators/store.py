@@ -33,11 +33,16 @@ def latest_by_key(df: DataFrame, key: list[str], order: list[str] | Column,
     )
 
 
-def current_interactions(writes: DataFrame) -> DataFrame:
+def current_interactions(writes: DataFrame, values: list[str] | None = None) -> DataFrame:
     """Current store state: one row per (user_id, time_stamp), latest written_at
-    then highest write_id wins."""
-    return latest_by_key(writes, KEY, ["written_at", "write_id"], VALUES).select(
-        *INTERACTION_COLUMNS)
+    then highest write_id wins.
+
+    ``values`` narrows the value columns carried (all three by default), so a
+    report that needs only durations does not read coordinates.
+    """
+    values = list(values) if values else VALUES
+    return latest_by_key(writes, KEY, ["written_at", "write_id"], values).select(
+        *KEY, *values)
 
 
 def rewritten_keys(writes: DataFrame) -> DataFrame:

@@ -117,11 +117,28 @@ def rejected_reports(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("is_valid")).select("report_id", "body", "reason")
 
 
+def json_number(x: Column) -> Column:
+    """A double as a JSON number token; NaN and infinities as NaN, Infinity, -Infinity."""
+    return (
+        F.when(F.isnan(x), F.lit("NaN"))
+        .when(x == F.lit(float("inf")), F.lit("Infinity"))
+        .when(x == F.lit(float("-inf")), F.lit("-Infinity"))
+        .otherwise(x.cast("string"))
+    )
+
+
 def acknowledgement(user_id: Column, time_stamp: Column, duration: Column,
                     latitude: Column, longitude: Column) -> Column:
-    """The acknowledgement document of an accepted report, as JSON text."""
-    return F.to_json(F.struct(
-        user_id.alias("user_id"), time_stamp.alias("time_stamp"),
-        duration.alias("duration"),
-        F.struct(latitude.alias("latitude"), longitude.alias("longitude")).alias("coords"),
-    ))
+    """The acknowledgement document of an accepted report, as JSON text.
+
+    Numbers are written as number tokens, non-finite ones included (which
+    ``to_json`` would turn into strings); the id is escaped by ``to_json``.
+    """
+    head = F.to_json(F.struct(user_id.alias("user_id")))
+    return F.concat(
+        F.regexp_replace(head, r"\}$", ""),
+        F.lit(',"time_stamp":'), json_number(time_stamp),
+        F.lit(',"duration":'), json_number(duration),
+        F.lit(',"coords":{"latitude":'), json_number(latitude),
+        F.lit(',"longitude":'), json_number(longitude), F.lit("}}"),
+    )

@@ -20,9 +20,10 @@ from geotally.session import work_dir
 from geotally.sources import files, tables
 
 
-def current_store(spark: SparkSession, root: str) -> DataFrame:
+def current_store(spark: SparkSession, root: str, values: list[str] | None = None
+                  ) -> DataFrame:
     """Current state of the interaction store, last write wins per key."""
-    return store.current_interactions(tables.interaction_writes(spark, root))
+    return store.current_interactions(tables.interaction_writes(spark, root), values)
 
 
 def city_table(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +55,7 @@ def rewritten_keys(spark: SparkSession, root: str) -> DataFrame:
 def store_uuid_check(spark: SparkSession, root: str, out_dir: str | None = None
                      ) -> DataFrame:
     """Flag stored rows whose user id is not a UUID; quarantines those rows."""
-    checked = store.store_uuid_check(current_store(spark, root))
+    checked = store.store_uuid_check(current_store(spark, root, ["duration"]))
     files.write_table(checked.filter(~F.col("is_uuid")), _out(spark, out_dir, "non_uuid_rows"))
     return checked
 
@@ -181,8 +182,8 @@ def user_duration_report(spark: SparkSession, root: str, out_dir: str | None = N
                          ) -> DataFrame:
     """Mean duration per user of the store; also written as text records."""
     path = _out(spark, out_dir, "user_durations")
-    table = files.materialize(spark, reports.user_duration_report(current_store(spark, root)),
-                              path + "/table")
+    current = current_store(spark, root, ["duration"])
+    table = files.materialize(spark, reports.user_duration_report(current), path + "/table")
     files.write_text(table.select(user_record().alias("record")), "record", path + "/records")
     return table
 
@@ -191,6 +192,6 @@ def user_averages_text(spark: SparkSession, root: str, out_dir: str | None = Non
                        ) -> DataFrame:
     """Per-user means as written text records, read back."""
     path = _out(spark, out_dir, "user_averages_text")
-    rows = reports.user_duration_report(current_store(spark, root))
+    rows = reports.user_duration_report(current_store(spark, root, ["duration"]))
     files.write_text(rows.select(user_record().alias("record")), "record", path)
     return files.read_text(spark, path)
