@@ -89,10 +89,8 @@ def latest_city_per_name(lines: DataFrame, order: str = "line_no") -> DataFrame:
     A hash aggregate with partial aggregation, so a name repeated on many lines
     is combined map-side before the shuffle.
     """
-    winner = F.max_by(F.struct("latitude", "longitude", "country"), F.col(order))
-    return lines.groupBy("name").agg(winner.alias("_w")).select(
-        "name", "_w.latitude", "_w.longitude", "_w.country",
-    )
+    return lines.groupBy("name").agg(
+        *[F.max_by(c, F.col(order)).alias(c) for c in ("latitude", "longitude", "country")])
 
 
 def prepare_cities(gazetteer_lines: DataFrame, **district) -> DataFrame:

@@ -116,10 +116,10 @@ def full_store_state(spark: SparkSession, root: str, salt: str = DEFAULT_SALT,
     path = _out(spark, out_dir, "full_store")
     writes = store.writes_with_order(tables.interaction_writes(spark, root))
     reps = report_writes(accepted_batch(spark, root))
+    # Trace sessions rank below every dated write: they only fill missing keys.
     trace = trace_interactions(spark, root, salt).select(
         *INTERACTION_COLUMNS,
-        F.struct(F.lit(None).cast("timestamp").alias("t"), F.lit(-1).alias("rank"),
-                 F.lit(0).cast("long").alias("seq")).alias("_order"))
+        store.write_order_key(F.lit(None).cast("timestamp"), 0, F.lit(0)).alias("_order"))
     return files.materialize(spark, store.merge_sources(writes, reps, trace), path)
 
 

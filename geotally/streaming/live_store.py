@@ -37,16 +37,15 @@ def report_writes(accepted: DataFrame) -> DataFrame:
     """Accepted reports as store writes ordered after store writes of equal time."""
     return accepted.select(
         *INTERACTION_COLUMNS,
-        F.struct(F.col("received_at").alias("t"), F.lit(1).alias("rank"),
-                 F.col("report_id").alias("seq")).alias("_order"),
+        store.write_order_key(F.col("received_at"), 2, F.col("report_id")).alias("_order"),
     )
 
 
 def _winners(writes: DataFrame) -> DataFrame:
     """Latest write per key, keeping its order."""
-    w = F.max_by(F.struct(*VALUES, "_order"), F.col("_order"))
-    return writes.groupBy(*KEY).agg(w.alias("_w")).select(
-        *KEY, *[F.col(f"_w.{v}").alias(v) for v in VALUES], F.col("_w._order").alias("_order"))
+    return writes.groupBy(*KEY).agg(
+        *[F.max_by(v, F.col("_order")).alias(v) for v in VALUES],
+        F.max("_order").alias("_order"))
 
 
 def signed_changes(history: DataFrame, batch_writes: DataFrame) -> DataFrame:
