@@ -305,3 +305,10 @@ SELECT *, CAST(row_number() OVER (ORDER BY country, name) AS INTEGER) AS positio
   SELECT name, country, avg(duration) AS avg_duration, count(*) AS num_interactions
   FROM a GROUP BY name, country, latitude, longitude HAVING count(*) > 2)
 """
+
+SESSION_DURATIONS_BY_DAY_SQL = f"""
+SELECT user_id, DATE '1970-01-01' + CAST(floor(time_stamp / 86400) AS INTEGER) AS day,
+       count(*) AS num_sessions, CAST(sum(num_points) AS BIGINT) AS num_points,
+       sum(duration) AS total_duration
+FROM ({SESSION_ROWS_SQL}) GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ from geotally.operators.nearest import nearest_city as assign_nearest_city
 from geotally.schemas import INTERACTION_COLUMNS, INTERACTIONS_CSV, POINTS_CSV
 from geotally.session import work_dir
 from geotally.sources import files, tables
+from geotally.sources.trajectory_files import read_trace_files
 
 DEFAULT_SALT = "geotally-default-salt"
 POINT_CSV_COLUMNS = ["user_id", "latitude", "longitude", "date", "time"]
@@ -58,6 +59,18 @@ def extract_points(spark: SparkSession, root: str, out_dir: str | None = None) -
     return table
 
 
+def extract_points_from_files(spark: SparkSession, trace_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """The points job over a raw collection laid out as
+    ``<trace_dir>/<user>/Trajectory/<file>`` instead of the line table."""
+    path = _out(spark, out_dir, "points_from_files")
+    lines = read_trace_files(spark, trace_dir)
+    table = files.materialize(spark, point_ops.extract_points(lines), path + "/table")
+    files.write_table(point_ops.trace_line_rejects(lines), path + "/rejects")
+    files.write_csv(table.select(*POINT_CSV_COLUMNS), path + "/csv")
+    return table
+
+
 def trace_time_reversals(spark: SparkSession, root: str) -> DataFrame:
     """Points whose time steps back from the previous point of their file."""
     return point_ops.time_reversals(points(spark, root))
@@ -139,6 +152,18 @@ def trace_user_durations(spark: SparkSession, root: str) -> DataFrame:
                                        F.count(F.lit(1)).alias("num_sessions"))
 
 
+def session_durations_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Usage trend per raw trace user and UTC day of the session start: number of
+    sessions, points kept and total session time (ms)."""
+    sess = sessions.sessionize(points(spark, root))
+    day = F.date_from_unix_date(F.floor(F.col("time_stamp") / 86400).cast("int"))
+    return sess.groupBy("user_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("num_sessions"),
+        F.sum("num_points").alias("num_points"),
+        F.sum("duration").alias("total_duration"),
+    )
+
+
 def trace_city_durations(spark: SparkSession, root: str) -> DataFrame:
     """Per-city mean session duration straight from trace files and the gazetteer."""
     sess = sessions.sessionize(points(spark, root)).drop("seq_start")

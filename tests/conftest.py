@@ -5,6 +5,7 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -60,6 +61,8 @@ def canon(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
             return "None"
         if isinstance(v, float):
             return "nan" if math.isnan(v) else repr(round(v, 9))
+        if isinstance(v, datetime.datetime) and v.time() == datetime.time(0):
+            return v.date().isoformat()
         return str(v)
     return sorted(tuple(cell(v) for v in row) for row in df[cols].itertuples(index=False))
 

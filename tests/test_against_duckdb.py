@@ -20,6 +20,7 @@ CASES = [
     (traces.sessionize_file_order, duckdb_sql.SESSIONIZE_FILE_ORDER_SQL),
     (traces.trace_user_durations, duckdb_sql.TRACE_USER_DURATIONS_SQL),
     (traces.trace_city_durations, duckdb_sql.TRACE_CITY_DURATIONS_SQL),
+    (traces.session_durations_by_day, duckdb_sql.SESSION_DURATIONS_BY_DAY_SQL),
     (traces.nearest_city_trace_points, duckdb_sql.NEAREST_CITY_TRACE_POINTS_SQL),
     (gazetteer.scan_gazetteer, duckdb_sql.SCAN_GAZETTEER_SQL),
     (gazetteer.prepare_cities, duckdb_sql.PREPARE_CITIES_SQL),
