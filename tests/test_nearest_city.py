@@ -96,3 +96,11 @@ def test_row_count_and_duplicates_kept(spark):
     coords += coords[:20]
     out = nearest_city(_points(spark, coords), _cities(spark, [("A", 0.0, 0.0, "X")]))
     assert out.count() == len(coords)
+
+
+def test_small_candidate_lists_are_broadcast(spark):
+    cities = _cities(spark, [("A", 0.0, 0.0, "X"), ("B", 5.0, 5.0, "Y")])
+    out = nearest_city(_points(spark, [(1.0, 1.0), (4.0, 4.0)]), cities)
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan

@@ -210,3 +210,14 @@ def test_pseudonyms_are_stable_and_salted(spark, sf0001):
     form = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}")
     assert all(form.fullmatch(v) for v in a.values())
     assert all(k not in v for k, v in a.items())
+
+
+def test_top_k_is_limited_before_the_shuffle(spark):
+    counts = spark.createDataFrame(
+        [(f"c{i}", ["CN", "US", "fr"][i % 3], 0.0, 0.0, i) for i in range(100)],
+        "name string, country string, latitude double, longitude double, "
+        "num_interactions long")
+    top = reports.top_k_per_country(counts, 10)
+    assert top.count() == 30
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
