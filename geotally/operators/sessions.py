@@ -17,7 +17,9 @@ Distributed plan, with no task holding a whole user:
    one file of a user in file order) plus a carry from the chunk summaries
    of earlier chunks.
 2. *Fold each burst* in a pandas step over burst-partitioned, sorted data,
-   many bursts per Arrow batch (vectorized with ``searchsorted``).  Keep-boundary bursts always
+   many bursts per Arrow batch (vectorized with ``searchsorted``).  Only the
+   open anchor of each chain crosses batch boundaries, so even an unbroken
+   multi-day burst folds in memory bounded by the batch size.  Keep-boundary bursts always
    start a fresh session.  With dropping, a burst's first point is itself
    dropped when the previous burst left a session open, so each burst is
    folded for both entry states.
@@ -68,151 +70,147 @@ _FOLD_SCHEMA = T.StructType([
     T.StructField("ao_t", T.LongType()),
     T.StructField("ao_f", T.StringType()),
     T.StructField("ao_l", T.IntegerType()),
+    # Burst summary rows: exit states (open when the last point was kept).
     T.StructField("exit_closed", T.BooleanType()),
     T.StructField("exit_open", T.BooleanType()),
+    T.StructField("is_summary", T.BooleanType()),
 ])
 
 
-def _chains(nxt: np.ndarray, starts: np.ndarray, ends: np.ndarray, drop: bool
-            ) -> tuple[np.ndarray, np.ndarray]:
-    """Follow the anchor chain of every burst from its start index.
+class _Chain:
+    """Session state of one entry-state variant while a burst is being folded.
 
-    ``nxt[a]`` is the first index after ``a`` beyond the span, or the burst's
-    end.  Returns the anchor indices and the dropped indices.  The loop runs
-    once per session, not once per point.
+    ``anchor`` is the open session's anchor (time, file, line) or None when the
+    last point ended a session; only this state crosses Arrow batch
+    boundaries, so a burst of any length folds in constant memory.
     """
-    anchors, dropped = [], []
-    for a, end in zip(starts.tolist(), ends.tolist()):
-        while a < end:
-            anchors.append(a)
-            b = int(nxt[a])
-            if drop:
-                if b < end:
-                    dropped.append(b)
-                a = b + 1
-            else:
-                a = b
-    return np.asarray(anchors, dtype=np.int64), np.asarray(dropped, dtype=np.int64)
-
-
-def _next_beyond_sorted(t: np.ndarray, group: np.ndarray, span: int) -> np.ndarray:
-    """Per index, the first later index of its burst with time beyond ``t + span``
-    (times ascending within each burst), or the burst's end."""
-    first = np.r_[0, np.flatnonzero(np.diff(group)) + 1]
-    base = np.repeat(t[first], np.diff(np.r_[first, len(t)]))
-    rel = (t - base).astype(np.int64)
-    key = (group.astype(np.int64) << 40) | rel
-    return np.searchsorted(key, key + span, side="right")
-
-
-def _scan_file_order(t: np.ndarray, starts: np.ndarray, ends: np.ndarray, span: int,
-                     drop: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors and dropped indices in file order, where times may step back."""
-    anchors, dropped = [], []
+
+    __slots__ = ("anchor", "skip_first")
+
+    def __init__(self, skip_first: bool):
+        self.anchor = None
+        self.skip_first = skip_first
+
+
+def _fold_sorted(t, files, lines, span, drop, chain, out_t, out_f, out_l):
+    """Fold one segment whose times ascend; fill the anchor arrays in place."""
+    n = len(t)
+    i = 0
+    if chain.skip_first and n:
+        chain.skip_first = False
+        i = 1
+    if chain.anchor is not None and i < n:
+        at, af, al = chain.anchor
+        b = int(np.searchsorted(t, at + span, side="right"))
+        b = max(b, i)
+        out_t[i:b], out_f[i:b], out_l[i:b] = at, af, al
+        if b >= n:
+            return
+        chain.anchor = None
+        i = b + 1 if drop else b
+    nxt = np.searchsorted(t, t + span, side="right")
+    while i < n:
+        b = int(nxt[i])
+        out_t[i:b], out_f[i:b], out_l[i:b] = t[i], files[i], lines[i]
+        if b >= n:
+            chain.anchor = (int(t[i]), files[i], int(lines[i]))
+            return
+        i = b + 1 if drop else b
+    chain.anchor = None
+
+
+def _fold_scan(t, files, lines, span, drop, chain, out_t, out_f, out_l):
+    """Fold one segment in input order, where times may step back."""
     tl = t.tolist()
-    for s0, end in zip(starts.tolist(), ends.tolist()):
-        anchor_t = None
-        for i in range(s0, end):
-            ti = tl[i]
-            if anchor_t is None:
-                anchors.append(i)
-                anchor_t = ti
-            elif ti - anchor_t > span:
-                if drop:
-                    dropped.append(i)
-                    anchor_t = None
-                else:
-                    anchors.append(i)
-                    anchor_t = ti
-    return np.asarray(anchors, dtype=np.int64), np.asarray(dropped, dtype=np.int64)
-
-
-def _assign(n: int, anchors: np.ndarray, dropped: np.ndarray, skipped: np.ndarray
-            ) -> np.ndarray:
-    """Per index, the index of its session's anchor, or -1 when not kept."""
-    out = np.full(n, -1, dtype=np.int64)
-    if len(anchors):
-        k = np.searchsorted(anchors, np.arange(n), side="right") - 1
-        valid = k >= 0
-        out[valid] = anchors[k[valid]]
-    out[dropped] = -1
-    out[skipped] = -1
-    return out
+    start = 0
+    if chain.skip_first and tl:
+        chain.skip_first = False
+        start = 1
+    anchor = chain.anchor
+    for i in range(start, len(tl)):
+        ti = tl[i]
+        if anchor is None or (ti - anchor[0] > span and not drop):
+            anchor = (ti, files[i], int(lines[i]))
+        elif ti - anchor[0] > span:
+            anchor = None
+            continue
+        out_t[i], out_f[i], out_l[i] = anchor
+    chain.anchor = anchor
 
 
 _BURST_KEY = ["user_id", "b_t", "b_f", "b_l"]
+_POINT_COLUMNS = ["user_id", "file_name", "line_no", "epoch_s", "latitude", "longitude", "pos",
+                  "b_t", "b_f", "b_l"]
 
 
-def _fold_block(pdf: pd.DataFrame, span: int, drop: bool, order: str) -> pd.DataFrame:
-    """Fold complete bursts, already contiguous and in order, for both entry states."""
-    n = len(pdf)
-    keys = pdf[_BURST_KEY]
-    change = np.ones(n, dtype=bool)
-    if n > 1:
-        same = np.ones(n - 1, dtype=bool)
-        for c in _BURST_KEY:
-            col = keys[c].to_numpy()
-            same &= col[1:] == col[:-1]
-        change[1:] = ~same
-    group = np.cumsum(change) - 1
-    starts = np.flatnonzero(change)
-    ends = np.r_[starts[1:], n]
-    t = pdf["epoch_s"].to_numpy(dtype=np.int64)
+def _fold_partitions(span: int, drop: bool, order: str):
+    """mapInPandas function over batches sorted by burst, then by order.
 
-    if order == TIME_ORDER:
-        nxt = _next_beyond_sorted(t, group, span)
-        a_c, d_c = _chains(nxt, starts, ends, drop)
-    else:
-        a_c, d_c = _scan_file_order(t, starts, ends, span, drop)
-    closed = _assign(n, a_c, d_c, np.empty(0, dtype=np.int64))
-    if drop:
-        open_starts = starts + 1
-        if order == TIME_ORDER:
-            a_o, d_o = _chains(nxt, open_starts, ends, drop)
-        else:
-            a_o, d_o = _scan_file_order(t, open_starts, ends, span, drop)
-        opened = _assign(n, a_o, d_o, starts)
-    else:
-        opened = closed
-
-    out = pdf[["user_id", "file_name", "line_no", "epoch_s", "latitude", "longitude",
-               "pos", "b_t", "b_f", "b_l"]].reset_index(drop=True)
-    files = out["file_name"].to_numpy(dtype=object)
-    lines = out["line_no"].to_numpy(dtype=np.int64)
-    last = ends - 1
-    for tag, anchor in (("ac", closed), ("ao", opened)):
-        kept = anchor >= 0
-        safe = np.where(kept, anchor, 0)
-        out[f"{tag}_t"] = pd.array(np.where(kept, t[safe], 0), dtype="Int64")
-        out[f"{tag}_f"] = pd.Series(np.where(kept, files[safe], None), dtype=object)
-        out[f"{tag}_l"] = pd.array(np.where(kept, lines[safe], 0), dtype="Int32")
-        out.loc[~kept, [f"{tag}_t", f"{tag}_l"]] = pd.NA
-    # A burst ends with its session open unless its last point was dropped.
-    out["exit_closed"] = (closed[last] >= 0)[group]
-    out["exit_open"] = (opened[last] >= 0)[group]
-    return out
+    Emits one row per point with its anchor under each entry state, and one
+    summary row per burst (``is_summary``) with the exit states.
+    """
+    fold_segment = _fold_sorted if order == TIME_ORDER else _fold_scan
 
+    def summary(key, chains):
+        row = {c: None for c in _FOLD_SCHEMA.names}
+        row.update(dict(zip(_BURST_KEY, key)))
+        row["exit_closed"] = chains[0].anchor is not None
+        row["exit_open"] = chains[1].anchor is not None
+        row["is_summary"] = True
+        return pd.DataFrame([row], columns=_FOLD_SCHEMA.names)
 
-def _fold_partitions(span: int, drop: bool, order: str):
-    """mapInPandas function: batches arrive sorted by burst, then by order; a
-    burst cut by a batch boundary waits for the next batch."""
     def fold(batches):
-        carry = None
+        key, chains = None, None
         for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if len(pdf) == 0:
+            n = len(pdf)
+            if n == 0:
                 continue
-            keys = pdf[_BURST_KEY].iloc[-1]
-            tail = np.ones(len(pdf), dtype=bool)
-            for c in _BURST_KEY:
-                tail &= (pdf[c] == keys[c]).to_numpy()
-            cut = len(pdf) - int(np.argmin(tail[::-1])) if not tail.all() else 0
-            carry = pdf.iloc[cut:]
-            if cut:
-                yield _fold_block(pdf.iloc[:cut].reset_index(drop=True), span, drop, order)
-        if carry is not None and len(carry):
-            yield _fold_block(carry.reset_index(drop=True), span, drop, order)
+            cols = [pdf[c].to_numpy() for c in _BURST_KEY]
+            change = np.zeros(n, dtype=bool)
+            change[0] = True
+            for col in cols:
+                change[1:] |= col[1:] != col[:-1]
+            starts = np.flatnonzero(change)
+            ends = np.r_[starts[1:], n]
+            t = pdf["epoch_s"].to_numpy(dtype=np.int64)
+            files = pdf["file_name"].to_numpy(dtype=object)
+            lines = pdf["line_no"].to_numpy(dtype=np.int64)
+            anchors = {tag: (np.zeros(n, dtype=np.int64), np.full(n, None, dtype=object),
+                             np.zeros(n, dtype=np.int64), np.zeros(n, dtype=bool))
+                       for tag in ("ac", "ao")}
+            for tag in anchors:
+                anchors[tag][1][:] = None
+            out_parts = []
+            for s0, e0 in zip(starts.tolist(), ends.tolist()):
+                seg_key = tuple(c[s0] for c in cols)
+                if seg_key != key:
+                    if key is not None:
+                        out_parts.append(summary(key, chains))
+                    key, chains = seg_key, (_Chain(False), _Chain(drop))
+                for tag, chain in zip(("ac", "ao"), chains if drop else (chains[0], chains[0])):
+                    if tag == "ao" and not drop:
+                        continue
+                    at, af, al, _ = anchors[tag]
+                    fold_segment(t[s0:e0], files[s0:e0], lines[s0:e0], span, drop, chain,
+                                 at[s0:e0], af[s0:e0], al[s0:e0])
+            out = pdf[_POINT_COLUMNS].reset_index(drop=True)
+            for tag in ("ac", "ao") if drop else ("ac",):
+                at, af, al, _ = anchors[tag]
+                kept = np.array([f is not None for f in af], dtype=bool)
+                out[f"{tag}_t"] = pd.array(np.where(kept, at, 0), dtype="Int64")
+                out[f"{tag}_f"] = pd.Series(af, dtype=object)
+                out[f"{tag}_l"] = pd.array(np.where(kept, al, 0), dtype="Int32")
+                out.loc[~kept, [f"{tag}_t", f"{tag}_l"]] = pd.NA
+            if not drop:
+                for c in ("t", "f", "l"):
+                    out[f"ao_{c}"] = out[f"ac_{c}"]
+            out["exit_closed"] = None
+            out["exit_open"] = None
+            out["is_summary"] = False
+            out_parts.insert(0, out[_FOLD_SCHEMA.names])
+            yield pd.concat(out_parts, ignore_index=True) if len(out_parts) > 1 else out_parts[0]
+        if key is not None:
+            yield summary(key, chains)
 
     return fold
 
@@ -303,11 +301,14 @@ def tag_sessions(points: DataFrame, max_span_s: int = DEFAULT_MAX_SPAN_S,
     if drop_boundary:
         # Read twice below (burst summary and final pick): fold once.
         folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
+    summaries = folded.filter(F.col("is_summary"))
+    folded = folded.filter(~F.col("is_summary"))
 
     if drop_boundary:
         # 4. Entry state of each burst from the composition of earlier bursts.
-        summary = folded.groupBy("user_id", "b_t", "b_f", "b_l").agg(
-            F.first("exit_closed").alias("fc"), F.first("exit_open").alias("fo"))
+        summary = summaries.select("user_id", "b_t", "b_f", "b_l",
+                                   F.col("exit_closed").alias("fc"),
+                                   F.col("exit_open").alias("fo"))
         bkey = [F.col("b_t"), F.col("b_f"), F.col("b_l")] if order == TIME_ORDER else [
             F.col("b_f"), F.col("b_l")]
         upto = Window.partitionBy("user_id").orderBy(*bkey).rowsBetween(

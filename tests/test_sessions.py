@@ -137,3 +137,28 @@ def test_session_points_reproduce_sessions(spark):
     assert tagged["dropped"].tolist().count(True) == 2
     kept = tagged[~tagged["dropped"]].groupby("anchor_t").size().to_dict()
     assert kept == {BASE: 3, BASE + 400: 2}
+
+
+@pytest.mark.parametrize("drop,file_order", [(True, False), (False, False), (True, True)])
+def test_bursts_split_across_arrow_batches(spark, drop, file_order):
+    rnd = random.Random(7)
+    rows = []
+    for u in range(2):
+        t = BASE
+        for i in range(400):
+            # Long unbroken bursts (gaps at most 300 s) with a few pauses.
+            t += rnd.choice([1, 5, 120, 300, 301]) if file_order is False else rnd.choice(
+                [-20, 1, 120, 301])
+            rows.append((f"u{u}", t, i + 1, "f.plt"))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        order = sessions.FILE_ORDER if file_order else sessions.TIME_ORDER
+        df = sessions.sessionize(_points(spark, rows), drop_boundary=drop, order=order)
+        got = sorted((r.user_id, int(r.time_stamp), int(r.duration), int(r.num_points))
+                     for r in df.toPandas().itertuples())
+    finally:
+        spark.conf.set(key, old)
+    pts = [(r[0], r[3], r[2], r[1]) for r in rows]
+    assert got == _model(pts, 300, drop, file_order)
