@@ -152,12 +152,15 @@ def _fold_partitions(span: int, drop: bool, order: str):
     fold_segment = _fold_sorted if order == TIME_ORDER else _fold_scan
 
     def summary(key, chains):
-        row = {c: None for c in _FOLD_SCHEMA.names}
-        row.update(dict(zip(_BURST_KEY, key)))
+        row = dict.fromkeys(_FOLD_SCHEMA.names)
+        row.update(zip(_BURST_KEY, key))
         row["exit_closed"] = chains[0].anchor is not None
         row["exit_open"] = chains[1].anchor is not None
         row["is_summary"] = True
-        return pd.DataFrame([row], columns=_FOLD_SCHEMA.names)
+        return row
+
+    def frame(rows):
+        return pd.DataFrame(rows, columns=_FOLD_SCHEMA.names)
 
     def fold(batches):
         key, chains = None, None
@@ -207,10 +210,11 @@ def _fold_partitions(span: int, drop: bool, order: str):
             out["exit_closed"] = None
             out["exit_open"] = None
             out["is_summary"] = False
-            out_parts.insert(0, out[_FOLD_SCHEMA.names])
-            yield pd.concat(out_parts, ignore_index=True) if len(out_parts) > 1 else out_parts[0]
+            yield out[_FOLD_SCHEMA.names]
+            if out_parts:
+                yield frame(out_parts)
         if key is not None:
-            yield summary(key, chains)
+            yield frame([summary(key, chains)])
 
     return fold
 
@@ -298,9 +302,8 @@ def tag_sessions(points: DataFrame, max_span_s: int = DEFAULT_MAX_SPAN_S,
         *[F.col(c) for c in _BURST_KEY], *sort_cols)
     folded = arranged.mapInPandas(_fold_partitions(span, drop_boundary, order),
                                   schema=_FOLD_SCHEMA)
-    if drop_boundary:
-        # Read twice below (burst summary and final pick): fold once.
-        folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
+    # Read twice below (burst summaries and point rows): fold once.
+    folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
     summaries = folded.filter(F.col("is_summary"))
     folded = folded.filter(~F.col("is_summary"))
 
