@@ -135,10 +135,11 @@ def city_candidates(cells: DataFrame, cities: DataFrame, cell_degrees: float,
     grouped = pairs.groupBy("_ci", "_cj").agg(
         F.collect_list(
             F.struct(dist.alias("d"), "name", "country", "latitude", "longitude")
-        ).alias("_blk")
+        ).alias("_blk"),
+        F.min(dist).alias("_r"),
     )
-    r = F.array_min(F.transform("_blk", lambda x: x["d"]))
     # Slack for rounding in the centre distances; a wider list stays exact.
+    r = F.col("_r")
     bound = r + F.lit(h2) + F.lit(1e-9) * (F.lit(1.0) + r)
     return grouped.select(
         "_ci", "_cj",
