@@ -35,7 +35,7 @@ def scan_trajectories(trace_lines: DataFrame, skip: int = PREAMBLE_LINES,
     )
 
 
-def _parsed(trace_lines: DataFrame) -> DataFrame:
+def classify_lines(trace_lines: DataFrame) -> DataFrame:
     """Every considered line with its parsed fields and the first failing check.
 
     The parsed row is built once as a struct and unpacked with ``inline``:
@@ -67,16 +67,28 @@ def _parsed(trace_lines: DataFrame) -> DataFrame:
     return parsed.select(F.inline(F.array(row)))
 
 
+def points_of(classified: DataFrame) -> DataFrame:
+    """The points among classified lines (see :func:`classify_lines`)."""
+    return classified.filter(F.col("reason").isNull()).select(
+        "user_id", "file_name", "line_no", "latitude", "longitude", "date", "time",
+        "epoch_s",
+    )
+
+
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """The quarantined lines among classified lines, with their reason."""
+    return classified.filter(F.col("reason").isNotNull()).select(
+        "user_id", "file_name", "line_no", "line", "reason",
+    )
+
+
 def extract_points(trace_lines: DataFrame) -> DataFrame:
     """Typed GPS points, one per parseable data line.
 
     Columns: user_id (the user directory, leading zeros kept), file_name,
     line_no, latitude, longitude, date, time (right-trimmed), epoch_s.
     """
-    return _parsed(trace_lines).filter(F.col("reason").isNull()).select(
-        "user_id", "file_name", "line_no", "latitude", "longitude", "date", "time",
-        "epoch_s",
-    )
+    return points_of(classify_lines(trace_lines))
 
 
 def trace_line_rejects(trace_lines: DataFrame) -> DataFrame:
@@ -86,9 +98,7 @@ def trace_line_rejects(trace_lines: DataFrame) -> DataFrame:
     (latitude or longitude not a decimal number) and ``time`` (no valid
     date and time).
     """
-    return _parsed(trace_lines).filter(F.col("reason").isNotNull()).select(
-        "user_id", "file_name", "line_no", "line", "reason",
-    )
+    return rejects_of(classify_lines(trace_lines))
 
 
 def time_reversals(points: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from geotally.functions.scalars import pseudonym
 from geotally.operators import cities as city_ops
@@ -52,10 +53,16 @@ def extract_points(spark: SparkSession, root: str, out_dir: str | None = None) -
     ``user_id,latitude,longitude,date,time``.
     """
     path = _out(spark, out_dir, "points")
-    lines = tables.trace_lines(spark, root)
-    table = files.materialize(spark, point_ops.extract_points(lines), path + "/table")
-    files.write_table(point_ops.trace_line_rejects(lines), path + "/rejects")
+    return _write_points(spark, tables.trace_lines(spark, root), path)
+
+
+def _write_points(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Parse once; write the points table, the quarantine and the CSV."""
+    classified = point_ops.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    table = files.materialize(spark, point_ops.points_of(classified), path + "/table")
+    files.write_table(point_ops.rejects_of(classified), path + "/rejects")
     files.write_csv(table.select(*POINT_CSV_COLUMNS), path + "/csv")
+    classified.unpersist()
     return table
 
 
@@ -64,11 +71,7 @@ def extract_points_from_files(spark: SparkSession, trace_dir: str,
     """The points job over a raw collection laid out as
     ``<trace_dir>/<user>/Trajectory/<file>`` instead of the line table."""
     path = _out(spark, out_dir, "points_from_files")
-    lines = read_trace_files(spark, trace_dir)
-    table = files.materialize(spark, point_ops.extract_points(lines), path + "/table")
-    files.write_table(point_ops.trace_line_rejects(lines), path + "/rejects")
-    files.write_csv(table.select(*POINT_CSV_COLUMNS), path + "/csv")
-    return table
+    return _write_points(spark, read_trace_files(spark, trace_dir), path)
 
 
 def trace_time_reversals(spark: SparkSession, root: str) -> DataFrame:
@@ -187,10 +190,7 @@ def raw_to_top_cities(spark: SparkSession, root: str, salt: str = DEFAULT_SALT,
     keyed store), the city table and its quarantine, and the sorted report.
     """
     path = _out(spark, out_dir, "raw_to_top_cities")
-    lines = tables.trace_lines(spark, root)
-    pts = files.materialize(spark, point_ops.extract_points(lines), path + "/points")
-    files.write_table(point_ops.trace_line_rejects(lines), path + "/point_rejects")
-    files.write_csv(pts.select(*POINT_CSV_COLUMNS), path + "/points_csv")
+    pts = _write_points(spark, tables.trace_lines(spark, root), path + "/points")
 
     gaz = tables.gazetteer_lines(spark, root)
     cities = files.materialize(spark, city_ops.prepare_cities(gaz), path + "/cities")
