@@ -20,8 +20,13 @@ Plan (no cross join, the fact table is never shuffled by city):
 3. Any point of the cell is within ``h`` (half the cell diagonal) of the
    centre, so its nearest city, and every tie, lies within ``r + 2h`` of the
    centre.  A 3x3 block at level ``L_B`` with side at least
-   ``2*sqrt(2)*s_L* + 2h`` holds all of them; an equi-join on that block
-   yields the exact ``r`` and the candidate list of the cell.
+   ``2*sqrt(2)*s_L* + 2h`` holds all of them.  Rather than pairing the cell
+   with every city of that block (for a cell far from all cities the block
+   holds nearly every city), the search joins the block's occupied boxes and
+   descends ``JUMP`` levels at a time to occupied finer boxes, keeping only
+   boxes whose nearest point is within ``min(farthest corner) + 2h`` of the
+   centre.  Cities are fetched for the surviving finest boxes only; the
+   exact ``r`` and the candidate list follow from their distances.
 4. The points are joined to their cell's candidate list (broadcast when the
    measured size of the list table allows it, a shuffle join with adaptive
    skew splitting otherwise) and take ``array_min`` over the candidates.
@@ -35,13 +40,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from geotally.functions.scalars import is_finite
 
 DEFAULT_CELL_DEGREES = 0.25
+# Levels descended per refinement step of the candidate search.
+JUMP = 4
 GRID_LIMIT_CELLS = 2 ** 61
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Rough width of one candidate-list row plus one candidate, for the size check.
@@ -73,6 +80,32 @@ def _shr(index: str, level: str):
     return F.expr(f"shiftright({index}, {level})")
 
 
+def _prune(pairs: DataFrame, clat, clon, s: float, h2: float) -> DataFrame:
+    """Keep the (cell, box) pairs whose box may hold a city within r + 2h.
+
+    ``r`` is at most the smallest distance from the cell centre to the far
+    corner of any of the cell's boxes (every box holds a city), so a box
+    whose nearest point is farther than that bound plus ``2h`` holds no
+    candidate.
+    """
+    side = F.lit(s) * F.pow(F.lit(2.0), F.col("_L"))
+    lat_lo, lat_hi = F.col("_li") * side, (F.col("_li") + 1) * side
+    lon_lo, lon_hi = F.col("_lj") * side, (F.col("_lj") + 1) * side
+    zero = F.lit(0.0)
+    near_lat = F.greatest(lat_lo - clat, clat - lat_hi, zero)
+    near_lon = F.greatest(lon_lo - clon, clon - lon_hi, zero)
+    far_lat = F.greatest(F.abs(clat - lat_lo), F.abs(clat - lat_hi))
+    far_lon = F.greatest(F.abs(clon - lon_lo), F.abs(clon - lon_hi))
+    near = F.sqrt(near_lat * near_lat + near_lon * near_lon)
+    far = F.sqrt(far_lat * far_lat + far_lon * far_lon)
+    per_cell = Window.partitionBy("_ci", "_cj")
+    bound = F.min(far).over(per_cell)
+    slack = F.lit(1e-9) * (F.lit(1.0) + F.col("_bound"))
+    return pairs.withColumn("_near", near).withColumn("_bound", bound).filter(
+        F.col("_near") <= F.col("_bound") + F.lit(h2) + slack
+    ).select("_ci", "_cj", "_L", "_li", "_lj")
+
+
 def city_candidates(cells: DataFrame, cities: DataFrame, cell_degrees: float,
                     top_level: int) -> DataFrame:
     """Candidate list per occupied cell: ``_ci, _cj, _cands``.
@@ -128,9 +161,34 @@ def city_candidates(cells: DataFrame, cities: DataFrame, cell_degrees: float,
         "_ci", "_cj", "_L", "_li",
         (_shr("_cj", "_L") + F.col("_dj")).alias("_lj"),
     )
-    pairs = probe.join(city_lv, ["_L", "_li", "_lj"])
     clat = (F.col("_ci") + F.lit(0.5)) * F.lit(s)
     clon = (F.col("_cj") + F.lit(0.5)) * F.lit(s)
+
+    # Descend from the block's boxes to occupied fine boxes, JUMP levels at a
+    # time, keeping only boxes that can hold a city within r + 2h.
+    boxes = city_lv.select("_L", "_li", "_lj").distinct()
+    # A fine box is also its own ancestor, so finished pairs pass through the
+    # same join and every step reads the pairs once.
+    target = F.when(F.col("_T") == 0, F.sequence(F.lit(0), F.lit(JUMP))).otherwise(
+        F.array(F.col("_T") + F.lit(JUMP)))
+    ancestors = boxes.select(F.col("_L").alias("_T"), "_li", "_lj").select(
+        "_T", "_li", "_lj", F.explode(target).alias("_A")
+    ).select(
+        "_T", "_A",
+        F.expr("shiftright(_li, _A - _T)").alias("_ai"),
+        F.expr("shiftright(_lj, _A - _T)").alias("_aj"),
+        F.col("_li").alias("_di"), F.col("_lj").alias("_dj"),
+    )
+    pairs = probe.join(boxes, ["_L", "_li", "_lj"])
+    for _ in range(-(-top_level // JUMP)):
+        pairs = _prune(pairs, clat, clon, s, h2).select(
+            "_ci", "_cj", F.greatest(F.col("_L") - F.lit(JUMP), F.lit(0)).alias("_T"),
+            F.col("_L").alias("_A"), F.col("_li").alias("_ai"), F.col("_lj").alias("_aj"),
+        ).join(ancestors, ["_T", "_A", "_ai", "_aj"]).select(
+            "_ci", "_cj", F.col("_T").alias("_L"), F.col("_di").alias("_li"),
+            F.col("_dj").alias("_lj"))
+    pairs = _prune(pairs, clat, clon, s, h2).join(
+        city_lv.filter(F.col("_L") == 0), ["_L", "_li", "_lj"])
     dist = F.sqrt((F.col("latitude") - clat) ** 2 + (F.col("longitude") - clon) ** 2)
     grouped = pairs.groupBy("_ci", "_cj").agg(
         F.collect_list(
