@@ -232,7 +232,7 @@ def nearest_city(points: DataFrame, cities: DataFrame, lat: str = "latitude",
     gridded = points.withColumn("_ci", ci).withColumn("_cj", cj).withColumn(
         "_ci", F.when((F.abs("_ci") < lim) & (F.abs("_cj") < lim), F.col("_ci"))
     ).withColumn("_cj", F.when(F.col("_ci").isNotNull(), F.col("_cj"))).persist(
-        StorageLevel.MEMORY_AND_DISK)
+        StorageLevel.DISK_ONLY)
 
     gcities = _grid_cities(cities, s)
     cells = gridded.filter(F.col("_ci").isNotNull()).select("_ci", "_cj").distinct()

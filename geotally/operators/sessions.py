@@ -241,9 +241,10 @@ def tag_sessions(points: DataFrame, max_span_s: int = DEFAULT_MAX_SPAN_S,
     ``points`` needs user_id, file_name, line_no, epoch_s, latitude, longitude.
     """
     span = int(max_span_s)
-    # Read by several steps below; an expensive upstream plan runs once.
+    # Read by several steps below; an expensive upstream plan runs once.  The
+    # fact-sized intermediates are kept on local disk, not on the heap.
     pts = points.select("user_id", "file_name", "line_no", "epoch_s", "latitude",
-                        "longitude").persist(StorageLevel.MEMORY_AND_DISK)
+                        "longitude").persist(StorageLevel.DISK_ONLY)
     if order == TIME_ORDER:
         pts = pts.withColumn("_chunk", F.floor(F.col("epoch_s") / DAY_S))
         pts = pts.withColumn("pos", F.lit(None).cast("long"))
@@ -277,7 +278,7 @@ def tag_sessions(points: DataFrame, max_span_s: int = DEFAULT_MAX_SPAN_S,
         "_start_key", F.when(F.col("_start"), key)
     ).withColumn(
         "_burst_in_chunk", F.last("_start_key", ignorenulls=True).over(w_upto)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).persist(StorageLevel.DISK_ONLY)
 
     # 2. Carry the latest burst start into chunks that begin mid-burst.
     chunk_start = flagged.groupBy("user_id", "_chunk").agg(
@@ -303,7 +304,7 @@ def tag_sessions(points: DataFrame, max_span_s: int = DEFAULT_MAX_SPAN_S,
     folded = arranged.mapInPandas(_fold_partitions(span, drop_boundary, order),
                                   schema=_FOLD_SCHEMA)
     # Read twice below (burst summaries and point rows): fold once.
-    folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
+    folded = folded.persist(StorageLevel.DISK_ONLY)
     summaries = folded.filter(F.col("is_summary"))
     folded = folded.filter(~F.col("is_summary"))
 

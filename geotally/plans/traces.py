@@ -58,7 +58,7 @@ def extract_points(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 def _write_points(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Parse once; write the points table, the quarantine and the CSV."""
-    classified = point_ops.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = point_ops.classify_lines(lines).persist(StorageLevel.DISK_ONLY)
     table = files.materialize(spark, point_ops.points_of(classified), path + "/table")
     files.write_table(point_ops.rejects_of(classified), path + "/rejects")
     files.write_csv(table.select(*POINT_CSV_COLUMNS), path + "/csv")

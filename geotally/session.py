@@ -18,7 +18,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "geotally", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     UTC time zone, adaptive execution with skew-join splitting, Arrow for
@@ -37,6 +38,8 @@ def build_session(app_name: str = "geotally", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     checkpoint_root(spark)
     return spark

@@ -22,7 +22,8 @@ TABLES = ["trace_lines", "interaction_writes", "report_bodies", "gazetteer_lines
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("geotally-tests", master="local[8]", shuffle_partitions=8)
+    session = build_session("geotally-tests", master="local[8]", shuffle_partitions=8,
+                            conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
