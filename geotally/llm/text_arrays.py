@@ -101,6 +101,7 @@ class Words:
     ends: np.ndarray      # byte after each word
     hashes: np.ndarray    # 64-bit hash of each word
     bounds: np.ndarray    # text i has the words bounds[i]:bounds[i + 1]
+    stretches: RunningHash    # hashes any other stretch of the bytes
 
     @property
     def text_of(self) -> np.ndarray:
@@ -121,5 +122,21 @@ def words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Wor
         offsets[1:][offsets[:-1] < offsets[1:]] - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     symbols = (FOLDED_SYMBOLS if fold_case else BYTE_SYMBOLS)[data]
-    return Words(starts, ends, RunningHash(symbols).of(starts, ends),
-                 np.searchsorted(starts, offsets))
+    stretches = RunningHash(symbols)
+    return Words(starts, ends, stretches.of(starts, ends), np.searchsorted(starts, offsets),
+                 stretches)
+
+
+def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of values[bounds[i]:bounds[i + 1]] for every i; empty runs give 0."""
+    total = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(values, out=total[1:])
+    return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in at least one stretch [start, end)."""
+    change = np.zeros(size + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.subtract.at(change, ends, 1)
+    return np.cumsum(change[:-1]) > 0
