@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm import near_duplicates, piece_bpe, repetition, token_files
+from geotally.llm import (near_duplicates, piece_bpe, repeated_passages, repetition,
+                          token_files)
 from geotally.session import work_dir
 
 #: Ids of the vocabulary in byte_bpe_50k.json.
@@ -64,3 +65,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicates among all documents, on two-word shingles."""
     return near_duplicates.group_documents(_documents(spark, folder), work_dir(spark, "near-duplicates"),
                                            near_duplicates.Similarity(shingle_words=2))
+
+
+def passages_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has as well."""
+    return repeated_passages.find_passages(_documents(spark, folder), work_dir(spark, "passages"))
