@@ -10,12 +10,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm import (near_duplicates, piece_bpe, repeated_passages, repetition,
-                          token_files)
+from geotally.llm import (licenses, near_duplicates, piece_bpe, repeated_passages, repetition,
+                          token_files, url_rules)
 from geotally.session import work_dir
 
 #: Ids of the vocabulary in byte_bpe_50k.json.
 VOCABULARY = 50_257
+#: Sites and folders of the crawl, and what happens to their pages.
+CRAWL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"),
+               ("org/fr/", "allow")]
 
 
 def _tokenizer(name: str) -> str:
@@ -70,3 +73,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def passages_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has as well."""
     return repeated_passages.find_passages(_documents(spark, folder), work_dir(spark, "passages"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """License names and labels in all documents."""
+    return licenses.scan_licenses(_documents(spark, folder))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict of the crawl's rules on the url of every page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    rules = spark.createDataFrame(CRAWL_RULES, "entry string, verdict string")
+    return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
