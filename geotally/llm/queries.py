@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm import (licenses, near_duplicates, piece_bpe, repeated_passages, repetition,
-                          token_files, url_rules)
+from geotally.llm import (licenses, near_duplicates, packing, piece_bpe, repeated_passages,
+                          repetition, token_files, url_rules)
 from geotally.session import work_dir
 
 #: Ids of the vocabulary in byte_bpe_50k.json.
@@ -85,3 +85,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
     rules = spark.createDataFrame(CRAWL_RULES, "entry string, verdict string")
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences; one row for each piece, without its
+    ids but with their CRC."""
+    pieces = packing.pack_documents(_documents(spark, folder), work_dir(spark, "packing"),
+                                    _tokenizer("byte_bpe_50k.json"), VOCABULARY)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
