@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.llm import (licenses, near_duplicates, packing, piece_bpe, repeated_passages,
-                          repetition, token_files, url_rules)
+                          repetition, token_files, url_rules, vector_graph)
 from geotally.session import work_dir
 
 #: Ids of the vocabulary in byte_bpe_50k.json.
@@ -94,3 +94,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                                     _tokenizer("byte_bpe_50k.json"), VOCABULARY)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, among all others."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vector_graph.nearest_vectors(embeddings, work_dir(spark, "vector-graph"))
