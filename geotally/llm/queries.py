@@ -7,11 +7,11 @@ import os
 import zlib
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.llm import (licenses, near_duplicates, packing, piece_bpe, repeated_passages,
-                          repetition, token_files, url_rules, vector_graph)
+                          repetition, secret_scan, token_files, url_rules, vector_graph)
 from geotally.session import work_dir
 
 #: Ids of the vocabulary in byte_bpe_50k.json.
@@ -21,7 +21,7 @@ CRAWL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de
                ("org/fr/", "allow")]
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -41,7 +41,7 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = work_dir(spark, "token-files")
     token_files.write_token_files(_documents(spark, folder), out,
-                                  _tokenizer("byte_bpe_50k.json"), VOCABULARY)
+                                  tokenizer_path("byte_bpe_50k.json"), VOCABULARY)
     return token_files.map_token_files(spark, out, ids_crc32, "ids_crc32")
 
 
@@ -50,7 +50,7 @@ def piece_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns doc_id, n_tokens, ids_sha256 and decoded_sha256.
     """
-    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
     decoded = piece_bpe.decode_ids(piece_bpe.encode_texts(_documents(spark, folder), ranks), ranks)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -91,7 +91,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences; one row for each piece, without its
     ids but with their CRC."""
     pieces = packing.pack_documents(_documents(spark, folder), work_dir(spark, "packing"),
-                                    _tokenizer("byte_bpe_50k.json"), VOCABULARY)
+                                    tokenizer_path("byte_bpe_50k.json"), VOCABULARY)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
@@ -100,3 +100,19 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding, among all others."""
     embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
     return vector_graph.nearest_vectors(embeddings, work_dir(spark, "vector-graph"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of secrets in all documents."""
+    found = secret_scan.scan_documents(_documents(spark, folder))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+    fixed = F.filter("spans", lambda x: x.kind != "tagged")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(written(fixed).cast("binary"), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
