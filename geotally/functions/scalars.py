@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  No white space, no nan or inf.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The numeric text a posted report may carry, after trimming white space:
 # a decimal number as above, or nan / inf / infinity in any case, with an
 # optional sign.
 REPORT_NUMBER_PATTERN = (
-    r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
+    r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\z"
 )
 
 # Trace date and time fields; month, day and time parts may lack leading zeros.
-TRACE_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-TRACE_TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+TRACE_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+TRACE_TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 # A UUID written as 8-4-4-4-12 hexadecimal digits, either case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def is_decimal(col: Column) -> Column:
@@ -63,12 +63,8 @@ def epoch_seconds(date: Column, time: Column) -> Column:
         part(d, 0), part(d, 1), part(d, 2), part(t, 0), part(t, 1),
         F.get(t, 2).try_cast("decimal(8,6)"), F.lit("UTC"),
     )
-    return F.when(ok, F.unix_seconds(ts))
-
-
-def elapsed_ms(start_s: Column, end_s: Column) -> Column:
-    """Signed difference of two epoch-second values in milliseconds, as a double."""
-    return ((end_s - start_s) * 1000).cast("double")
+    # A sixtieth second would count as the next minute.
+    return F.when(ok & (part(t, 2) < 60), F.unix_seconds(ts))
 
 
 def distance_squared(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geotally.functions.scalars import marker_id, marker_label, mercator_xy
+from geotally.operators.validation import allow_repeated_keys, parse_single_value
 
 
 @dataclass(frozen=True)
@@ -62,15 +63,17 @@ _FEATURES = T.StructType([
 ])
 
 
-def _valid_json(body) -> F.Column:
-    return F.try_parse_json(body).isNotNull()
+def _valid_json(border_files: DataFrame) -> Column:
+    """Whether a body is one JSON value and nothing else; keys may repeat."""
+    allow_repeated_keys(border_files.sparkSession)
+    return parse_single_value(F.col("body")).isNotNull()
 
 
 def scan_features(border_files: DataFrame) -> DataFrame:
     """One row per feature of every valid GeoJSON body: file_id, feature_no,
     country_code (the ``adm0_a3`` property, key compared ignoring case), name,
     geometry_type, coordinates (JSON text; nesting depth varies)."""
-    parsed = border_files.filter(_valid_json(F.col("body"))).select(
+    parsed = border_files.filter(_valid_json(border_files)).select(
         "file_id", F.from_json("body", _FEATURES).alias("_doc"))
     feats = parsed.select("file_id", F.posexplode("_doc.features").alias("feature_no", "_f"))
     props = F.col("_f.properties")
@@ -86,7 +89,7 @@ def scan_features(border_files: DataFrame) -> DataFrame:
 
 def border_rejects(border_files: DataFrame) -> DataFrame:
     """Quarantine: border files whose body is not valid JSON."""
-    return border_files.filter(~_valid_json(F.col("body"))).select("file_id", "file_name")
+    return border_files.filter(~_valid_json(border_files)).select("file_id", "file_name")
 
 
 def filter_features(features: DataFrame, codes: tuple[str, ...] | None) -> DataFrame:

@@ -31,9 +31,10 @@ Plan (no cross join, the fact table is never shuffled by city):
    measured size of the list table allows it, a shuffle join with adaptive
    skew splitting otherwise) and take ``array_min`` over the candidates.
 
-Coordinates whose magnitude exceeds ``2**61`` cells lie beyond the integer
-grid; such points get no city, and such cities are not searched.  At that
-magnitude a double no longer resolves a degree.
+Coordinates beyond ``FAR_DEGREES`` would make the grid deep for all points, or
+don't fit it at all.  Distinct points out there are compared with all cities,
+which are dealt to ``FAR_PARTS`` parts, and only each part's best one is kept.
+The same holds for all points if a city itself lies that far out.
 """
 
 from __future__ import annotations
@@ -44,12 +45,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from geotally.functions.scalars import is_finite
+from geotally.functions.scalars import distance_squared, is_finite
 
 DEFAULT_CELL_DEGREES = 0.25
 # Levels descended per refinement step of the candidate search.
 JUMP = 4
-GRID_LIMIT_CELLS = 2 ** 61
+FAR_DEGREES = 1e6
+FAR_PARTS = 64
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Rough width of one candidate-list row plus one candidate, for the size check.
 CELL_ROW_BYTES = 48
@@ -62,13 +64,28 @@ def _grid_cities(cities: DataFrame, s: float) -> DataFrame:
     c = cities.select("name", "country", "latitude", "longitude").filter(
         is_finite(F.col("latitude")) & is_finite(F.col("longitude"))
     )
-    c = c.select(
+    return c.filter(~_far_out("latitude", "longitude")).select(
         "*",
         F.floor(F.col("latitude") / s).alias("_ci"),
         F.floor(F.col("longitude") / s).alias("_cj"),
     )
-    lim = F.lit(GRID_LIMIT_CELLS)
-    return c.filter((F.abs("_ci") < lim) & (F.abs("_cj") < lim))
+
+
+def _far_out(lat: str, lon: str):
+    return F.greatest(F.abs(lat), F.abs(lon)) > FAR_DEGREES
+
+
+def _far_lookup(far: DataFrame, cities: DataFrame) -> DataFrame:
+    """The nearest city of each distinct point (_plat, _plon), as its only candidate."""
+    cities = cities.filter(is_finite(F.col("latitude")) & is_finite(F.col("longitude"))).select(
+        F.struct("name", "country", "latitude", "longitude").alias("_city"),
+        F.pmod(F.xxhash64("name", "latitude", "longitude"), F.lit(FAR_PARTS)).alias("_part"))
+    points = far.distinct().withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(FAR_PARTS - 1).cast("long"))))
+    best = points.join(cities, "_part").groupBy("_plat", "_plon").agg(F.min(F.struct(
+        distance_squared(F.col("_plat"), F.col("_plon"), F.col("_city.latitude"),
+                         F.col("_city.longitude")).alias("d"), "_city")).alias("_b"))
+    return best.select("_plat", "_plon", F.array("_b._city").alias("_far_cands"))
 
 
 def _levels(n: int):
@@ -224,15 +241,16 @@ def nearest_city(points: DataFrame, cities: DataFrame, lat: str = "latitude",
     s = float(cell_degrees)
     if broadcast_bytes is None:
         broadcast_bytes = DEFAULT_BROADCAST_BYTES
-    lim = F.lit(GRID_LIMIT_CELLS)
     ok = is_finite(F.col(lat)) & is_finite(F.col(lon))
-    ci = F.when(ok, F.floor(F.col(lat) / s))
-    cj = F.when(ok, F.floor(F.col(lon) / s))
+    far_city = not cities.filter(is_finite(F.col("latitude")) & is_finite(F.col("longitude"))
+                                 & _far_out("latitude", "longitude")).isEmpty()
+    far = ok & (F.lit(far_city) | _far_out(lat, lon))
     # Read twice (distinct cells, final join); an expensive upstream plan runs once.
-    gridded = points.withColumn("_ci", ci).withColumn("_cj", cj).withColumn(
-        "_ci", F.when((F.abs("_ci") < lim) & (F.abs("_cj") < lim), F.col("_ci"))
-    ).withColumn("_cj", F.when(F.col("_ci").isNotNull(), F.col("_cj"))).persist(
-        StorageLevel.DISK_ONLY)
+    gridded = points.withColumns({
+        "_ci": F.when(ok & ~far, F.floor(F.col(lat) / s)),
+        "_cj": F.when(ok & ~far, F.floor(F.col(lon) / s)),
+        "_plat": F.when(far, F.col(lat)), "_plon": F.when(far, F.col(lon)),
+    }).persist(StorageLevel.DISK_ONLY)
 
     gcities = _grid_cities(cities, s)
     cells = gridded.filter(F.col("_ci").isNotNull()).select("_ci", "_cj").distinct()
@@ -252,13 +270,16 @@ def nearest_city(points: DataFrame, cities: DataFrame, lat: str = "latitude",
     lookup = F.broadcast(cands) if est_bytes <= broadcast_bytes else cands
 
     joined = gridded.join(lookup, ["_ci", "_cj"], "left")
+    far_points = gridded.filter(F.col("_plat").isNotNull()).select("_plat", "_plon")
+    if not far_points.isEmpty():
+        joined = joined.join(_far_lookup(far_points, cities), ["_plat", "_plon"], "left").withColumn(
+            "_cands", F.coalesce("_cands", "_far_cands"))
     plat, plon = F.col(lat), F.col(lon)
     best = F.array_min(
         F.transform(
             "_cands",
             lambda c: F.struct(
-                ((plat - c["latitude"]) * (plat - c["latitude"])
-                 + (plon - c["longitude"]) * (plon - c["longitude"])).alias("d"),
+                distance_squared(plat, plon, c["latitude"], c["longitude"]).alias("d"),
                 c["name"].alias("name"), c["country"].alias("country"),
                 c["latitude"].alias("latitude"), c["longitude"].alias("longitude"),
             ),

@@ -102,13 +102,6 @@ def store_uuid_check(interactions: DataFrame) -> DataFrame:
     )
 
 
-def uuid_ids_only(interactions: DataFrame) -> DataFrame:
-    """The opt-in read check of the analytics jobs: keep rows whose id is a UUID,
-    with the id lower-cased."""
-    return interactions.filter(F.col("user_id").rlike(UUID_PATTERN)).withColumn(
-        "user_id", F.lower("user_id"))
-
-
 def merge_sources(*sources: DataFrame) -> DataFrame:
     """Last-write-wins over several write histories.
 

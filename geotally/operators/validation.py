@@ -22,6 +22,8 @@ from geotally.functions.scalars import REPORT_NUMBER_PATTERN
 
 REASONS = ["malformed", "user_id", "time_stamp", "duration", "coords", "latitude", "longitude"]
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# A user_id written as a number; a key's own quote never follows a backslash.
+NUMBER_ID_PATTERN = r'(?<!\\)("user_id"[ \t\r\n]*:[ \t\r\n]*)(-?[0-9][0-9.eE+-]*)'
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
@@ -30,15 +32,17 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set(DUPLICATE_KEYS_CONF, "true")
 
 
-def _parse_single_value(body: Column) -> Column:
+def parse_single_value(body: Column) -> Column:
     """The body as a VARIANT when it is exactly one strict JSON value, else null.
 
-    The parser stops after the first complete value, so the body is parsed
-    wrapped in brackets: trailing text then makes the array invalid, and a
-    second value shows up as a second element.
+    The parser stops after the first complete value, so the body is parsed as
+    the first of two elements. The second is the body's own hash, which the body
+    cannot hold: it is missing if anything in the body ends the array early.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    own = F.xxhash64(body)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), own.cast("string"), F.lit("]")))
+    single = F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == own, F.lit(False)) & (
+        F.try_variant_get(wrapped, "$[2]", "variant").isNull())
     return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
@@ -71,7 +75,7 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     reason (first failing check, null when valid) and the normalized fields
     user_id, time_stamp, duration, latitude, longitude (null when invalid)."""
     allow_repeated_keys(reports.sparkSession)
-    v = _parse_single_value(F.col("body"))
+    v = parse_single_value(F.col("body"))
     top = F.schema_of_variant(v)
     is_object = F.coalesce(top.startswith("OBJECT"), F.lit(False))
     uid_kind = _kind(v, "$.user_id")
@@ -91,13 +95,16 @@ def parse_reports(reports: DataFrame) -> DataFrame:
         .when(~lon_ok, F.lit("longitude"))
     )
     parsed = reports.select("*", reason.alias("reason"),
-                            v.alias("_v"), ts.alias("_ts"), dur.alias("_dur"),
+                            v.alias("_v"), _is_number_kind(uid_kind).alias("_number_id"), ts.alias("_ts"), dur.alias("_dur"),
                             lat.alias("_lat"), lon.alias("_lon"))
     ok = F.col("reason").isNull()
+    quoted = F.regexp_replace("body", NUMBER_ID_PATTERN, '$1"$2"')
     return parsed.select(
         *reports.columns,
         ok.alias("is_valid"), "reason",
-        F.when(ok, F.try_variant_get(F.col("_v"), "$.user_id", "string")).alias("user_id"),
+        # A number keeps the text it was written with.
+        F.when(ok, F.when(F.col("_number_id"), F.from_json(quoted, "user_id string").user_id)
+               .otherwise(F.try_variant_get(F.col("_v"), "$.user_id", "string"))).alias("user_id"),
         F.when(ok, F.col("_ts")).alias("time_stamp"),
         F.when(ok, F.col("_dur")).alias("duration"),
         F.when(ok, F.col("_lat")).alias("latitude"),
@@ -112,11 +119,6 @@ def accepted_reports(parsed: DataFrame) -> DataFrame:
         "longitude")
 
 
-def rejected_reports(parsed: DataFrame) -> DataFrame:
-    """Rejected reports with the first failing check."""
-    return parsed.filter(~F.col("is_valid")).select("report_id", "body", "reason")
-
-
 def json_number(x: Column) -> Column:
     """A double as a JSON number token; NaN and infinities as NaN, Infinity, -Infinity."""
     return (

@@ -48,7 +48,7 @@ def prepare_cities(spark: SparkSession, root: str, out_dir: str | None = None) -
     files.write_table(city_ops.gazetteer_rejects(gaz), path + "/rejects")
     lines = city_ops.city_lines(gaz)
     # File order is line order, so the keyed load keeps the latest line of a name.
-    files.write_csv(lines.orderBy("line_no").select(*CITY_COLUMNS), path + "/csv")
+    files.write_exchange_csv(lines.orderBy("line_no").select(*CITY_COLUMNS), path + "/csv")
     return load_city_csv(spark, path + "/csv", path + "/table")
 
 
@@ -57,7 +57,7 @@ def cities_csv_roundtrip(spark: SparkSession, root: str, out_dir: str | None = N
     """The city table exported as headerless CSV and loaded back by position."""
     path = _out(spark, out_dir, "cities_csv")
     cities = city_ops.prepare_cities(tables.gazetteer_lines(spark, root))
-    files.write_csv(cities.select(*CITY_COLUMNS), path + "/csv")
+    files.write_exchange_csv(cities.select(*CITY_COLUMNS), path + "/csv")
     return load_city_csv(spark, path + "/csv", path + "/table")
 
 
@@ -67,5 +67,5 @@ def interactions_csv_roundtrip(spark: SparkSession, root: str, out_dir: str | No
     empty keyed store."""
     path = _out(spark, out_dir, "interactions_csv")
     current = store.current_interactions(tables.interaction_writes(spark, root))
-    files.write_csv(current.select(*INTERACTION_COLUMNS), path + "/csv")
+    files.write_exchange_csv(current.select(*INTERACTION_COLUMNS), path + "/csv")
     return load_csv_store(spark, path + "/csv", path + "/store")

@@ -10,9 +10,9 @@ from geotally.operators import maps, reports, store, validation
 from geotally.operators.nearest import nearest_city as assign_nearest_city
 from geotally.operators.ranking import positions
 from geotally.plans.analytics import user_record
-from geotally.plans.traces import DEFAULT_SALT, trace_interactions
+from geotally.plans.traces import trace_interactions
 from geotally.schemas import INTERACTION_COLUMNS
-from geotally.session import table_path, work_dir
+from geotally.session import run_dir, table_path, work_dir
 from geotally.sources import files, tables
 from geotally.streaming import ingest as stream_ingest
 from geotally.streaming.live_store import (
@@ -59,7 +59,7 @@ def merge_reports_into_store(spark: SparkSession, root: str, out_dir: str | None
     only on each write's time and id.
     """
     path = _out(spark, out_dir, "merged_store")
-    return files.materialize(spark, merged_store(spark, root), path)
+    return files.materialize(spark, merged_store(spark, root), run_dir(path))
 
 
 # --- streaming ingest --------------------------------------------------------
@@ -79,7 +79,7 @@ def ingest_reports(spark: SparkSession, root: str, out_dir: str | None = None
     sink = _ingested(spark, root, path)
     accepted = sink.filter(F.col("is_valid"))
     writes = store.writes_with_order(tables.interaction_writes(spark, root))
-    files.write_table(store.merge_sources(writes, report_writes(accepted)), path + "/store")
+    files.write_table(store.merge_sources(writes, report_writes(accepted)), run_dir(path + "/store"))
     return accepted.select("report_id", "user_id", "time_stamp", "duration", "latitude",
                            "longitude")
 
@@ -108,7 +108,7 @@ def reject_counts_by_reason(spark: SparkSession, root: str, out_dir: str | None
 
 # --- the full store ----------------------------------------------------------
 
-def full_store_state(spark: SparkSession, root: str, salt: str = DEFAULT_SALT,
+def full_store_state(spark: SparkSession, root: str, salt: str | None = None,
                      out_dir: str | None = None) -> DataFrame:
     """Store writes, accepted reports and bulk-loaded trace sessions, resolved
     by key; a trace session only fills keys the other two lack.  Written as a
@@ -123,7 +123,7 @@ def full_store_state(spark: SparkSession, root: str, salt: str = DEFAULT_SALT,
     return files.materialize(spark, store.merge_sources(writes, reps, trace), path)
 
 
-def full_store_top_cities(spark: SparkSession, root: str, salt: str = DEFAULT_SALT,
+def full_store_top_cities(spark: SparkSession, root: str, salt: str | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """The city ranking over the full store; written as a sorted CSV."""
     path = _out(spark, out_dir, "full_store_top_cities")
@@ -136,7 +136,7 @@ def full_store_top_cities(spark: SparkSession, root: str, salt: str = DEFAULT_SA
     return ranked
 
 
-def full_store_user_averages(spark: SparkSession, root: str, salt: str = DEFAULT_SALT,
+def full_store_user_averages(spark: SparkSession, root: str, salt: str | None = None,
                              out_dir: str | None = None) -> DataFrame:
     """Mean duration per user of the full store; written as text records."""
     path = _out(spark, out_dir, "full_store_users")
@@ -184,7 +184,7 @@ def _live(spark: SparkSession, root: str, path: str, kind: str,
     if kind == "city":
         cities = files.materialize(
             spark, city_ops.prepare_cities(tables.gazetteer_lines(spark, root)),
-            path + "/cities")
+            run_dir(path + "/cities"))
 
     def aggregate(rows: DataFrame) -> DataFrame:
         return _city_aggregate(rows, cities) if kind == "city" else _user_aggregate(rows)
@@ -237,9 +237,9 @@ def stream_map_markers_world(spark: SparkSession, root: str, out_dir: str | None
     """The world map's ten markers from the streamed city report."""
     path = _out(spark, out_dir, "stream_markers_world")
     agg = _live(spark, root, path, "city", max_files_per_trigger)
-    ranked = files.materialize(spark, _ranked_cities(agg), path + "/ranked")
+    ranked = files.materialize(spark, _ranked_cities(agg), run_dir(path + "/ranked"))
     markers = maps.map_markers(ranked, "world")
-    files.write_table(markers, path + "/markers")
+    files.write_table(markers, run_dir(path + "/markers"))
     return markers
 
 
@@ -252,7 +252,8 @@ def stream_interaction_cities(spark: SparkSession, root: str, out_dir: str | Non
     """
     path = _out(spark, out_dir, "stream_interaction_cities")
     cities = files.materialize(
-        spark, city_ops.prepare_cities(tables.gazetteer_lines(spark, root)), path + "/cities")
+        spark, city_ops.prepare_cities(tables.gazetteer_lines(spark, root)),
+        run_dir(path + "/cities"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         accepted = validation.accepted_reports(batch)

@@ -12,11 +12,10 @@ from geotally.operators import points as point_ops
 from geotally.operators import reports, sessions, store
 from geotally.operators.nearest import nearest_city as assign_nearest_city
 from geotally.schemas import INTERACTION_COLUMNS, INTERACTIONS_CSV, POINTS_CSV
-from geotally.session import work_dir
+from geotally.session import pseudonym_salt, work_dir
 from geotally.sources import files, tables
 from geotally.sources.trajectory_files import read_trace_files
 
-DEFAULT_SALT = "geotally-default-salt"
 POINT_CSV_COLUMNS = ["user_id", "latitude", "longitude", "date", "time"]
 
 
@@ -61,7 +60,7 @@ def _write_points(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame
     classified = point_ops.classify_lines(lines).persist(StorageLevel.DISK_ONLY)
     table = files.materialize(spark, point_ops.points_of(classified), path + "/table")
     files.write_table(point_ops.rejects_of(classified), path + "/rejects")
-    files.write_csv(table.select(*POINT_CSV_COLUMNS), path + "/csv")
+    files.write_exchange_csv(table.select(*POINT_CSV_COLUMNS), path + "/csv")
     classified.unpersist()
     return table
 
@@ -83,7 +82,7 @@ def points_csv_roundtrip(spark: SparkSession, root: str, out_dir: str | None = N
                          ) -> DataFrame:
     """Points written as headerless CSV and read back with the declared schema."""
     path = _out(spark, out_dir, "points_csv")
-    files.write_csv(points(spark, root).select(*POINT_CSV_COLUMNS), path)
+    files.write_exchange_csv(points(spark, root).select(*POINT_CSV_COLUMNS), path)
     return files.read_csv(spark, path, POINTS_CSV).select(*POINT_CSV_COLUMNS)
 
 
@@ -111,22 +110,22 @@ def session_points(spark: SparkSession, root: str) -> DataFrame:
                          F.col("anchor_t").alias("session_start"), "dropped")
 
 
-def pseudonymize_users(spark: SparkSession, root: str, salt: str = DEFAULT_SALT
+def pseudonymize_users(spark: SparkSession, root: str, salt: str | None = None
                        ) -> DataFrame:
     """Raw trace user number to its salted UUID-form pseudonym."""
     users = points(spark, root).select(F.col("user_id").alias("raw_user_id")).distinct()
-    return users.withColumn("user_id", pseudonym(F.col("raw_user_id"), salt))
+    return users.withColumn("user_id", pseudonym(F.col("raw_user_id"), salt or pseudonym_salt(spark)))
 
 
-def trace_interactions(spark: SparkSession, root: str, salt: str = DEFAULT_SALT
+def trace_interactions(spark: SparkSession, root: str, salt: str | None = None
                        ) -> DataFrame:
     """Sessions as interactions under pseudonymous user ids (no I/O)."""
     sess = sessions.sessionize(points(spark, root))
-    return sess.select(pseudonym(F.col("user_id"), salt).alias("user_id"), "time_stamp",
+    return sess.select(pseudonym(F.col("user_id"), salt or pseudonym_salt(spark)).alias("user_id"), "time_stamp",
                        "duration", "latitude", "longitude")
 
 
-def build_interactions(spark: SparkSession, root: str, salt: str = DEFAULT_SALT,
+def build_interactions(spark: SparkSession, root: str, salt: str | None = None,
                        out_dir: str | None = None) -> DataFrame:
     """Trace files to pseudonymized interactions, loaded into the store.
 
@@ -136,7 +135,7 @@ def build_interactions(spark: SparkSession, root: str, salt: str = DEFAULT_SALT,
     """
     path = _out(spark, out_dir, "interactions")
     rows = files.materialize(spark, trace_interactions(spark, root, salt), path + "/table")
-    files.write_csv(rows.select(*INTERACTION_COLUMNS), path + "/csv")
+    files.write_exchange_csv(rows.select(*INTERACTION_COLUMNS), path + "/csv")
     load_csv_store(spark, path + "/csv", path + "/store")
     return rows
 
@@ -182,7 +181,7 @@ def nearest_city_trace_points(spark: SparkSession, root: str) -> DataFrame:
         "user_id", "file_name", "line_no", "city_name", "city_country", "distance_sq")
 
 
-def raw_to_top_cities(spark: SparkSession, root: str, salt: str = DEFAULT_SALT,
+def raw_to_top_cities(spark: SparkSession, root: str, salt: str | None = None,
                       out_dir: str | None = None) -> DataFrame:
     """End to end: trace files and gazetteer to the ranked city report.
 
@@ -198,7 +197,7 @@ def raw_to_top_cities(spark: SparkSession, root: str, salt: str = DEFAULT_SALT,
 
     sess = sessions.sessionize(pts)
     inter = files.materialize(
-        spark, sess.select(pseudonym(F.col("user_id"), salt).alias("user_id"), "time_stamp",
+        spark, sess.select(pseudonym(F.col("user_id"), salt or pseudonym_salt(spark)).alias("user_id"), "time_stamp",
                            "duration", "latitude", "longitude"), path + "/interactions")
     files.write_csv(inter, path + "/interactions_csv")
     stored = load_csv_store(spark, path + "/interactions_csv", path + "/store")

@@ -9,12 +9,14 @@ temporary folder created and registered as the checkpoint directory.
 from __future__ import annotations
 
 import os
+import secrets
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SALT_CONF = "spark.geotally.pseudonymSalt"
 
 
 def build_session(app_name: str = "geotally", master: str | None = None,
@@ -53,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="geotally-ckpt-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -64,6 +68,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_dir(path: str) -> str:
+    """A fresh folder under ``path`` for what one run of a restartable job
+    publishes, so that a rerun neither fails on nor replaces earlier output."""
+    return f"{path}/run-{uuid.uuid4().hex[:12]}"
+
+
+def pseudonym_salt(spark: SparkSession) -> str:
+    """The private salt from the session's settings.  Without one, a random
+    salt holds for this session: pseudonyms then differ between sessions."""
+    salt = spark.conf.get(SALT_CONF, None)
+    if not salt:
+        salt = secrets.token_hex(32)
+        spark.conf.set(SALT_CONF, salt)
+    return salt
+
+
 def table_path(root: str, name: str) -> str:
     """Location of one input table inside a data folder."""
     return os.path.join(root, f"{name}.parquet")

@@ -1,14 +1,14 @@
 """Headerless interchange files, text records and written tables.
 
 CSV follows the usual convention: a value is quoted only when it needs it
-(separator, quote or line break), quotes are doubled, and leading or
-trailing spaces are kept.  Empty strings are written as ``""`` and nulls as
-an empty field, so both survive a round trip.
+(separator, quote or line break), quotes are doubled, and leading or trailing
+spaces are kept.  Interchange files, which are made to be loaded again, hold an
+empty text as ``""`` and null as an empty field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,21 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# What the reader is told to take for null: no text that it could meet.
+_NO_TEXT = "\x00null\x00"
+
+
+def write_exchange_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as headerless CSV files that :func:`read_csv` reads back
+    exactly, with any kind of line break in a value."""
+    def field(name: str) -> Column:
+        text = F.col(f"`{name}`").cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.isNull(), "").when(text.rlike(r'^\z|[",\r\n]'), quoted).otherwise(text)
+
+    df.select(F.concat_ws(",", *map(field, df.columns)).alias("value")).write.text(path)
+    return path
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as headerless CSV files under ``path`` (column order as given)."""
@@ -29,7 +44,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headerless CSV files by position into ``schema``.
+    """Read headerless interchange files by position into ``schema``.
 
     Multi-line parsing keeps quoted line breaks; each file is then read by
     one task, so writers should produce many moderate files.  Adds
@@ -37,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     keyed load can let the later row win.
     """
     return (
-        spark.read.schema(schema).options(**_CSV_OPTIONS)
+        spark.read.schema(schema).options(**_CSV_OPTIONS, nullValue=_NO_TEXT, lineSep="\n")
         .option("multiLine", "true").option("mode", "FAILFAST")
         .csv(path)
         .withColumn("_file", F.col("_metadata.file_path"))

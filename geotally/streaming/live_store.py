@@ -169,11 +169,3 @@ class LiveStore:
         df = self.spark.read.parquet(self.agg_dir)
         last = df.agg(F.max("batch")).first()[0]
         return df.filter(F.col("batch") == F.lit(last)).drop("batch")
-
-    def merged_rows(self) -> DataFrame:
-        """Current store rows after every stored batch."""
-        hist = self.store_writes
-        if path_exists(self.spark, self.reports_dir):
-            hist = hist.unionByName(self.spark.read.parquet(self.reports_dir).drop("batch"))
-        return store.latest_by_key(hist, KEY, F.col("_order"), VALUES).select(
-            *INTERACTION_COLUMNS)
