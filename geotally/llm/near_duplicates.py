@@ -6,9 +6,13 @@ right collection. BANDS bands on either side give BANDS * BANDS tables from
 would take. Documents that meet in a table are compared on their full shingle
 sets.
 
-In a table, documents are compared with a pivot instead of with each other.
-Further pivots follow only where a table's documents are not yet known to be
-connected, until no comparison is left that could connect two of them.
+In a table, documents are first compared with a pivot instead of with each
+other. Where that leaves a table's documents unconnected, each is described by
+what sets it apart from a base that most of them resemble: the shingles it adds
+and those it lacks. Two documents of which at least one is not linked with the
+base can only be linked if they differ from it in the same way, so they are dealt
+to new tables by their rarest differences. There, pivots follow each other until
+no comparison is left that could connect two documents.
 """
 
 from __future__ import annotations
@@ -26,8 +30,11 @@ from geotally.llm.text_arrays import RunningHash, blocks, mix, words
 
 BANDS = 16
 BAND_SIZE = 3
-#: Pivots of a table in one round after the first.
+#: Pivots of a table in the first round among differences; each round has four
+#: times as many as the one before.
 PIVOTS = 64
+#: Classes of documents that are linked with their base, by how much they differ.
+CLASSES = 4
 #: Tasks that the comparisons with one pivot are dealt to.
 PARTS = 16
 
@@ -110,13 +117,12 @@ def _tables(sets: DataFrame, folder: str) -> DataFrame:
         return (keys.join(common, "key").groupBy("set_id")
                 .agg(F.collect_list("key").alias(side), F.sum("n").alias(f"n_{side}")))
 
-    rows = (shared("left").join(shared("right"), "set_id")
-            .withColumn("prominence", F.col("n_left") + F.col("n_right")
-                        + F.pmod("set_id", F.lit(1 << 20)) / (1 << 20))
+    keys = stored(shared("left").join(shared("right"), "set_id"), f"{folder}/keys")
+    rows = (keys.withColumn("prominence", F.col("n_left") + F.col("n_right")
+                            + F.pmod("set_id", F.lit(1 << 20)) / (1 << 20))
             .select("set_id", "prominence", F.explode("left").alias("l"), "right")
             .select("set_id", "prominence", "l", F.explode("right").alias("r"))
             .select(F.xxhash64("l", "r").alias("table"), "set_id", "prominence"))
-    rows = stored(rows, f"{folder}/keys")
     several = rows.groupBy("table").agg(F.count("table").alias("n")).where("n > 1")
     return stored(rows.join(several.select("table"), "table"), f"{folder}/tables")
 
@@ -136,70 +142,175 @@ def _sets_of(documents: DataFrame, wanted: DataFrame, like: Similarity) -> DataF
             .mapInArrow(build, "set_id long, shingles array<long>").dropDuplicates(["set_id"]))
 
 
+def _beside_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """For every batch, a, b, the sorted set of b and the set of a for each pair."""
+    pivot, own = None, np.zeros(0, np.int64)
+    for batch in batches:
+        one, two = (batch.column(x).to_numpy() for x in ("a", "b"))
+        lists = batch.column("shingles")
+        bounds, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+        pairs = []
+        for i in range(len(one)):
+            members = values[bounds[i]:bounds[i + 1]]
+            if one[i] == two[i]:
+                pivot, own = two[i], np.sort(members)
+                continue
+            assert pivot == two[i]
+            pairs.append((one[i], two[i], own, members))
+        yield pairs
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The set of a for all pairs (a, b), dealt out for _beside_pivots."""
+    # The pivot's own set comes first in every part of its comparisons.
+    pairs = pairs.withColumn("part", F.pmod("a", F.lit(PARTS)))
+    rows = pairs.union(pairs.select(F.col("b").alias("a"), "b", "part").distinct())
+    return (rows.join(sets, rows.a == sets.set_id).select("a", "b", "part", "shingles")
+            .repartition("b", "part").sortWithinPartitions("b", "part", F.col("a") != F.col("b")))
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivot, own = None, np.zeros(0, np.int64)
-        for batch in batches:
-            one, two = (batch.column(x).to_numpy() for x in ("a", "b"))
-            lists = batch.column("shingles")
-            bounds, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-            linked = np.zeros(len(one), bool)
-            for i in range(len(one)):
-                members = values[bounds[i]:bounds[i + 1]]
-                if one[i] == two[i]:
-                    pivot, own = two[i], np.sort(members)
-                    continue
-                assert pivot == two[i]
+        for rows in _beside_pivots(batches):
+            linked = []
+            for a, b, own, members in rows:
                 at = np.minimum(np.searchsorted(own, members), len(own) - 1)
                 common = int((own[at] == members).sum())
-                linked[i] = 100 * common >= like.percent * (len(own) + len(members) - common)
-            yield pa.RecordBatch.from_arrays([pa.array(one[linked]), pa.array(two[linked])], ["a", "b"])
-
-    # The pivot's own set comes first in every part of its comparisons.
-    pairs = pairs.withColumn("part", F.pmod("a", F.lit(PARTS)))
-    rows = pairs.union(pairs.select(F.col("b").alias("a"), "b", "part").distinct())
-    return (rows.join(sets, rows.a == sets.set_id).select("a", "b", "part", "shingles")
-            .repartition("b", "part").sortWithinPartitions("b", "part", F.col("a") != F.col("b"))
-            .mapInArrow(compare, "a long, b long"))
+                if 100 * common >= like.percent * (len(own) + len(members) - common):
+                    linked.append((a, b))
+            found = np.array(linked, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    return _with_sets(pairs, sets).mapInArrow(compare, "a long, b long")
+
+
+def _difference_keys(own: np.ndarray, members: np.ndarray, base: int,
+                     like: Similarity) -> tuple[bool, int, np.ndarray, np.ndarray]:
+    """Whether a set is linked with its base, in how many shingles they differ,
+    and the keys of the tables in which it meets all sets that it may be linked
+    with: those where it may be a pivot, and the others.
+
+    Say a set x lacks r of the base's n shingles, and s = 100 + percent. Then two
+    sets are linked exactly if 2 * s times the number of differences they share is
+    at least weight(x) + weight(y), where weight(x) = 2 * percent * |x| + 2 * s * r
+    - s * n. The weight is above margin = (100 - percent) * n for sets that are not
+    linked with the base, and from -margin to margin for those that are. Sets that
+    share k of their differences also share one of the first |differences| - k + 1,
+    in any order that is the same for all.
+    """
+    at = np.minimum(np.searchsorted(own, members), len(own) - 1)
+    shared = own[at] == members
+    lacking = np.ones(len(own), bool)
+    lacking[at[shared]] = False
+    common = int(shared.sum())
+    # What a set adds is rarer than what it lacks, so it comes first.
+    differences = np.concatenate([np.sort(members[~shared]), np.sort(own[lacking])]).view(np.uint64)
+    scale = 100 + like.percent
+    weight = 2 * like.percent * len(members) + 2 * scale * (len(own) - common) - scale * len(own)
+    margin = (100 - like.percent) * len(own)
+
+    def keys(other_weight: int, number: int) -> np.ndarray:
+        least = max(1, -(-(weight + other_weight) // (2 * scale)))
+        first = differences[:max(0, len(differences) - least + 1)]
+        return mix(first ^ mix(np.array([base]).view(np.uint64) + np.uint64(number))).view(np.int64)
+
+    if 100 * common >= like.percent * (len(own) + len(members) - common):
+        number = min(CLASSES - 1, (weight + margin) * CLASSES // max(1, 2 * margin))
+        return True, len(differences), keys(margin, number), np.zeros(0, np.int64)
+    others = [keys(number * 2 * margin // CLASSES - margin, number) for number in range(CLASSES)]
+    return False, len(differences), keys(margin, CLASSES), np.concatenate(others)
+
+
+def _differences(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """For all pairs of a set and its base (a, b): linked, prominence and the keys
+    of _difference_keys as leading and following."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _beside_pivots(batches):
+            found = [_difference_keys(own, members, b, like) for _, b, own, members in rows]
+            # The less a set differs from the base, the more sets are like it.
+            prominence = [a % (1 << 20) / (1 << 20) - x[1] for (a, *_), x in zip(rows, found)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[0] for x in rows], pa.int64()), pa.array([x[1] for x in rows], pa.int64()),
+                 pa.array([x[0] for x in found], pa.bool_()), pa.array(prominence, pa.float64()),
+                 pa.array([x[2] for x in found], pa.list_(pa.int64())),
+                 pa.array([x[3] for x in found], pa.list_(pa.int64()))],
+                ["a", "b", "linked", "prominence", "leading", "following"])
+
+    return _with_sets(pairs, sets).mapInArrow(
+        describe, "a long, b long, linked boolean, prominence double, "
+                  "leading array<long>, following array<long>")
+
+
+def _unconnected(tables: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of the tables that hold several components, with their component."""
+    rows = tables.join(labels, "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
+    apart = (rows.groupBy("table").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+             .where("x < y").select("table"))
+    return rows.join(apart, "table")
+
+
+def _bases(tables: DataFrame, compared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a set and a base, such that sets of one table share a base:
+    the set that most of them were compared with."""
+    known = tables.join(compared.withColumnRenamed("a", "set_id"), "set_id", "left").select(
+        "table", "set_id", F.coalesce("b", "set_id").alias("b"))
+    most = (known.groupBy("table", "b").agg(F.count("b").alias("n")).groupBy("table")
+            .agg(F.max_by("b", F.col("n") + F.pmod("b", F.lit(1 << 20)) / (1 << 20)).alias("b")))
+    return (tables.join(most, "table").select(F.col("set_id").alias("a"), "b")
+            .where("a <> b").distinct())
 
 
 def _connect(tables: DataFrame, sets: DataFrame, like: Similarity, folder: str) -> DataFrame:
     """set_id and component for all sets that are linked with another."""
+    def connected(links: DataFrame, name: str) -> DataFrame:
+        return components(links, f"{folder}/components-{name}").withColumnRenamed("node", "set_id")
+
     # First, each set is compared with the most prominent set it meets.
     pivots = tables.groupBy("table").agg(F.max_by("set_id", "prominence").alias("b"),
                                          F.max("prominence").alias("top"))
     compared = (tables.join(pivots, "table").groupBy(F.col("set_id").alias("a"))
                 .agg(F.max_by("b", "top").alias("b")).where("a <> b"))
-    compared = stored(compared, f"{folder}/pairs-0")
-    links = stored(_confirm(compared, sets, like), f"{folder}/links-0")
-    members, number = tables.select("table", "set_id", "prominence"), 0
-    new = links
+    compared = stored(compared, f"{folder}/pairs")
+    links = stored(_confirm(compared, sets, like), f"{folder}/links")
+    labels = connected(links, "pivots")
+    rows = stored(_unconnected(tables, labels).select("table", "set_id"), f"{folder}/unconnected")
+    if rows.isEmpty():
+        return labels
+
+    # Then, the sets of unconnected tables meet by their differences from a base.
+    found = stored(_differences(_bases(rows, compared), sets, like), f"{folder}/differences")
+    links = links.union(found.where("linked").select("a", "b"))
+    labels = connected(links, "bases")
+    members = found.select(F.col("a").alias("set_id"), "prominence", F.explode("leading").alias("table"),
+                           F.lit(True).alias("leads")).union(
+        found.select("a", "prominence", F.explode("following"), F.lit(False)))
+    compared, number, slots = None, 0, PIVOTS
     while True:
-        if number == 0 or not new.isEmpty():
-            labels = components(links, f"{folder}/components-{number}").withColumnRenamed("node", "set_id")
-        number += 1
-        # Sets that were no pivot yet, in tables that hold several components.
-        rows = members.join(labels, "set_id", "left").withColumn(
-            "component", F.coalesce("component", "set_id"))
-        apart = (rows.groupBy("table").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                 .where("x < y").select("table"))
-        rows = stored(rows.join(apart, "table"), f"{folder}/apart-{number}")
+        rows = _unconnected(members, labels)
+        # A table is done when all of its sets that may be pivots have been.
+        leading = rows.where("leads").select("table").distinct()
+        rows = stored(rows.join(leading, "table", "left_semi"), f"{folder}/apart-{number}")
         if rows.isEmpty():
             return labels
-        pivots = (rows.groupBy("table", F.pmod("set_id", F.lit(PIVOTS)).alias("slot"))
+        pivots = (rows.where("leads").groupBy("table", F.pmod("set_id", F.lit(slots)).alias("slot"))
                   .agg(F.max_by("set_id", "prominence").alias("b"),
                        F.max_by("component", "prominence").alias("of_b")))
         pairs = (rows.join(pivots, "table").where("component <> of_b")
                  .select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b"))
                  .distinct())
-        known = compared.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        pairs = stored(pairs.join(known, ["a", "b"], "left_anti"), f"{folder}/pairs-{number}")
-        compared = compared.union(pairs)
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = stored(pairs, f"{folder}/pairs-{number}")
+        compared = pairs if compared is None else compared.union(pairs)
         new = stored(_confirm(pairs, sets, like), f"{folder}/links-{number}")
-        links = links.union(new)
-        members = rows.join(pivots.select("table", F.col("b").alias("set_id")), ["table", "set_id"],
-                            "left_anti").select("table", "set_id", "prominence")
+        if not new.isEmpty():
+            links = links.union(new)
+            labels = connected(links, str(number))
+        members = rows.drop("component").join(
+            pivots.select("table", F.col("b").alias("set_id")), ["table", "set_id"], "left_anti")
+        number, slots = number + 1, slots * 4
 
 
 def group_documents(documents: DataFrame, folder: str, like: Similarity = Similarity()) -> DataFrame:
