@@ -251,14 +251,23 @@ def _unconnected(tables: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(apart, "table")
 
 
-def _bases(tables: DataFrame, compared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a set and a base, such that sets of one table share a base:
-    the set that most of them were compared with."""
-    known = tables.join(compared.withColumnRenamed("a", "set_id"), "set_id", "left").select(
-        "table", "set_id", F.coalesce("b", "set_id").alias("b"))
-    most = (known.groupBy("table", "b").agg(F.count("b").alias("n")).groupBy("table")
-            .agg(F.max_by("b", F.col("n") + F.pmod("b", F.lit(1 << 20)) / (1 << 20)).alias("b")))
-    return (tables.join(most, "table").select(F.col("set_id").alias("a"), "b")
+def _bases(tables: DataFrame, compared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a set and a base, such that sets of one table share a base.
+
+    Pivots of one component count as the one that most sets were compared with, so
+    that a large family has one base. A table takes the base of most of its sets.
+    """
+    def most_common(rows: DataFrame, key: str) -> DataFrame:
+        order = F.col("n") + F.pmod("b", F.lit(1 << 20)) / (1 << 20)
+        return (rows.groupBy(key, "b").agg(F.count("b").alias("n"))
+                .groupBy(key).agg(F.max_by("b", order).alias("b")))
+
+    pivots = (compared.join(labels.withColumnRenamed("set_id", "b"), "b", "left")
+              .withColumn("component", F.coalesce("component", "b")))
+    chosen = (pivots.select(F.col("a").alias("set_id"), "component")
+              .join(most_common(pivots, "component"), "component").select("set_id", "b"))
+    known = tables.join(chosen, "set_id", "left").select("table", F.coalesce("b", "set_id").alias("b"))
+    return (tables.join(most_common(known, "table"), "table").select(F.col("set_id").alias("a"), "b")
             .where("a <> b").distinct())
 
 
@@ -280,7 +289,7 @@ def _connect(tables: DataFrame, sets: DataFrame, like: Similarity, folder: str)
         return labels
 
     # Then, the sets of unconnected tables meet by their differences from a base.
-    found = stored(_differences(_bases(rows, compared), sets, like), f"{folder}/differences")
+    found = stored(_differences(_bases(rows, compared, labels), sets, like), f"{folder}/differences")
     links = links.union(found.where("linked").select("a", "b"))
     labels = connected(links, "bases")
     members = found.select(F.col("a").alias("set_id"), "prominence", F.explode("leading").alias("table"),

@@ -6,10 +6,12 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from geotally.llm import queries
-from geotally.llm.near_duplicates import Similarity, group_documents, keep_one_of_each_group
+from geotally.llm.near_duplicates import (Similarity, _difference_keys, group_documents,
+                                          keep_one_of_each_group)
 from geotally.llm.tables import components
 from geotally.session import work_dir
 
@@ -78,6 +80,28 @@ def test_groups_of_a_large_family_equal_all_pairs(spark, family):
     assert {r.doc_id for r in kept.collect()} == {i for i, x in found.items() if x[2]}
 
 
+@pytest.mark.parametrize("percent", [60, 80, 95, 100])
+def test_linked_sets_share_a_difference_key(percent):
+    rng = np.random.default_rng(percent)
+    base = np.sort(rng.integers(1, 1 << 62, 60))
+    sets = []
+    for _ in range(150):
+        start = sets[rng.integers(len(sets))] if sets and rng.random() < 0.7 else base
+        kept = start[rng.random(len(start)) > rng.choice([0, 0.03, 0.1, 0.3])]
+        sets.append(np.unique(np.append(kept, rng.integers(1, 1 << 62, rng.integers(0, 8)))))
+    found = [_difference_keys(base, x, 7, Similarity(2, percent)) for x in sets]
+    n_links = 0
+    for i, one in enumerate(sets):
+        for j, two in enumerate(sets[:i]):
+            common = len(np.intersect1d(one, two))
+            linked = 100 * common >= percent * (len(one) + len(two) - common)
+            if linked and not (found[i][0] and found[j][0]):
+                n_links += 1
+                (_, _, a, b), (_, _, c, d) = found[i], found[j]
+                assert set(a) & (set(c) | set(d)) or set(b) & set(c)
+    assert n_links > 0
+
+
 def test_odd_rows(spark):
     same = "a b c d e f g h"
     table = spark.createDataFrame([(None, same), (7, same), (7, same), (8, None), (None, "z y")],
