@@ -1,11 +1,11 @@
-"""Passages that repeat across documents, from a sparse suffix array.
-
-Of all suffixes of the corpus, only those that start at a minimiser are kept:
-the place with the least hash among every WINDOW neighbouring word groups.
-Equal passages select equal places, so each passage of ``least_words`` words
-has a kept suffix in its first WINDOW words. Suffixes are ordered by a hash of
-their opening words, which brings equal openings together. Each match is then
-extended left and right, word by word, against the earliest document with it.
+"""Passages that repeat across documents, found from few places of each text.
+
+Every stretch of ``least_words`` words has a minimiser in its first WINDOW
+words: the place with the least hash among its neighbouring word groups. Equal
+stretches select equal places, so they meet by a hash of the words that follow
+there, their opening. Neighbouring stretches with one minimiser form a run.
+Where all runs with an opening are equal, they repeat as a whole; where they
+differ, their stretches are compared one by one.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotally.llm.tables import stored
@@ -26,8 +26,9 @@ GROUP_WORDS = 5
 _PLACE = np.uint64((1 << 27) - 1)
 
 
-def minimisers(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Places of least hash in all runs of WINDOW word groups of each text."""
+def minimisers(hashes: np.ndarray, bounds: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all stretches of ``least_words`` words within a text, and the
+    place of least hash among the first WINDOW word groups of each."""
     n = len(hashes)
     last = np.repeat(bounds[1:], np.diff(bounds))
     at = np.arange(n)
@@ -37,112 +38,114 @@ def minimisers(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     while step < WINDOW:  # WINDOW is a power of two
         least[:-step] = np.minimum(least[:-step], least[step:])
         step *= 2
-    whole = at + WINDOW + GROUP_WORDS - 1 <= last
-    return np.unique(least[whole] & _PLACE).astype(np.int64)
+    whole = np.flatnonzero(at + max(least_words, WINDOW + GROUP_WORDS - 1) <= last)
+    return whole, (least[whole] & _PLACE).astype(np.int64)
 
 
-def _suffixes(documents: DataFrame, opening: int) -> DataFrame:
-    """doc_id, place (in words) and a hash of the opening of all kept suffixes."""
+def _runs(documents: DataFrame, least_words: int) -> DataFrame:
+    """All runs of stretches with one minimiser: doc_id, start (in words), number
+    of stretches, and hashes of the minimiser's opening and of the whole run."""
+    opening = least_words - WINDOW + 1
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in blocks(batch):
                 found = words(data, offsets)
-                at = minimisers(found.hashes, found.bounds)
-                text = np.searchsorted(found.bounds, at, side="right") - 1
-                fits = at + opening <= found.bounds[text + 1]
-                at, text = at[fits], text[fits]
-                keys = RunningHash(found.hashes).of(at, at + opening).view(np.int64)
+                starts, places = minimisers(found.hashes, found.bounds, least_words)
+                first = np.flatnonzero(np.diff(places, prepend=-1))
+                stretches = np.diff(first, append=len(places))
+                start, place = starts[first], places[first]
+                text = np.searchsorted(found.bounds, start, side="right") - 1
+                hashes = RunningHash(found.hashes)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id").take(pa.array(text)),
-                     pa.array((at - found.bounds[text]).astype(np.int32)), pa.array(keys)],
-                    ["doc_id", "place", "opening"])
+                     pa.array((start - found.bounds[text]).astype(np.int32)),
+                     pa.array(stretches.astype(np.int32)),
+                     pa.array(hashes.of(place, place + opening).view(np.int64)),
+                     pa.array(hashes.of(start, start + stretches - 1 + least_words).view(np.int64))],
+                    ["doc_id", "start", "stretches", "opening", "run"])
 
-    return documents.mapInArrow(find, "doc_id long, place int, opening long")
+    return documents.mapInArrow(find, "doc_id long, start int, stretches int, opening long, run long")
 
 
-def _surroundings(texts: DataFrame, places: DataFrame, opening: int) -> DataFrame:
-    """The words before and after the openings at ``places`` (doc_id, place),
-    nearest first, as hashes."""
+def _stretches(texts: DataFrame, runs: DataFrame, least_words: int) -> DataFrame:
+    """The hash of every stretch of ``runs`` (run, doc_id, start, stretches), with
+    its number in the run."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in blocks(batch):
                 found = words(data, offsets)
-                lists = rows.column("places")
+                hashes = RunningHash(found.hashes)
+                lists = rows.column("runs")
                 text = np.repeat(np.arange(rows.num_rows), lists.value_lengths().to_numpy())
-                place = lists.flatten().to_numpy()
-                first, last = found.bounds[text], found.bounds[text + 1]
-                start = np.minimum(first + place, last)
-                end = np.minimum(start + opening, last)
-                columns = []
-                for low, high, backward in ((np.maximum(first, start - WINDOW), start, True),
-                                            (end, np.minimum(end + WINDOW, last), False)):
-                    bounds = np.concatenate([[0], np.cumsum(high - low)])
-                    step = np.arange(bounds[-1]) - np.repeat(bounds[:-1], high - low)
-                    source = np.repeat(high - 1 if backward else low, high - low) + (
-                        -step if backward else step)
-                    columns.append(pa.ListArray.from_arrays(
-                        bounds.astype(np.int32), found.hashes[source].view(np.int64)))
+                spans = lists.flatten()
+                start = found.bounds[text] + spans.field("start").to_numpy()
+                count, run = spans.field("stretches").to_numpy(), spans.field("run").to_numpy()
+                end = start + count - 1 + least_words
+                # Another text with the same doc_id can be the one that has the run.
+                own = np.flatnonzero(end <= found.bounds[text + 1])
+                own = own[hashes.of(start[own], end[own]).view(np.int64) == run[own]]
+                text, start, count, run = text[own], start[own], count[own], run[own]
+                number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                at = np.repeat(start, count) + number
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(pa.array(text)), pa.array(place), *columns],
-                    ["doc_id", "place", "before", "after"])
+                    [pa.array(np.repeat(run, count)), rows.column("doc_id").take(pa.array(np.repeat(text, count))),
+                     pa.array(number.astype(np.int32)), pa.array(hashes.of(at, at + least_words).view(np.int64))],
+                    ["run", "doc_id", "number", "stretch"])
 
-    by_text = places.distinct().groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    return texts.join(by_text, "doc_id").mapInArrow(
-        find, "doc_id long, place int, before array<long>, after array<long>").dropDuplicates(
-        ["doc_id", "place"])
-
-
-def _agreement(one: str, two: str) -> Column:
-    """How many members two arrays share from their start on."""
-    same = F.zip_with(one, two, lambda x, y: x.eqNullSafe(y))
-    at = F.array_position(same, False)
-    return F.when(at == 0, F.size(same)).otherwise(at - 1).cast("int")
+    by_text = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stretches", "run")).alias("runs"))
+    return texts.join(by_text, "doc_id").mapInArrow(find, "run long, doc_id long, number int, stretch long")
 
 
 def find_passages(documents: DataFrame, folder: str, least_words: int = 50) -> DataFrame:
-    """Passages that a document of smaller doc_id has as well.
+    """Passages of ``least_words`` words or more that documents of smaller doc_id
+    have as well.
 
     Returns doc_id, start and end (in words, end exclusive) and source_id, the
-    smallest doc_id with the passage's opening. Every repeated passage of
-    ``least_words`` words is found; a few that are up to WINDOW - 1 words
-    shorter are too. Where documents with a passage differ around it, up to
-    WINDOW - 1 words at its ends can be left out, as matches are extended
-    against one document only. Passages that repeat only within one don't
-    count, and rows with equal doc_id are one document. Rows with null doc_id
-    or text have no passages. ``folder`` takes intermediate tables and must be
-    shared by all executors.
+    smallest doc_id that has ``least_words`` words of the passage. Passages
+    cover exactly the stretches of ``least_words`` words that an earlier
+    document has; stretches that touch form one passage, also if they come from
+    several documents. Passages that repeat only within one don't count, and
+    rows with equal doc_id are one document. Rows with null doc_id or text have
+    no passages. ``folder`` takes intermediate tables and must be shared by all
+    executors.
     """
-    opening = least_words - WINDOW + 1
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(
         "doc_id is not null and text is not null")
-    suffixes = stored(_suffixes(texts, opening), f"{folder}/suffixes")
-    sources = (suffixes.groupBy("opening")
-               .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"),
-                    F.min_by("place", "doc_id").alias("source_place"))
-               .where("source_id < last_id").drop("last_id"))
-    matches = suffixes.join(sources, "opening").where("doc_id <> source_id")
-    # Matches that touch form one passage.
-    order = Window.partitionBy("doc_id").orderBy("place")
-    matches = (matches.select("doc_id", "place", "source_id", "source_place")
-               .dropDuplicates(["doc_id", "place"])
-               .withColumn("opens", F.coalesce(F.col("place") > F.lag("place").over(order) + opening,
-                                               F.lit(True)))
-               .withColumn("closes", F.coalesce(F.lead("place").over(order) > F.col("place") + opening,
-                                                F.lit(True)))
-               .where("opens or closes")
-               .withColumn("number", F.sum(F.col("opens").cast("int")).over(order)))
-    edges = stored(matches, f"{folder}/edges")
-    around = stored(_surroundings(
-        texts, edges.select("doc_id", "place").union(edges.select("source_id", "source_place")),
-        opening), f"{folder}/surroundings")
-    of_source = around.select(F.col("doc_id").alias("source_id"), F.col("place").alias("source_place"),
-                              F.col("before").alias("before_source"), F.col("after").alias("after_source"))
-    return (edges.join(around, ["doc_id", "place"]).join(of_source, ["source_id", "source_place"])
+    runs = stored(_runs(texts, least_words), f"{folder}/runs")
+    openings = (runs.groupBy("opening")
+                .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"),
+                     (F.min("run") < F.max("run")).alias("differ"))
+                .where("source_id < last_id").drop("last_id"))
+    shared = stored(runs.join(openings, "opening").where("differ or source_id < doc_id").drop("opening"),
+                    f"{folder}/shared")
+    alike = shared.where("not differ").select(
+        "doc_id", F.col("start").alias("first"), (F.col("start") + F.col("stretches") - 1).alias("last"),
+        "source_id")
+
+    # One document stands for all that have the same run, the earliest.
+    differing = shared.where("differ").drop("source_id")
+    earliest = differing.groupBy("run").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"),
+        F.min("stretches").alias("stretches"))
+    stretches = stored(_stretches(texts, earliest, least_words), f"{folder}/stretches")
+    sources = stretches.groupBy("stretch").agg(F.min("doc_id").alias("source_id"))
+    repeated = F.when(F.col("source_id") < F.col("doc_id"), F.col("number"))
+    parts = stretches.join(sources, "stretch").groupBy("run").agg(
+        F.min("doc_id").alias("earliest_id"), F.min("source_id").alias("source_id"),
+        F.min(repeated).alias("low"), F.max(repeated).alias("high"))
+    whole = F.col("doc_id") > F.col("earliest_id")
+    found = alike.union(differing.join(parts, "run").select(
+        "doc_id", (F.col("start") + F.when(whole, 0).otherwise(F.col("low"))).alias("first"),
+        (F.col("start") + F.when(whole, F.col("stretches") - 1).otherwise(F.col("high"))).alias("last"),
+        "source_id").where("first is not null"))
+
+    order = Window.partitionBy("doc_id").orderBy("first")
+    reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)) + least_words
+    return (found.withColumn("opens", F.coalesce(F.col("first") > reach, F.lit(True)).cast("int"))
+            .withColumn("number", F.sum("opens").over(order))
             .groupBy("doc_id", "number")
-            .agg(F.min(F.when(F.col("opens"), F.col("place") - _agreement("before", "before_source")))
-                 .alias("start"),
-                 F.max(F.when(F.col("closes"), F.col("place") + opening
-                              + _agreement("after", "after_source"))).alias("end"),
+            .agg(F.min("first").alias("start"), (F.max("last") + least_words).alias("end"),
                  F.min("source_id").alias("source_id"))
             .select("doc_id", "start", "end", "source_id"))
 

@@ -6,33 +6,27 @@ import random
 import re
 from collections import defaultdict
 
-from geotally.llm.repeated_passages import WINDOW, find_passages, remove_passages
+from geotally.llm.repeated_passages import find_passages, remove_passages
 from geotally.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def _check(rows: list[tuple[int, str]], found: list, edge: int, least: int = 50) -> None:
-    """All stretches of ``least`` words that an earlier document has are covered
-    but for ``edge`` words, and nothing is covered that no earlier one has."""
+def _check(rows: list[tuple[int, str]], found: list, least: int = 50) -> None:
+    """Exactly the stretches of ``least`` words that an earlier document has are
+    covered."""
     texts = {i: WORD.findall(t or "") for i, t in rows}
     covered = defaultdict(set)
     for r in found:
+        assert r.end - r.start >= least
         covered[r.doc_id].update(range(r.start, r.end))
-    for size in (least, least - WINDOW + 1):
-        first: dict[tuple, int] = {}
-        for i, own in sorted(texts.items()):
-            for at in range(len(own) - size + 1):
-                first.setdefault(tuple(own[at:at + size]), i)
-        repeated = defaultdict(set)
-        for i, own in texts.items():
-            for at in range(len(own) - size + 1):
-                if first[tuple(own[at:at + size])] < i:
-                    stretch = set(range(at, at + size))
-                    repeated[i] |= stretch
-                    assert size < least or len(stretch - covered[i]) <= edge, (i, at)
-    for i, own in covered.items():
-        assert own <= repeated[i], (i, sorted(own - repeated[i]))
+    first: dict[tuple, int] = {}
+    repeated = defaultdict(set)
+    for i, own in sorted(texts.items()):
+        for at in range(len(own) - least + 1):
+            if first.setdefault(tuple(own[at:at + least]), i) < i:
+                repeated[i].update(range(at, at + least))
+    assert covered == repeated
 
 
 def test_passages_of_made_up_texts(spark):
@@ -47,8 +41,7 @@ def test_passages_of_made_up_texts(spark):
     table = spark.createDataFrame([*[(i, t, 3) for i, t in rows], (2000, None, 1)],
                                   "doc_id long, text string, places int")
     found = find_passages(table, work_dir(spark, "t")).collect()
-    _check(rows, found, edge=0)
-    assert not any(r.end - r.start < 35 for r in found)
+    _check(rows, found)
 
     passages = spark.createDataFrame(found)
     left = {r.doc_id: r.text for r in remove_passages(table, passages).collect()}
@@ -61,9 +54,16 @@ def test_passages_of_made_up_texts(spark):
 def test_passages_of_documents(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in documents.collect()]
-    # Near copies differ around what they share, so their earliest holder may
-    # have less of it than another one.
-    _check(rows, find_passages(documents, work_dir(spark, "t")).collect(), edge=WINDOW - 1)
+    _check(rows, find_passages(documents, work_dir(spark, "t")).collect())
+
+
+def test_only_whole_passages_count(spark):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(1, words[:49]), (2, ["a", *words[5:45], "b"]), (3, ["c", *words[:60]]), (4, words[:49] + ["d"]),
+            (5, words[100:140] + words[:40]), (6, words[100:140] + words[40:80]), (7, words[:80])]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in rows], "doc_id long, text string")
+    found = find_passages(table, work_dir(spark, "t")).collect()
+    assert [tuple(r) for r in found] == [(7, 0, 60, 3)]
 
 
 def test_odd_rows(spark):
