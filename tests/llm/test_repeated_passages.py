@@ -66,6 +66,14 @@ def test_only_whole_passages_count(spark):
     assert [tuple(r) for r in found] == [(7, 0, 60, 3)]
 
 
+def test_passages_reach_as_far_as_any_earlier_document_has_them(spark):
+    words = [f"w{i}" for i in range(90)]
+    rows = [(1, words[10:70]), (2, words[:65]), (3, words[20:80]), (4, ["x", *words, "y"])]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in rows], "doc_id long, text string")
+    found = {r.doc_id: tuple(r)[1:] for r in find_passages(table, work_dir(spark, "t")).collect()}
+    assert found == {2: (10, 65, 1), 3: (0, 50, 1), 4: (1, 81, 1)}
+
+
 def test_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(80))
     table = spark.createDataFrame([(None, text), (4, text), (4, text), (9, text), (10, None)],
