@@ -185,17 +185,20 @@ def _tagged_spans(text: bytes, starts: np.ndarray, ends: np.ndarray, follows: np
     spans: list[tuple[int, int, int]] = []
     reach = np.maximum.accumulate([b for _, b in taken]) if taken else []
     place = characters = 0
+    goes_on = False  # the word before belongs to the last span
     for start, end, more in zip(starts.tolist(), ends.tolist(), follows.tolist()):
         characters += len(text[place:start].decode())
         place = start
         a, b = (x + characters for x in _value(text[start:end].decode()))
         before = bisect_left(taken, (b,)) - 1
         if a == b or before >= 0 and reach[before] > a:
+            goes_on = False
             continue
-        if more and spans:
+        if more and goes_on:
             spans[-1] = (spans[-1][0], 3, b)
         else:
             spans.append((a, 3, b))
+        goes_on = True
     return spans
 
 
