@@ -172,6 +172,10 @@ def _value(word: str) -> tuple[int, int]:
     end = len(word)
     while start < end and word[start] in "\"'`([{<":
         start += 1
+    if start and word[start - 1] in "\"'`":
+        # A quoted secret ends at the same mark; what follows is not part of it.
+        closing = re.search(r"(?<!\\)" + word[start - 1], word[start:])
+        end = start + closing.start() if closing else end
     while end > start and word[end - 1] in "\"'`)]}>,.;":
         end -= 1
     return start, end
@@ -180,18 +184,23 @@ def _value(word: str) -> tuple[int, int]:
 def _tagged_spans(text: bytes, starts: np.ndarray, ends: np.ndarray, follows: np.ndarray,
                   taken: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """Spans of the tagged words of one text, in characters; a word that
-    continues the one before it extends its span. What fixed patterns have
-    ``taken`` stays theirs."""
+    continues the one before it extends its span. A word whose secret fixed
+    patterns have ``taken`` whole adds none."""
     spans: list[tuple[int, int, int]] = []
-    reach = np.maximum.accumulate([b for _, b in taken]) if taken else []
+    joined: list[tuple[int, int]] = []
+    for a, b in taken:
+        if joined and a <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(joined[-1][1], b))
+        else:
+            joined.append((a, b))
     place = characters = 0
     goes_on = False  # the word before belongs to the last span
     for start, end, more in zip(starts.tolist(), ends.tolist(), follows.tolist()):
         characters += len(text[place:start].decode())
         place = start
         a, b = (x + characters for x in _value(text[start:end].decode()))
-        before = bisect_left(taken, (b,)) - 1
-        if a == b or before >= 0 and reach[before] > a:
+        before = bisect_left(joined, (a + 1,)) - 1
+        if a == b or before >= 0 and joined[before][1] >= b:
             goes_on = False
             continue
         if more and goes_on:
@@ -235,10 +244,10 @@ def scan_documents(documents: DataFrame, tagger: Chain | None = None) -> DataFra
     """doc_id and spans (kind, start and end in characters) of every text.
 
     Kinds are assign, access and hex for the fixed patterns, and tagged for
-    what the tagger finds elsewhere. Spans go by start, then by kind in this
-    order. A null or empty text has none. Repeated rows are scanned each, and
-    other columns are not read. Without a tagger, one is trained on the
-    documents by ``fit_to``.
+    what the tagger finds and they do not cover whole. Spans go by start, then
+    by kind in this order. A null or empty text has none. Repeated rows are
+    scanned each, and other columns are not read. Without a tagger, one is
+    trained on the documents by ``fit_to``.
     """
     tagger = tagger or fit_to(documents)
 
