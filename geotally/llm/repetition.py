@@ -24,13 +24,19 @@ IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 @dataclass(frozen=True)
 class Limits:
-    """What a text may have at most, or must have at least."""
+    """What a text may have at most, or must have at least.
+
+    Long stretches weigh more than short ones, so fewer words may lie in them.
+    The longest one may grow with the text, as a long text can quote a passage
+    twice and still be sound.
+    """
 
     least_words: int = 10
     window_share: float = 0.2     # of words in windows of WINDOW words found twice
-    repeated_share: float = 0.2   # of words in repeated stretches of least_repeat words
+    repeated_share: float = 0.13  # of words in repeated stretches of least_repeat words
     least_repeat: int = 10
-    longest_repeat: int = 100     # words
+    longest_repeat: int = 100     # words, or longest_share of the text if that is more
+    longest_share: float = 0.05
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -130,7 +136,7 @@ def measure(data: np.ndarray, offsets: np.ndarray, limits: Limits) -> dict[str,
 
     failed = (n_words < limits.least_words) | (n_repeat > limits.window_share * n_words)
     kept = (~failed & (n_covered <= limits.repeated_share * n_words)
-            & (longest <= limits.longest_repeat))
+            & (longest <= np.maximum(limits.longest_repeat, limits.longest_share * n_words)))
     return {
         "n_words": n_words,
         "word_chars": sums(~IS_SPACE[data] & ((data & 0xC0) != 0x80), offsets),
