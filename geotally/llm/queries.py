@@ -10,8 +10,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm import (licenses, near_duplicates, packing, piece_bpe, repeated_passages,
-                          repetition, secret_scan, token_files, url_rules, vector_graph)
+from geotally.llm import (licenses, near_duplicates, packing, piece_bpe, repeated_lines,
+                          repeated_passages, repetition, secret_scan, token_files, url_rules,
+                          vector_graph)
 from geotally.session import work_dir
 
 #: Ids of the vocabulary in byte_bpe_50k.json.
@@ -75,6 +76,14 @@ def passages_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_passages.find_passages(_documents(spark, folder), work_dir(spark, "passages"))
 
 
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of 10 characters or more that several documents have, counted in
+    all documents, and a digest of each text without them."""
+    left = repeated_lines.drop_shared_lines(_documents(spark, folder), work_dir(spark, "lines"))
+    return left.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """License names and labels in all documents."""
     return licenses.scan_licenses(_documents(spark, folder))
