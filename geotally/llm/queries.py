@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.llm import (licenses, near_duplicates, packing, piece_bpe, repeated_lines,
-                          repeated_passages, repetition, secret_scan, token_files, url_rules,
-                          vector_graph)
+                          repeated_passages, repetition, secret_scan, token_alignment,
+                          token_files, url_rules, vector_graph)
 from geotally.session import work_dir
 
 #: Ids of the vocabulary in byte_bpe_50k.json.
@@ -60,6 +60,14 @@ def piece_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of all documents aligned between a byte-level and a sentencepiece
+    vocabulary: sizes, links and how common the linked pairs are."""
+    return token_alignment.align_documents(
+        _documents(spark, folder), work_dir(spark, "alignment"), tokenizer_path("byte_bpe_50k.json"),
+        tokenizer_path("piece_bpe_32k.model"))
+
+
 def repetition_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for all documents."""
     return repetition.rate_documents(_documents(spark, folder))
