@@ -1,4 +1,4 @@
-"""Exact nearest-city join on a multi-level grid.
+"""Exact nearest-city join through a tree of boxes that hold equally many cities.
 
 Every point gets the city that minimises the planar squared distance in
 degrees, ``(lat - city_lat)^2 + (lon - city_lon)^2``, with no distance limit;
@@ -8,50 +8,40 @@ get null city columns.
 
 Plan (no cross join, the fact table is never shuffled by city):
 
-1. Each point falls in a fine grid cell of side ``s``.  Only the distinct
-   occupied cells take part in the search, so a hot cell holding most points
-   costs one row.
-2. Coarser levels double the side: the level-``L`` cell of an index ``i`` is
-   ``i >> L``.  For each cell, ``L*`` is the finest level whose 3x3 block
-   around the cell centre holds a city (an equi-join against the set of
-   block keys that cities cover).  Any city in that block lies within
-   ``2*sqrt(2)*s_L*`` of the centre, which bounds ``r``, the distance from the
-   centre to its nearest city.
-3. Any point of the cell is within ``h`` (half the cell diagonal) of the
-   centre, so its nearest city, and every tie, lies within ``r + 2h`` of the
-   centre.  A 3x3 block at level ``L_B`` with side at least
-   ``2*sqrt(2)*s_L* + 2h`` holds all of them.  Rather than pairing the cell
-   with every city of that block (for a cell far from all cities the block
-   holds nearly every city), the search joins the block's occupied boxes and
-   descends ``JUMP`` levels at a time to occupied finer boxes, keeping only
-   boxes whose nearest point is within ``min(farthest corner) + 2h`` of the
-   centre.  Cities are fetched for the surviving finest boxes only; the
-   exact ``r`` and the candidate list follow from their distances.
+1. Each point falls in a grid cell.  Only the distinct occupied cells take part
+   in the search, so a hot cell holding most points costs one row.
+2. Cities are cut into strips of equally many by latitude, and each strip into
+   boxes by longitude.  ``FAN`` by ``FAN`` boxes make a box of the next level, up
+   to a single one.  Boxes follow the number of cities and not their extent:
+   they are small where cities are dense and grow towards the outermost ones, so
+   one city or point far out changes nothing for the others.
+3. Every cell descends from the top box.  One known city of each box bounds ``r``,
+   the distance from the cell's centre to the nearest city.  Any point of the cell is within ``h`` (half the cell's
+   diagonal) of the centre, so its nearest city, and every tie, lies within
+   ``r + 2h``; boxes that begin farther out are left.
 4. The points are joined to their cell's candidate list (broadcast when the
    measured size of the list table allows it, a shuffle join with adaptive
-   skew splitting otherwise) and take ``array_min`` over the candidates.
-
-Coordinates beyond ``FAR_DEGREES`` would make the grid deep for all points, or
-don't fit it at all.  Distinct points out there are compared with all cities,
-which are dealt to ``FAR_PARTS`` parts, and only each part's best one is kept.
-The same holds for all points if a city itself lies that far out.
+   skew splitting otherwise) and take ``array_min`` over it.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from geotally.functions.scalars import distance_squared, is_finite
+from geotally.session import work_dir
 
 DEFAULT_CELL_DEGREES = 0.25
-# Levels descended per refinement step of the candidate search.
-JUMP = 4
-FAR_DEGREES = 1e6
-FAR_PARTS = 64
+#: Cities of a smallest box, and boxes of a level side by side in the next one.
+LEAF_CITIES = 16
+FAN = 8
+#: From here on, a coordinate is a cell of its own.
+LARGEST_CELLED = 1e12
+#: Room for rounding, as a share of a distance.
+SLACK = 1e-12
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Rough width of one candidate-list row plus one candidate, for the size check.
 CELL_ROW_BYTES = 48
@@ -60,235 +50,146 @@ CANDIDATE_BYTES = 96
 CITY_OUT = ["city_name", "city_country", "city_latitude", "city_longitude", "distance_sq"]
 
 
-def _grid_cities(cities: DataFrame, s: float) -> DataFrame:
-    c = cities.select("name", "country", "latitude", "longitude").filter(
-        is_finite(F.col("latitude")) & is_finite(F.col("longitude"))
-    )
-    return c.filter(~_far_out("latitude", "longitude")).select(
-        "*",
-        F.floor(F.col("latitude") / s).alias("_ci"),
-        F.floor(F.col("longitude") / s).alias("_cj"),
-    )
-
+def _sites(cities: DataFrame) -> DataFrame:
+    """Places with a city; of several cities in one place only the first by name
+    can be anyone's nearest."""
+    return (cities.filter(is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
+            .groupBy("latitude", "longitude").agg(F.min(F.struct("name", "country")).alias("city")))
 
-def _far_out(lat: str, lon: str):
-    return F.greatest(F.abs(lat), F.abs(lon)) > FAR_DEGREES
 
+def _slot(value: str, cuts: Column) -> Column:
+    """Number of the part that a value falls in, given the cuts between parts."""
+    return F.size(F.filter(cuts, lambda x: x < F.col(value)))
 
-def _far_lookup(far: DataFrame, cities: DataFrame) -> DataFrame:
-    """The nearest city of each distinct point (_plat, _plon), as its only candidate."""
-    cities = cities.filter(is_finite(F.col("latitude")) & is_finite(F.col("longitude"))).select(
-        F.struct("name", "country", "latitude", "longitude").alias("_city"),
-        F.pmod(F.xxhash64("name", "latitude", "longitude"), F.lit(FAR_PARTS)).alias("_part"))
-    points = far.distinct().withColumn(
-        "_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(FAR_PARTS - 1).cast("long"))))
-    best = points.join(cities, "_part").groupBy("_plat", "_plon").agg(F.min(F.struct(
-        distance_squared(F.col("_plat"), F.col("_plon"), F.col("_city.latitude"),
-                         F.col("_city.longitude")).alias("d"), "_city")).alias("_b"))
-    return best.select("_plat", "_plon", F.array("_b._city").alias("_far_cands"))
 
+EXTENT = ["south", "north", "west", "east"]
 
-def _levels(n: int):
-    return F.sequence(F.lit(0), F.lit(n))
 
+def _extent(south: str, north: str, west: str, east: str) -> list[Column]:
+    return [F.min(south).alias("south"), F.max(north).alias("north"),
+            F.min(west).alias("west"), F.max(east).alias("east")]
 
-def _shr(index: str, level: str):
-    """Index of the coarser cell ``level`` steps up (arithmetic shift)."""
-    return F.expr(f"shiftright({index}, {level})")
 
+def box_tree(sites: DataFrame, n_sites: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Smallest boxes with their cities, and the boxes above, the top one last.
 
-def _prune(pairs: DataFrame, clat, clon, s: float, h2: float) -> DataFrame:
-    """Keep the (cell, box) pairs whose box may hold a city within r + 2h.
-
-    ``r`` is at most the smallest distance from the cell centre to the far
-    corner of any of the cell's boxes (every box holds a city), so a box
-    whose nearest point is farther than that bound plus ``2h`` holds no
-    candidate.
+    A box is known by its strip and tile, and ``site`` is the place of one of its
+    cities.  Those above hold ``boxes``, the same for each box of the level below.
     """
-    side = F.lit(s) * F.pow(F.lit(2.0), F.col("_L"))
-    lat_lo, lat_hi = F.col("_li") * side, (F.col("_li") + 1) * side
-    lon_lo, lon_hi = F.col("_lj") * side, (F.col("_lj") + 1) * side
-    zero = F.lit(0.0)
-    near_lat = F.greatest(lat_lo - clat, clat - lat_hi, zero)
-    near_lon = F.greatest(lon_lo - clon, clon - lon_hi, zero)
-    far_lat = F.greatest(F.abs(clat - lat_lo), F.abs(clat - lat_hi))
-    far_lon = F.greatest(F.abs(clon - lon_lo), F.abs(clon - lon_hi))
-    near = F.sqrt(near_lat * near_lat + near_lon * near_lon)
-    far = F.sqrt(far_lat * far_lat + far_lon * far_lon)
-    per_cell = Window.partitionBy("_ci", "_cj")
-    bound = F.min(far).over(per_cell)
-    slack = F.lit(1e-9) * (F.lit(1.0) + F.col("_bound"))
-    return pairs.withColumn("_near", near).withColumn("_bound", bound).filter(
-        F.col("_near") <= F.col("_bound") + F.lit(h2) + slack
-    ).select("_ci", "_cj", "_L", "_li", "_lj")
-
-
-def city_candidates(cells: DataFrame, cities: DataFrame, cell_degrees: float,
-                    top_level: int) -> DataFrame:
-    """Candidate list per occupied cell: ``_ci, _cj, _cands``.
-
-    ``cells`` holds distinct fine-cell indices ``_ci, _cj``; ``cities`` is the
-    output of the city grid step.  ``top_level`` is a level at which every
-    index collapses to -1 or 0, so its 3x3 block holds every city.
+    side = max(1, math.ceil(math.sqrt(n_sites / LEAF_CITIES)))
+    placed = sites.withColumn("strip", F.lit(0)).withColumn("tile", F.lit(0))
+    if side > 1:
+        shares = [i / side for i in range(1, side)]
+        # One number for each strip: their count is about the square root of the cities'.
+        cuts = sites.agg(F.percentile_approx("latitude", shares)).first()[0]
+        placed = sites.withColumn("strip", _slot("latitude", F.lit(cuts)))
+        cuts = placed.groupBy("strip").agg(F.percentile_approx("longitude", shares).alias("cuts"))
+        placed = placed.join(cuts, "strip").withColumn("tile", _slot("longitude", F.col("cuts")))
+    leaves = placed.groupBy("strip", "tile").agg(
+        *_extent("latitude", "latitude", "longitude", "longitude"),
+        F.min(F.struct("latitude", "longitude")).alias("site"),
+        F.collect_list(F.struct("city.name", "city.country", "latitude", "longitude")).alias("cities"))
+    level, above = leaves, []
+    while side > 1:
+        side = -(-side // FAN)
+        level = level.groupBy(
+            F.floor(F.col("strip") / FAN).cast("int").alias("up"),
+            F.floor(F.col("tile") / FAN).cast("int").alias("over")).agg(
+            *_extent(*EXTENT), F.min("site").alias("site"),
+            F.collect_list(F.struct("strip", "tile", *EXTENT, "site")).alias("boxes")).withColumnsRenamed({"up": "strip", "over": "tile"})
+        above.append(level)
+    return leaves, above
+
+
+def _distance(lat: Column, lon: Column) -> Column:
+    return F.sqrt(lat * lat + lon * lon)
+
+
+def city_candidates(cells: DataFrame, leaves: DataFrame, above: list[DataFrame],
+                    cell_degrees: float) -> DataFrame:
+    """Candidate list per occupied cell: ``_clat, _clon, _cands``.
+
+    ``cells`` holds the distinct centres ``_clat, _clon``; the boxes are those of
+    :func:`box_tree`.
     """
-    s = float(cell_degrees)
-    h2 = math.sqrt(2.0) * s  # twice the half diagonal of a fine cell
-    offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
-
-    # Cities at every level, and the block keys each city covers.
-    city_lv = cities.select(
-        "name", "country", "latitude", "longitude",
-        F.explode(_levels(top_level)).alias("_L"), "_ci", "_cj",
-    ).select(
-        "name", "country", "latitude", "longitude", "_L",
-        _shr("_ci", "_L").alias("_li"),
-        _shr("_cj", "_L").alias("_lj"),
-    )
-    covered = (
-        city_lv.select("_L", "_li", "_lj").distinct()
-        .select("_L", F.explode(offsets).alias("_di"), "_li", "_lj")
-        .select("_L", (F.col("_li") + F.col("_di")).alias("_bi"), "_lj")
-        .select("_L", "_bi", F.explode(offsets).alias("_dj"), "_lj")
-        .select("_L", "_bi", (F.col("_lj") + F.col("_dj")).alias("_bj"))
-        .distinct()
-    )
-
-    # Finest level whose block around the cell holds a city.
-    cell_lv = cells.select("_ci", "_cj", F.explode(_levels(top_level)).alias("_L")).select(
-        "_ci", "_cj", "_L",
-        _shr("_ci", "_L").alias("_bi"),
-        _shr("_cj", "_L").alias("_bj"),
-    )
-    first_level = cell_lv.join(covered, ["_L", "_bi", "_bj"]).groupBy("_ci", "_cj").agg(
-        F.min("_L").alias("_Ls"))
-
-    # Level whose block is wide enough for every candidate of the cell.
-    lb = F.least(
-        F.when(F.col("_Ls") == 0, F.lit(3)).otherwise(F.col("_Ls") + 2), F.lit(top_level))
-    probe = first_level.select(
-        "_ci", "_cj", lb.alias("_L"),
-    ).select(
-        "_ci", "_cj", "_L",
-        F.explode(offsets).alias("_di"),
-    ).select(
-        "_ci", "_cj", "_L",
-        (_shr("_ci", "_L") + F.col("_di")).alias("_li"),
-        F.explode(offsets).alias("_dj"),
-    ).select(
-        "_ci", "_cj", "_L", "_li",
-        (_shr("_cj", "_L") + F.col("_dj")).alias("_lj"),
-    )
-    clat = (F.col("_ci") + F.lit(0.5)) * F.lit(s)
-    clon = (F.col("_cj") + F.lit(0.5)) * F.lit(s)
-
-    # Descend from the block's boxes to occupied fine boxes, JUMP levels at a
-    # time, keeping only boxes that can hold a city within r + 2h.
-    boxes = city_lv.select("_L", "_li", "_lj").distinct()
-    # A fine box is also its own ancestor, so finished pairs pass through the
-    # same join and every step reads the pairs once.
-    target = F.when(F.col("_T") == 0, F.sequence(F.lit(0), F.lit(JUMP))).otherwise(
-        F.array(F.col("_T") + F.lit(JUMP)))
-    ancestors = boxes.select(F.col("_L").alias("_T"), "_li", "_lj").select(
-        "_T", "_li", "_lj", F.explode(target).alias("_A")
-    ).select(
-        "_T", "_A",
-        F.expr("shiftright(_li, _A - _T)").alias("_ai"),
-        F.expr("shiftright(_lj, _A - _T)").alias("_aj"),
-        F.col("_li").alias("_di"), F.col("_lj").alias("_dj"),
-    )
-    pairs = probe.join(boxes, ["_L", "_li", "_lj"])
-    for _ in range(-(-top_level // JUMP)):
-        pairs = _prune(pairs, clat, clon, s, h2).select(
-            "_ci", "_cj", F.greatest(F.col("_L") - F.lit(JUMP), F.lit(0)).alias("_T"),
-            F.col("_L").alias("_A"), F.col("_li").alias("_ai"), F.col("_lj").alias("_aj"),
-        ).join(ancestors, ["_T", "_A", "_ai", "_aj"]).select(
-            "_ci", "_cj", F.col("_T").alias("_L"), F.col("_di").alias("_li"),
-            F.col("_dj").alias("_lj"))
-    pairs = _prune(pairs, clat, clon, s, h2).join(
-        city_lv.filter(F.col("_L") == 0), ["_L", "_li", "_lj"])
-    dist = F.sqrt((F.col("latitude") - clat) ** 2 + (F.col("longitude") - clon) ** 2)
-    grouped = pairs.groupBy("_ci", "_cj").agg(
-        F.collect_list(
-            F.struct(dist.alias("d"), "name", "country", "latitude", "longitude")
-        ).alias("_blk"),
-        F.min(dist).alias("_r"),
-    )
-    # Slack for rounding in the centre distances; a wider list stays exact.
-    r = F.col("_r")
-    bound = r + F.lit(h2) + F.lit(1e-9) * (F.lit(1.0) + r)
-    return grouped.select(
-        "_ci", "_cj",
-        F.transform(
-            F.filter("_blk", lambda x: x["d"] <= bound),
-            lambda x: F.struct(x["name"].alias("name"), x["country"].alias("country"),
-                               x["latitude"].alias("latitude"),
-                               x["longitude"].alias("longitude")),
-        ).alias("_cands"),
-    )
+    diagonal, lat, lon = math.sqrt(2.0) * cell_degrees, F.col("_clat"), F.col("_clon")
+
+    def reach(bound: Column) -> Column:
+        return bound + F.lit(diagonal) + F.lit(SLACK) * (F.lit(1.0) + bound)
+
+    at = cells.select("_clat", "_clon", F.lit(0).alias("strip"), F.lit(0).alias("tile"),
+                      F.lit(float("inf")).alias("_bound"))
+    for number, level in enumerate(reversed(above)):
+        boxes = level.select("strip", "tile", "boxes")
+        # The top box is one row.
+        found = at.join(F.broadcast(boxes) if number == 0 else boxes, ["strip", "tile"])
+        # The bound belongs to the cell, so it is taken before its boxes become rows.
+        known = F.array_min(F.transform("boxes", lambda x: distance_squared(
+            lat, lon, x.site.latitude, x.site.longitude)))
+        found = found.select("_clat", "_clon", F.least("_bound", F.sqrt(known)).alias("_bound"), "boxes")
+        found = found.select("_clat", "_clon", "_bound", F.inline("boxes"))
+        zero = F.lit(0.0)
+        near = _distance(F.greatest(F.col("south") - lat, lat - F.col("north"), zero),
+                         F.greatest(F.col("west") - lon, lon - F.col("east"), zero))
+        at = found.filter(near <= reach(F.col("_bound"))).select("_clat", "_clon", "strip", "tile", "_bound")
+    leaves = leaves.select("strip", "tile", "cities")
+    near = at.join(leaves if above else F.broadcast(leaves), ["strip", "tile"]).select(
+        "_clat", "_clon", "_bound", F.explode("cities").alias("_city")).withColumn(
+        "d", _distance(F.col("_city.latitude") - lat, F.col("_city.longitude") - lon))
+    near = near.filter(F.col("d") <= reach(F.col("_bound"))).groupBy("_clat", "_clon").agg(
+        F.min("d").alias("_r"), F.collect_list(F.struct("d", F.col("_city").alias("city"))).alias("_near"))
+    return near.select("_clat", "_clon", F.transform(
+        F.filter("_near", lambda x: x.d <= reach(F.col("_r"))), lambda x: x.city).alias("_cands"))
+
+
+def _centre(value: str, cell_degrees: float) -> Column:
+    """Centre of the grid cell that a coordinate falls in."""
+    value = F.col(value)
+    return F.when(F.abs(value) < LARGEST_CELLED,
+                  (F.floor(value / cell_degrees) + F.lit(0.5)) * cell_degrees).otherwise(value)
 
 
 def nearest_city(points: DataFrame, cities: DataFrame, lat: str = "latitude",
                  lon: str = "longitude", cell_degrees: float = DEFAULT_CELL_DEGREES,
-                 broadcast_bytes: int | None = None) -> DataFrame:
+                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                 places: DataFrame | None = None) -> DataFrame:
     """Add city_name, city_country, city_latitude, city_longitude and distance_sq.
 
     One output row per input row, duplicates included.  ``cities`` needs
-    name, country, latitude and longitude.  The candidate lists are
-    persisted for the duration of the query plan's use; their size decides
-    whether the final join broadcasts them.
+    name, country, latitude and longitude.  The coordinates are read once to
+    find the occupied cells and once for the join.  If ``points`` takes much work,
+    write it first, or name a plain table with at least its coordinates as
+    ``places``.  The size of the candidate lists decides whether the final join
+    broadcasts them.
     """
-    spark = points.sparkSession
-    s = float(cell_degrees)
-    if broadcast_bytes is None:
-        broadcast_bytes = DEFAULT_BROADCAST_BYTES
+    spark, cell = points.sparkSession, float(cell_degrees)
     ok = is_finite(F.col(lat)) & is_finite(F.col(lon))
-    far_city = not cities.filter(is_finite(F.col("latitude")) & is_finite(F.col("longitude"))
-                                 & _far_out("latitude", "longitude")).isEmpty()
-    far = ok & (F.lit(far_city) | _far_out(lat, lon))
-    # Read twice (distinct cells, final join); an expensive upstream plan runs once.
-    gridded = points.withColumns({
-        "_ci": F.when(ok & ~far, F.floor(F.col(lat) / s)),
-        "_cj": F.when(ok & ~far, F.floor(F.col(lon) / s)),
-        "_plat": F.when(far, F.col(lat)), "_plon": F.when(far, F.col(lon)),
-    }).persist(StorageLevel.DISK_ONLY)
-
-    gcities = _grid_cities(cities, s)
-    cells = gridded.filter(F.col("_ci").isNotNull()).select("_ci", "_cj").distinct()
-    cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
-
-    # Magnitude of the largest index decides how many levels the search needs.
-    extent = cells.select(F.greatest(F.abs("_ci"), F.abs("_cj")).alias("m")).unionByName(
-        gcities.select(F.greatest(F.abs("_ci"), F.abs("_cj")).alias("m"))
-    ).agg(F.max("m").alias("m"), F.count(F.lit(1)).alias("n")).first()
-    max_index = int(extent["m"] or 0)
-    top_level = max(max_index.bit_length(), 1)
-
-    cands = city_candidates(cells, gcities, s, top_level).persist(StorageLevel.MEMORY_AND_DISK)
-    size = cands.agg(F.count(F.lit(1)).alias("rows"),
-                     F.sum(F.size("_cands")).alias("items")).first()
-    est_bytes = int(size["rows"] or 0) * CELL_ROW_BYTES + int(size["items"] or 0) * CANDIDATE_BYTES
+    centres = {"_clat": F.when(ok, _centre(lat, cell)), "_clon": F.when(ok, _centre(lon, cell))}
+    path = work_dir(spark, "nearest-city")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{path}/{name}")
+
+    sites = stored(_sites(cities), "sites")
+    leaves, above = box_tree(sites, sites.count())
+    cells = (points if places is None else places).select(
+        *[x.alias(name) for name, x in centres.items()]).filter("_clat is not null").distinct()
+    # Few and small, but each takes work: deal them to all tasks.
+    cells = cells.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cands = stored(city_candidates(cells, leaves, above, cell), "candidates")
+    size = cands.agg(F.count("_clat").alias("rows"), F.sum(F.size("_cands")).alias("items")).first()
+    est_bytes = size["rows"] * CELL_ROW_BYTES + (size["items"] or 0) * CANDIDATE_BYTES
     lookup = F.broadcast(cands) if est_bytes <= broadcast_bytes else cands
 
-    joined = gridded.join(lookup, ["_ci", "_cj"], "left")
-    far_points = gridded.filter(F.col("_plat").isNotNull()).select("_plat", "_plon")
-    if not far_points.isEmpty():
-        joined = joined.join(_far_lookup(far_points, cities), ["_plat", "_plon"], "left").withColumn(
-            "_cands", F.coalesce("_cands", "_far_cands"))
     plat, plon = F.col(lat), F.col(lon)
-    best = F.array_min(
-        F.transform(
-            "_cands",
-            lambda c: F.struct(
-                distance_squared(plat, plon, c["latitude"], c["longitude"]).alias("d"),
-                c["name"].alias("name"), c["country"].alias("country"),
-                c["latitude"].alias("latitude"), c["longitude"].alias("longitude"),
-            ),
-        )
-    )
-    out = joined.withColumn("_best", best)
-    cols = [c for c in points.columns]
-    return out.select(
-        *cols,
+    best = F.array_min(F.transform("_cands", lambda c: F.struct(
+        distance_squared(plat, plon, c["latitude"], c["longitude"]).alias("d"),
+        c["name"].alias("name"), c["country"].alias("country"),
+        c["latitude"].alias("latitude"), c["longitude"].alias("longitude"))))
+    return points.withColumns(centres).join(lookup, ["_clat", "_clon"], "left").withColumn(
+        "_best", best).select(
+        *points.columns,
         F.col("_best.name").alias("city_name"),
         F.col("_best.country").alias("city_country"),
         F.col("_best.latitude").alias("city_latitude"),

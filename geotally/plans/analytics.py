@@ -33,7 +33,9 @@ def city_table(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_store(spark: SparkSession, root: str) -> DataFrame:
     """Current interactions with their nearest city."""
-    return assign_nearest_city(current_store(spark, root), city_table(spark, root))
+    # Every stored row is one of the writes, so their places are all that occur.
+    return assign_nearest_city(current_store(spark, root), city_table(spark, root),
+                               places=tables.interaction_writes(spark, root))
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:

@@ -168,15 +168,17 @@ def session_durations_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def trace_city_durations(spark: SparkSession, root: str) -> DataFrame:
     """Per-city mean session duration straight from trace files and the gazetteer."""
-    sess = sessions.sessionize(points(spark, root)).drop("seq_start")
+    sess = files.materialize(spark, sessions.sessionize(points(spark, root)).drop("seq_start"),
+                             work_dir(spark, "sessions"))
     enriched = assign_nearest_city(sess, city_table(spark, root))
     return reports.city_duration_report(enriched)
 
 
 def nearest_city_trace_points(spark: SparkSession, root: str) -> DataFrame:
     """Every raw GPS point with its nearest city."""
-    pts = points(spark, root).select("user_id", "file_name", "line_no", "latitude",
-                                     "longitude")
+    pts = files.materialize(
+        spark, points(spark, root).select("user_id", "file_name", "line_no", "latitude", "longitude"),
+        work_dir(spark, "points"))
     return assign_nearest_city(pts, city_table(spark, root)).select(
         "user_id", "file_name", "line_no", "city_name", "city_country", "distance_sq")
 

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from geotally.operators.nearest import nearest_city
+from geotally.operators.nearest import _sites, box_tree, city_candidates, nearest_city
 
 
 def _cities(spark, rows):
@@ -82,6 +82,29 @@ def test_equals_brute_force(spark, seed, cell):
         assert d2 == pytest.approx(exp[1])
 
 
+def test_a_city_far_out_adds_no_work_for_others(spark):
+    rnd = random.Random(9)
+    cities = [(f"c{i}", rnd.uniform(-60, 70), rnd.uniform(-180, 180), "CN") for i in range(3000)]
+    cells = spark.createDataFrame([(rnd.uniform(-60, 70), rnd.uniform(-180, 180)) for _ in range(2000)],
+                                  "_clat double, _clon double")
+
+    def candidates(more):
+        sites = _sites(_cities(spark, cities + more)).cache()
+        found = city_candidates(cells, *box_tree(sites, sites.count()), 0.25)
+        return {(r._clat, r._clon): {c.name for c in r._cands} for r in found.collect()}
+
+    plain, far = candidates([]), candidates([("far", 2_000_000.0, 0.0, "XX")])
+    assert plain == far
+    assert sum(map(len, plain.values())) < 3 * len(plain)
+
+
+def test_many_cities_on_one_latitude(spark):
+    rnd = random.Random(4)
+    cities = [(f"c{i}", 10.0, rnd.randrange(-1800, 1800) / 10, "CN") for i in range(2000)]
+    coords = [(rnd.choice([10.0, 50.0]), rnd.uniform(-180, 180)) for _ in range(100)]
+    assert [(name, pytest.approx(d)) for _, name, d in _assign(spark, cities, coords)] == _brute(cities, coords)
+
+
 def test_plan_has_no_cross_join(spark):
     cities = _cities(spark, [("A", 0.0, 0.0, "X"), ("B", 5.0, 5.0, "Y")])
     out = nearest_city(_points(spark, [(1.0, 1.0)]), cities)
