@@ -6,6 +6,7 @@ code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 from pyspark.sql import Column
@@ -129,6 +130,16 @@ def pseudonym(raw: Column, salt: str) -> Column:
     )
 
 
+def keyed_pseudonym(raw: Column, secret: str) -> Column:
+    """A UUID-form pseudonym that nobody can recompute without the secret: the first
+    128 bits of the id's HMAC with SHA-256."""
+    key = hashlib.sha256(secret.encode()).digest().ljust(64, b"\0")
+    inner, outer = (F.lit(bytearray(x ^ pad for x in key)) for pad in (0x36, 0x5C))
+    digest = F.unhex(F.sha2(F.concat(inner, raw.cast("binary")), 256))
+    return F.regexp_replace(F.substring(F.sha2(F.concat(outer, digest), 256), 1, 32),
+                            "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+
+
 def jvm_double_text(col: Column) -> Column:
     """The JVM's text form of a double (``1.704067207E9``), or ``null``."""
     return F.coalesce(col.cast("string"), F.lit("null"))

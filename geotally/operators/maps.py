@@ -36,22 +36,35 @@ VIEWS = {
 TOP_K = 10
 
 
-def map_markers(ranked: DataFrame, view: str, k: int = TOP_K) -> DataFrame:
+def map_markers(ranked: DataFrame, view: str, k: int = TOP_K, keep: tuple[str, ...] = ()) -> DataFrame:
     """Markers for the first ``k`` positions of a view's ranking: position, name,
-    num_interactions, latitude, longitude, x, y, marker_id, label_id, label."""
+    num_interactions, latitude, longitude, x, y, marker_id, label_id, label, after
+    the columns in ``keep``."""
     v = VIEWS[view]
     top = ranked.filter(F.col("position") <= k)
     x, y = mercator_xy(F.col("longitude"), F.col("latitude"), v.scale, v.center_lon,
                        v.center_lat)
     mid = marker_id(F.col("name"))
     return top.select(
-        "position", "name", "num_interactions", "latitude", "longitude",
+        *keep, "position", "name", "num_interactions", "latitude", "longitude",
         x.alias("x"), y.alias("y"), mid.alias("marker_id"),
         F.concat(mid, F.lit("count-label")).alias("label_id"),
         marker_label(F.col("name"), F.col("num_interactions")).alias("label"),
     )
 
 
+def markers_per_country(top: DataFrame) -> DataFrame:
+    """Markers of every country's top cities (country_key, rank and the city's
+    columns), on the country's own map page or else on the world's."""
+    own = {v.country: name for name, v in VIEWS.items() if v.border_codes}
+    ranked = top.withColumnRenamed("rank", "position")
+    key = F.coalesce("country_key", F.lit(""))
+    result = map_markers(ranked.filter(~key.isin(*own)), "world", keep=("country_key",))
+    for country, view in own.items():
+        result = result.unionByName(map_markers(ranked.filter(key == country), view, keep=("country_key",)))
+    return result
+
+
 _FEATURES = T.StructType([
     T.StructField("features", T.ArrayType(T.StructType([
         T.StructField("properties", T.MapType(T.StringType(), T.StringType())),

@@ -47,6 +47,12 @@ def write_order_key(t: Column, rank: int, seq: Column) -> Column:
     return F.coalesce(micros * _dec(_TIME_SCALE) + tail, _dec(LOWEST_ORDER) + tail)
 
 
+def write_day(order: Column) -> Column:
+    """The UTC day of a write, from its :func:`write_order_key`."""
+    micros = F.floor(order / _dec(_TIME_SCALE)).cast("long")
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
 def latest_by_key(df: DataFrame, key: list[str], order: list[str] | Column,
                   values: list[str]) -> DataFrame:
     """Keep, per key, the values of the row that is last in ``order``.

@@ -14,6 +14,7 @@ from geotally.plans.traces import trace_interactions
 from geotally.schemas import INTERACTION_COLUMNS
 from geotally.session import run_dir, table_path, work_dir
 from geotally.sources import files, tables
+from geotally.streaming import history
 from geotally.streaming import ingest as stream_ingest
 from geotally.streaming.live_store import (
     LiveStore, mean_duration, merge_aggregates, report_writes, signed_aggregate,
@@ -120,13 +121,13 @@ def full_store_state(spark: SparkSession, root: str, salt: str | None = None,
     trace = trace_interactions(spark, root, salt).select(
         *INTERACTION_COLUMNS,
         store.write_order_key(F.lit(None).cast("timestamp"), 0, F.lit(0)).alias("_order"))
-    return files.materialize(spark, store.merge_sources(writes, reps, trace), path)
+    return files.materialize(spark, store.merge_sources(writes, reps, trace), run_dir(path))
 
 
 def full_store_top_cities(spark: SparkSession, root: str, salt: str | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """The city ranking over the full store; written as a sorted CSV."""
-    path = _out(spark, out_dir, "full_store_top_cities")
+    path = run_dir(_out(spark, out_dir, "full_store_top_cities"))
     full = full_store_state(spark, root, salt, path)
     cities = city_ops.prepare_cities(tables.gazetteer_lines(spark, root))
     ranked = files.materialize(spark, reports.top_cities(assign_nearest_city(full, cities)),
@@ -139,7 +140,7 @@ def full_store_top_cities(spark: SparkSession, root: str, salt: str | None = Non
 def full_store_user_averages(spark: SparkSession, root: str, salt: str | None = None,
                              out_dir: str | None = None) -> DataFrame:
     """Mean duration per user of the full store; written as text records."""
-    path = _out(spark, out_dir, "full_store_users")
+    path = run_dir(_out(spark, out_dir, "full_store_users"))
     full = full_store_state(spark, root, salt, path)
     table = files.materialize(spark, reports.user_duration_report(full), path + "/table")
     files.write_text(table.select(user_record().alias("record")), "record", path + "/records")
@@ -158,7 +159,7 @@ def _user_aggregate(rows: DataFrame) -> DataFrame:
 
 
 def _ranked_cities(agg: DataFrame) -> DataFrame:
-    counts = agg.select(
+    counts = mean_duration(agg, CITY_GROUP).select(
         F.col("city_name").alias("name"), F.col("city_country").alias("country"),
         F.col("city_latitude").alias("latitude"), F.col("city_longitude").alias("longitude"),
         F.col("n_rows").alias("num_interactions"))
@@ -167,19 +168,28 @@ def _ranked_cities(agg: DataFrame) -> DataFrame:
 
 
 def _city_durations(agg: DataFrame, min_count_exclusive: int = 2) -> DataFrame:
-    kept = mean_duration(agg).filter(F.col("n_rows") > min_count_exclusive).select(
+    kept = mean_duration(agg, CITY_GROUP).filter(F.col("n_rows") > min_count_exclusive).select(
         F.col("city_name").alias("name"), F.col("city_country").alias("country"),
         "avg_duration", F.col("n_rows").alias("num_interactions"))
     return positions(kept, [F.col("country"), F.col("name")]).select(
         "name", "country", "avg_duration", "num_interactions", "position")
 
 
+def _live_store(spark: SparkSession, root: str, path: str) -> LiveStore:
+    writes = store.writes_with_order(tables.interaction_writes(spark, root))
+    return LiveStore(spark, path + "/state", writes)
+
+
 def _live(spark: SparkSession, root: str, path: str, kind: str,
           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the report stream, maintaining one aggregate (``city`` or ``user``)
-    batch by batch, and return the aggregate after the last batch."""
-    writes = store.writes_with_order(tables.interaction_writes(spark, root))
-    live = LiveStore(spark, path + "/state", writes)
+    batch by batch, and return the aggregate after the last batch.
+
+    Each batch ``n`` writes its reports to ``<name>/batch=<n>``: ``report`` (the
+    city ranking, or the users' means), for cities also ``durations`` and
+    ``markers``, and the reports that it turned down to ``rejects``.
+    """
+    live = _live_store(spark, root, path)
     cities = None
     if kind == "city":
         cities = files.materialize(
@@ -201,8 +211,19 @@ def _live(spark: SparkSession, root: str, path: str, kind: str,
         agg = live.save_aggregate(
             merge_aggregates(live.previous_aggregate(batch_id, initial), delta, group),
             batch_id)
-        report = _ranked_cities(agg) if kind == "city" else mean_duration(agg)
-        report.write.mode("overwrite").parquet(f"{path}/report/batch={batch_id}")
+
+        def publish(table: DataFrame, name: str) -> DataFrame:
+            folder = f"{path}/{name}/batch={batch_id}"
+            table.write.mode("overwrite").parquet(folder)
+            return spark.read.parquet(folder)
+
+        publish(batch.filter("not is_valid").select("report_id", "body", "reason"), "rejects")
+        if kind == "city":
+            ranked = publish(_ranked_cities(agg), "report")
+            publish(_city_durations(agg), "durations")
+            publish(maps.map_markers(ranked, "world"), "markers")
+        else:
+            publish(mean_duration(agg, group), "report")
 
     stream_ingest.run_upsert_stream(spark, _source(root), path + "/checkpoint", on_batch,
                                     max_files_per_trigger)
@@ -229,7 +250,7 @@ def stream_user_averages(spark: SparkSession, root: str, out_dir: str | None = N
     replaced value leaves the mean."""
     path = _out(spark, out_dir, "stream_user_averages")
     agg = _live(spark, root, path, "user", max_files_per_trigger)
-    return mean_duration(agg).select("user_id", "avg_duration")
+    return mean_duration(agg, ["user_id"]).select("user_id", "avg_duration")
 
 
 def stream_map_markers_world(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -243,6 +264,28 @@ def stream_map_markers_world(spark: SparkSession, root: str, out_dir: str | None
     return markers
 
 
+def stream_report_history(spark: SparkSession, root: str, out_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """City counts, positions and mean durations as they stood at each month's end.
+
+    One stream keeps the current ranking, duration report and map markers written
+    while it runs; it resumes in the same ``out_dir``.  The history covers every
+    month with a write or an accepted report.
+    """
+    path = _out(spark, out_dir, "stream_report_history")
+    _live(spark, root, path, "city", max_files_per_trigger)
+    versions = files.materialize(
+        spark, history.monthly_versions(_live_store(spark, root, path).all_writes()), run_dir(path + "/versions"))
+    cities = city_ops.prepare_cities(tables.gazetteer_lines(spark, root))
+    placed = assign_nearest_city(versions, cities).filter("city_name is not null")
+    counts = history.monthly_aggregates(placed, CITY_GROUP, history.months(versions))
+    return reports.rank_by_count(counts.select(
+        "month", F.col("city_name").alias("name"), F.col("city_country").alias("country"),
+        F.col("n_rows").alias("num_interactions"),
+        F.when(F.col("n_rows") > 2, F.col("avg_duration")).alias("avg_duration")), within=["month"]).select(
+        "month", "name", "country", "num_interactions", "position", "avg_duration")
+
+
 def stream_interaction_cities(spark: SparkSession, root: str, out_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Each accepted report enriched with its nearest city as it streams in.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geotally.operators import maps
 from geotally.operators import reports
@@ -37,6 +38,17 @@ def map_markers_china(spark: SparkSession, root: str) -> DataFrame:
     return map_markers(spark, root, "china")
 
 
+def country_markers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Markers of the ten top cities of every country, from one city assignment;
+    written as one table for each country."""
+    path = _out(spark, out_dir, "country_markers")
+    top = files.materialize(spark, reports.top_k_per_country(reports.city_counts(enriched_store(spark, root))),
+                            path + "/top")
+    markers = maps.markers_per_country(top)
+    markers.withColumn("page", F.col("country_key")).write.partitionBy("page").parquet(path + "/markers")
+    return markers
+
+
 def border_features(spark: SparkSession, root: str, view: str | None = None,
                     out_dir: str | None = None) -> DataFrame:
     """Features of the border files, all of them or those a view draws.

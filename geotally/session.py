@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 SALT_CONF = "spark.geotally.pseudonymSalt"
+DRAWN_SALT_CONF = "spark.geotally.drawnSalt"
 
 
 def build_session(app_name: str = "geotally", master: str | None = None,
@@ -77,10 +78,10 @@ def run_dir(path: str) -> str:
 def pseudonym_salt(spark: SparkSession) -> str:
     """The private salt from the session's settings.  Without one, a random
     salt holds for this session: pseudonyms then differ between sessions."""
-    salt = spark.conf.get(SALT_CONF, None)
+    salt = spark.conf.get(SALT_CONF, None) or spark.conf.get(DRAWN_SALT_CONF, None)
     if not salt:
         salt = secrets.token_hex(32)
-        spark.conf.set(SALT_CONF, salt)
+        spark.conf.set(DRAWN_SALT_CONF, salt)
     return salt
 
 

@@ -6,13 +6,16 @@ are looked up in the history; each key whose winner changes yields a
 retraction of the old row (sign -1) and an insertion of the new one
 (sign +1).  Reports are maintained from those signed rows as mergeable
 aggregates (row count, sum and count of durations, NaN and infinity
-counts), so a replaced value leaves the mean exactly as a recomputation
-would, and no batch rescans the whole store's aggregates.
+counts), so no batch rescans the whole store's aggregates.
+
+Sums are exact.  Durations of one magnitude (``scale``) are added up as whole
+multiples of the smallest part that any of them can have, so a replaced value
+leaves no trace in the mean, however large it was.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.operators import store
@@ -20,7 +23,10 @@ from geotally.schemas import INTERACTION_COLUMNS
 
 KEY = store.KEY
 VALUES = store.VALUES
-AGG_FIELDS = ["n_rows", "n_val", "s", "n_nan", "n_pinf", "n_ninf"]
+AGG_FIELDS = ["n_rows", "n_val", "part", "n_nan", "n_pinf", "n_ninf"]
+# Powers of two that one scale covers; a double has 53 significant bits.
+SCALE_BITS, DOUBLE_BITS = 8, 53
+SMALLEST_SCALE = -120
 # Largest batch key set that is broadcast to the history lookup.
 BROADCAST_KEYS = 2_000_000
 
@@ -70,19 +76,28 @@ def signed_changes(history: DataFrame, batch_writes: DataFrame) -> DataFrame:
     return plus.unionByName(minus)
 
 
+def _unit(scale: Column) -> Column:
+    """The smallest part that a double of this scale can have, a power of two."""
+    return F.pow(F.lit(2.0), scale * SCALE_BITS - DOUBLE_BITS)
+
+
 def signed_aggregate(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Mergeable duration aggregates of signed rows, per group."""
+    """Mergeable duration aggregates of signed rows, per group and scale."""
     d = F.col("duration")
     sign = F.col("sign")
     finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+    scale = F.greatest(F.floor(F.log2(F.abs(d)) / SCALE_BITS).cast("int"), F.lit(SMALLEST_SCALE))
+    rows = rows.withColumn("scale", F.when(finite, F.when(d == 0, F.lit(0)).otherwise(scale)))
+    part = (d / _unit(F.col("scale"))).cast("long") * sign
 
     def signed_count(cond):
         return F.sum(F.when(cond, sign).otherwise(F.lit(0))).cast("long")
 
-    return rows.groupBy(*group).agg(
+    return rows.groupBy(*group, "scale").agg(
         F.sum(sign).cast("long").alias("n_rows"),
         signed_count(d.isNotNull()).alias("n_val"),
-        F.sum(F.when(finite, sign * d).otherwise(F.lit(0.0))).alias("s"),
+        F.coalesce(F.sum(F.when(finite, part).cast("decimal(28,0)")), F.lit(0)).cast("decimal(38,0)")
+        .alias("part"),
         signed_count(F.isnan(d)).alias("n_nan"),
         signed_count(d == F.lit(float("inf"))).alias("n_pinf"),
         signed_count(d == F.lit(float("-inf"))).alias("n_ninf"),
@@ -90,20 +105,25 @@ def signed_aggregate(rows: DataFrame, group: list[str]) -> DataFrame:
 
 
 def tidy_aggregate(agg: DataFrame, group: list[str]) -> DataFrame:
-    """Drop groups left with no rows and fix the field types."""
+    """Drop groups and scales left with no rows and fix the field types."""
     return agg.filter(F.col("n_rows") > 0).select(
-        *group, *[F.col(f).cast("double" if f == "s" else "long").alias(f) for f in AGG_FIELDS])
+        *group, "scale",
+        *[F.col(f).cast("decimal(38,0)" if f == "part" else "long").alias(f) for f in AGG_FIELDS])
 
 
 def merge_aggregates(prev: DataFrame, delta: DataFrame, group: list[str]) -> DataFrame:
     """Add two aggregate tables; groups left with no rows disappear."""
     both = prev.unionByName(delta)
-    return tidy_aggregate(both.groupBy(*group).agg(*[F.sum(f).alias(f) for f in AGG_FIELDS]),
-                          group)
+    return tidy_aggregate(
+        both.groupBy(*group, "scale").agg(*[F.sum(f).alias(f) for f in AGG_FIELDS]), group)
 
 
-def mean_duration(agg: DataFrame) -> DataFrame:
-    """Mean over non-null durations from the aggregate fields (NaN propagates)."""
+def mean_duration(agg: DataFrame, group: list[str]) -> DataFrame:
+    """n_rows and avg_duration of each group: the mean over non-null durations
+    (NaN propagates)."""
+    agg = agg.groupBy(*group).agg(
+        F.sum(F.col("part").cast("double") * _unit(F.coalesce("scale", F.lit(0)))).alias("s"),
+        *[F.sum(f).alias(f) for f in AGG_FIELDS if f != "part"])
     nan = (F.col("n_nan") > 0) | ((F.col("n_pinf") > 0) & (F.col("n_ninf") > 0))
     avg = (
         F.when(F.col("n_val") == 0, F.lit(None).cast("double"))
@@ -112,14 +132,15 @@ def mean_duration(agg: DataFrame) -> DataFrame:
         .when(F.col("n_ninf") > 0, F.lit(float("-inf")))
         .otherwise(F.col("s") / F.col("n_val"))
     )
-    return agg.withColumn("avg_duration", avg)
+    return agg.select(*group, "n_rows", avg.alias("avg_duration"))
 
 
 class LiveStore:
     """Folder layout and per-batch upsert of one streaming store.
 
-    ``base`` holds ``reports/batch=<n>`` (accepted reports of batch ``n``)
-    and ``agg/batch=<n>`` (the maintained aggregate after batch ``n``).
+    ``base`` holds ``reports/batch=<n>`` (accepted reports of batch ``n``),
+    ``changes/batch=<n>`` (rows that they added and replaced) and ``agg/batch=<n>``
+    (the maintained aggregate after batch ``n``).
     """
 
     def __init__(self, spark: SparkSession, base: str, store_writes: DataFrame):
@@ -149,7 +170,15 @@ class LiveStore:
         path = f"{self.reports_dir}/batch={batch_id}"
         report_writes(accepted).write.mode("overwrite").parquet(path)
         batch_writes = self.spark.read.parquet(path)
-        return signed_changes(self.history_before(batch_id), batch_writes)
+        changes = f"{self.base}/changes/batch={batch_id}"
+        signed_changes(self.history_before(batch_id), batch_writes).write.mode("overwrite").parquet(changes)
+        return self.spark.read.parquet(changes)
+
+    def all_writes(self) -> DataFrame:
+        """The store's writes and all reports that were streamed in."""
+        if not path_exists(self.spark, self.reports_dir):
+            return self.store_writes
+        return self.store_writes.unionByName(self.spark.read.parquet(self.reports_dir).drop("batch"))
 
     def previous_aggregate(self, batch_id: int, initial) -> DataFrame:
         if batch_id == 0:
