@@ -11,8 +11,8 @@ other. Where that leaves a table's documents unconnected, each is described by
 what sets it apart from a base that most of them resemble: the shingles it adds
 and those it lacks. Two documents of which at least one is not linked with the
 base can only be linked if they differ from it in the same way, so they are dealt
-to new tables by their rarest differences. There, pivots follow each other until
-no comparison is left that could connect two documents.
+to new tables by the rarest differences that they share with others. There, pivots
+follow each other until no comparison is left that could connect two documents.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ from geotally.llm.text_arrays import RunningHash, blocks, mix, words
 
 BANDS = 16
 BAND_SIZE = 3
-#: Pivots of a table in the first round among differences; each round has four
-#: times as many as the one before.
-PIVOTS = 64
+#: Among differences, a table has one pivot in the first round, and each round has
+#: so many times as many as the one before.
+PIVOT_GROWTH = 4
 #: Classes of documents that are linked with their base, by how much they differ.
 CLASSES = 4
 #: Tasks that the comparisons with one pivot are dealt to.
@@ -185,61 +185,95 @@ def _confirm(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     return _with_sets(pairs, sets).mapInArrow(compare, "a long, b long")
 
 
-def _difference_keys(own: np.ndarray, members: np.ndarray, base: int,
-                     like: Similarity) -> tuple[bool, int, np.ndarray, np.ndarray]:
-    """Whether a set is linked with its base, in how many shingles they differ,
-    and the keys of the tables in which it meets all sets that it may be linked
-    with: those where it may be a pivot, and the others.
+def _difference(own: np.ndarray, members: np.ndarray, like: Similarity) -> tuple[int, int, np.ndarray]:
+    """Weight and margin of a set beside its base, and all shingles that only one of
+    the two has.
 
     Say a set x lacks r of the base's n shingles, and s = 100 + percent. Then two
     sets are linked exactly if 2 * s times the number of differences they share is
     at least weight(x) + weight(y), where weight(x) = 2 * percent * |x| + 2 * s * r
     - s * n. The weight is above margin = (100 - percent) * n for sets that are not
-    linked with the base, and from -margin to margin for those that are. Sets that
-    share k of their differences also share one of the first |differences| - k + 1,
-    in any order that is the same for all.
+    linked with the base, and from -margin to margin for those that are.
     """
     at = np.minimum(np.searchsorted(own, members), len(own) - 1)
     shared = own[at] == members
     lacking = np.ones(len(own), bool)
     lacking[at[shared]] = False
-    common = int(shared.sum())
-    # What a set adds is rarer than what it lacks, so it comes first.
-    differences = np.concatenate([np.sort(members[~shared]), np.sort(own[lacking])]).view(np.uint64)
     scale = 100 + like.percent
-    weight = 2 * like.percent * len(members) + 2 * scale * (len(own) - common) - scale * len(own)
-    margin = (100 - like.percent) * len(own)
+    weight = 2 * like.percent * len(members) + 2 * scale * int(lacking.sum()) - scale * len(own)
+    return weight, (100 - like.percent) * len(own), np.concatenate([members[~shared], own[lacking]])
 
+
+def _difference_keys(weight: int, margin: int, differences: np.ndarray, base: int,
+                     like: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the tables in which a set meets all sets that it may be linked with:
+    those where it may be a pivot, and the others.
+
+    Sets that share k of their differences also share one of the first
+    |differences| - k + 1, in any order that is the same for all. Differences that
+    no other set has can be left out before.
+    """
     def keys(other_weight: int, number: int) -> np.ndarray:
-        least = max(1, -(-(weight + other_weight) // (2 * scale)))
-        first = differences[:max(0, len(differences) - least + 1)]
+        least = max(1, -(-(weight + other_weight) // (2 * (100 + like.percent))))
+        first = differences[:max(0, len(differences) - least + 1)].view(np.uint64)
         return mix(first ^ mix(np.array([base]).view(np.uint64) + np.uint64(number))).view(np.int64)
 
-    if 100 * common >= like.percent * (len(own) + len(members) - common):
+    if weight <= margin:
         number = min(CLASSES - 1, (weight + margin) * CLASSES // max(1, 2 * margin))
-        return True, len(differences), keys(margin, number), np.zeros(0, np.int64)
+        return keys(margin + 1, number), np.zeros(0, np.int64)
     others = [keys(number * 2 * margin // CLASSES - margin, number) for number in range(CLASSES)]
-    return False, len(differences), keys(margin, CLASSES), np.concatenate(others)
+    return keys(margin + 1, CLASSES), np.concatenate(others)
 
 
 def _differences(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
-    """For all pairs of a set and its base (a, b): linked, prominence and the keys
-    of _difference_keys as leading and following."""
+    """For all pairs of a set and its base (a, b): weight, margin and differences."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _beside_pivots(batches):
-            found = [_difference_keys(own, members, b, like) for _, b, own, members in rows]
-            # The less a set differs from the base, the more sets are like it.
-            prominence = [a % (1 << 20) / (1 << 20) - x[1] for (a, *_), x in zip(rows, found)]
+            found = [_difference(own, members, like) for _, _, own, members in rows]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x[0] for x in rows], pa.int64()), pa.array([x[1] for x in rows], pa.int64()),
-                 pa.array([x[0] for x in found], pa.bool_()), pa.array(prominence, pa.float64()),
-                 pa.array([x[2] for x in found], pa.list_(pa.int64())),
-                 pa.array([x[3] for x in found], pa.list_(pa.int64()))],
-                ["a", "b", "linked", "prominence", "leading", "following"])
+                [pa.array([x[i] for x in rows], pa.int64()) for i in (0, 1)]
+                + [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)]
+                + [pa.array([x[2] for x in found], pa.list_(pa.int64()))],
+                ["a", "b", "weight", "margin", "differences"])
 
     return _with_sets(pairs, sets).mapInArrow(
-        describe, "a long, b long, linked boolean, prominence double, "
-                  "leading array<long>, following array<long>")
+        describe, "a long, b long, weight long, margin long, differences array<long>")
+
+
+def _meeting_places(found: DataFrame, like: Similarity) -> DataFrame:
+    """Rows of new tables for sets that are described by their differences: table,
+    set_id, prominence and leads (whether the set may be a pivot there).
+
+    Of a base's differences only those count that several sets share, the rarest
+    first. Copies that were each changed in their own way so have few left or none.
+    """
+    rows = found.select("a", "b", F.explode("differences").alias("difference"))
+    often = rows.groupBy("b", "difference").agg(F.count("a").alias("n")).where("n > 1")
+    shared = rows.join(often, ["b", "difference"]).groupBy("a", "b").agg(
+        F.sort_array(F.collect_list(F.struct("n", "difference"))).alias("shared"))
+    sets = found.withColumn("n_differences", F.size("differences")).drop("differences").join(
+        shared, ["a", "b"]).select("*", F.col("shared.difference").alias("differences"))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two, weight, margin, size = (
+                batch.column(x).to_numpy() for x in ("a", "b", "weight", "margin", "n_differences"))
+            lists = batch.column("differences")
+            bounds, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+            keys = [_difference_keys(int(weight[i]), int(margin[i]), values[bounds[i]:bounds[i + 1]],
+                                     int(two[i]), like) for i in range(len(one))]
+            for leads in (True, False):
+                tables = [x[not leads] for x in keys]
+                number = [len(x) for x in tables]
+                # The less a set differs from the base, the more sets are like it.
+                prominence = one % (1 << 20) / (1 << 20) - size
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([np.zeros(0, np.int64), *tables])), pa.array(np.repeat(one, number)),
+                     pa.array(np.repeat(prominence, number)), pa.array([leads] * sum(number), pa.bool_())],
+                    ["table", "set_id", "prominence", "leads"])
+
+    return sets.select("a", "b", "weight", "margin", "n_differences", "differences").mapInArrow(
+        place, "table long, set_id long, prominence double, leads boolean")
 
 
 def _unconnected(tables: DataFrame, labels: DataFrame) -> DataFrame:
@@ -271,11 +305,21 @@ def _bases(tables: DataFrame, compared: DataFrame, labels: DataFrame) -> DataFra
             .where("a <> b").distinct())
 
 
+def _joined(labels: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """The labels (set_id, component) after further links between sets."""
+    ends = links
+    for side in ("a", "b"):
+        known = labels.select(F.col("set_id").alias(side), F.col("component").alias("c"))
+        ends = ends.join(known, side, "left").withColumn(side, F.coalesce("c", side)).drop("c")
+    moved = components(ends.where("a <> b").distinct(), f"{folder}/steps")
+    follow = moved.select(F.col("node").alias("component"), F.col("component").alias("c"))
+    rest = labels.join(follow, "component", "left").select(
+        "set_id", F.coalesce("c", "component").alias("component"))
+    return stored(rest.union(moved), f"{folder}/labels")
+
+
 def _connect(tables: DataFrame, sets: DataFrame, like: Similarity, folder: str) -> DataFrame:
     """set_id and component for all sets that are linked with another."""
-    def connected(links: DataFrame, name: str) -> DataFrame:
-        return components(links, f"{folder}/components-{name}").withColumnRenamed("node", "set_id")
-
     # First, each set is compared with the most prominent set it meets.
     pivots = tables.groupBy("table").agg(F.max_by("set_id", "prominence").alias("b"),
                                          F.max("prominence").alias("top"))
@@ -283,19 +327,16 @@ def _connect(tables: DataFrame, sets: DataFrame, like: Similarity, folder: str)
                 .agg(F.max_by("b", "top").alias("b")).where("a <> b"))
     compared = stored(compared, f"{folder}/pairs")
     links = stored(_confirm(compared, sets, like), f"{folder}/links")
-    labels = connected(links, "pivots")
+    labels = components(links, f"{folder}/components").withColumnRenamed("node", "set_id")
     rows = stored(_unconnected(tables, labels).select("table", "set_id"), f"{folder}/unconnected")
     if rows.isEmpty():
         return labels
 
     # Then, the sets of unconnected tables meet by their differences from a base.
     found = stored(_differences(_bases(rows, compared, labels), sets, like), f"{folder}/differences")
-    links = links.union(found.where("linked").select("a", "b"))
-    labels = connected(links, "bases")
-    members = found.select(F.col("a").alias("set_id"), "prominence", F.explode("leading").alias("table"),
-                           F.lit(True).alias("leads")).union(
-        found.select("a", "prominence", F.explode("following"), F.lit(False)))
-    compared, number, slots = None, 0, PIVOTS
+    labels = _joined(labels, found.where("weight <= margin").select("a", "b"), f"{folder}/bases")
+    members = stored(_meeting_places(found, like), f"{folder}/places")
+    compared, number, slots = None, 0, 1
     while True:
         rows = _unconnected(members, labels)
         # A table is done when all of its sets that may be pivots have been.
@@ -312,14 +353,13 @@ def _connect(tables: DataFrame, sets: DataFrame, like: Similarity, folder: str)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = stored(pairs, f"{folder}/pairs-{number}")
-        compared = pairs if compared is None else compared.union(pairs)
+        compared = pairs if compared is None else stored(compared.union(pairs), f"{folder}/compared-{number}")
         new = stored(_confirm(pairs, sets, like), f"{folder}/links-{number}")
         if not new.isEmpty():
-            links = links.union(new)
-            labels = connected(links, str(number))
+            labels = _joined(labels, new, f"{folder}/components-{number}")
         members = rows.drop("component").join(
             pivots.select("table", F.col("b").alias("set_id")), ["table", "set_id"], "left_anti")
-        number, slots = number + 1, slots * 4
+        number, slots = number + 1, slots * PIVOT_GROWTH
 
 
 def group_documents(documents: DataFrame, folder: str, like: Similarity = Similarity()) -> DataFrame:

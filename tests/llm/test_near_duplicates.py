@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from geotally.llm import queries
-from geotally.llm.near_duplicates import (Similarity, _difference_keys, group_documents,
+from geotally.llm.near_duplicates import (Similarity, _difference, _difference_keys, group_documents,
                                           keep_one_of_each_group)
 from geotally.llm.tables import components
 from geotally.session import work_dir
@@ -89,7 +89,14 @@ def test_linked_sets_share_a_difference_key(percent):
         start = sets[rng.integers(len(sets))] if sets and rng.random() < 0.7 else base
         kept = start[rng.random(len(start)) > rng.choice([0, 0.03, 0.1, 0.3])]
         sets.append(np.unique(np.append(kept, rng.integers(1, 1 << 62, rng.integers(0, 8)))))
-    found = [_difference_keys(base, x, 7, Similarity(2, percent)) for x in sets]
+    like = Similarity(2, percent)
+    described = [_difference(base, x, like) for x in sets]
+    times = Counter(d for *_, differences in described for d in differences)
+    found = []
+    for weight, margin, differences in described:
+        shared = sorted((times[d], d) for d in differences if times[d] > 1)
+        keys = _difference_keys(weight, margin, np.array([d for _, d in shared], np.int64), 7, like)
+        found.append((weight <= margin, *keys))
     n_links = 0
     for i, one in enumerate(sets):
         for j, two in enumerate(sets[:i]):
@@ -97,7 +104,7 @@ def test_linked_sets_share_a_difference_key(percent):
             linked = 100 * common >= percent * (len(one) + len(two) - common)
             if linked and not (found[i][0] and found[j][0]):
                 n_links += 1
-                (_, _, a, b), (_, _, c, d) = found[i], found[j]
+                (_, a, b), (_, c, d) = found[i], found[j]
                 assert set(a) & (set(c) | set(d)) or set(b) & set(c)
     assert n_links > 0
 
