@@ -124,8 +124,8 @@ def measure(data: np.ndarray, offsets: np.ndarray, limits: Limits) -> dict[str,
     breaks = np.flatnonzero(data == 10)
     starts = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
     starts = starts[starts < len(data)]
-    ends = np.append(starts[1:], len(data)).astype(np.int64)
-    ends -= (data[ends - 1] == 10) if len(ends) else 0
+    ends = np.append(starts, len(data))[1:].astype(np.int64)
+    ends -= data[ends - 1] == 10
     filled = np.searchsorted(found.starts, ends) > np.searchsorted(found.starts, starts)
     starts, ends = starts[filled], ends[filled]
     line_text = np.searchsorted(offsets, starts, side="right") - 1
@@ -172,7 +172,8 @@ def rate_documents(documents: DataFrame, limits: Limits = Limits()) -> DataFrame
 
 
 def keep_good_documents(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The rows whose text passes, with all their columns."""
+    """The rows whose text passes, with all their columns. Null, empty and blank
+    texts fail; repeated rows stay or go together."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in blocks(batch):
