@@ -9,41 +9,33 @@ This is not ``session_window`` (which measures gaps between neighbours).
 Points are ordered per user either by time ``(epoch_s, file_name, line_no)``
 or by file position ``(file_name, line_no)``.
 
-Distributed plan, with no task holding a whole user:
-
-1. *Bursts.*  A point more than ``max_span_s`` after every earlier point of
-   its user always ends the open session, so it is a safe cut.  The running
-   maximum that finds these cuts is computed per chunk (a day of a user, or
-   one file of a user in file order) plus a carry from the chunk summaries
-   of earlier chunks.
-2. *Fold each burst* in a pandas step over burst-partitioned, sorted data,
-   many bursts per Arrow batch (vectorized with ``searchsorted``).  Only the
-   open anchor of each chain crosses batch boundaries, so even an unbroken
-   multi-day burst folds in memory bounded by the batch size.  Keep-boundary bursts always
-   start a fresh session.  With dropping, a burst's first point is itself
-   dropped when the previous burst left a session open, so each burst is
-   folded for both entry states.
-3. *Compose bursts* per user.  Each burst maps its entry state (open or
-   closed) to an exit state; those maps are constant, identity or swap, so
-   the state entering each burst follows from the last constant map before
-   it and the parity of swaps since, both window aggregates over the small
-   burst table.
+Where a session ends depends on where it began, so the points of a user form a
+chain.  It is cut into chunks, a day or a file each, that are worked on apart:
+
+1. Each chunk is folded for every state in which it can be entered: no open
+   session, or one anchored at any time before it.  Entry times between two
+   bounds end the open session at the same point, and most chains soon meet,
+   so a chunk becomes a short table from entry to exit.
+2. These tables, a row for each chunk, are applied one after the other.
+3. Each chunk is folded once more from the entry that holds, and gives one row
+   for each session.  A session that goes on in later chunks is put together.
+
+Steps 1 and 3 read the points from the same shuffle.  A trace without any gap
+is spread like all others.
 """
 
-from __future__ import annotations
-
 import sys
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
-# The grouped fold runs in Python workers that may not have this package on
-# their path, so its code travels with the task.
+# Python workers may not have this package on their path, so its code travels
+# with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_MAX_SPAN_S = 300
@@ -52,328 +44,217 @@ DAY_S = 86400
 TIME_ORDER = "time"
 FILE_ORDER = "file"
 
-_FOLD_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("epoch_s", T.LongType()),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField("pos", T.LongType()),
-    T.StructField("b_t", T.LongType()),
-    T.StructField("b_f", T.StringType()),
-    T.StructField("b_l", T.IntegerType()),
-    # The session anchor (time, file, line) under each entry state; null: dropped.
-    T.StructField("ac_t", T.LongType()),
-    T.StructField("ac_f", T.StringType()),
-    T.StructField("ac_l", T.IntegerType()),
-    T.StructField("ao_t", T.LongType()),
-    T.StructField("ao_f", T.StringType()),
-    T.StructField("ao_l", T.IntegerType()),
-    # Burst summary rows: exit states (open when the last point was kept).
-    T.StructField("exit_closed", T.BooleanType()),
-    T.StructField("exit_open", T.BooleanType()),
-    T.StructField("is_summary", T.BooleanType()),
-])
-
-
-class _Chain:
-    """Session state of one entry-state variant while a burst is being folded.
-
-    ``anchor`` is the open session's anchor (time, file, line) or None when the
-    last point ended a session; only this state crosses Arrow batch
-    boundaries, so a burst of any length folds in constant memory.
-    """
+_POINT = ["user_id", "file_name", "line_no", "epoch_s", "latitude", "longitude"]
+_LONG_AGO = -(2 ** 62)
+
+
+class _Stretch:
+    """Consecutive points of one user, and where sessions end in them."""
+
+    def __init__(self, times: list[int], span: int, drop: bool):
+        self.times, self.span, self.drop = times, span, drop
+        self.ascending = all(a <= b for a, b in zip(times, times[1:]))
+        self.exits: dict[int, int | None] = {}
+
+    def beyond(self, start: int, time: int) -> int:
+        """The first point from ``start`` on that is later than ``time``."""
+        if self.ascending:
+            return bisect_right(self.times, time, start)
+        return next((i for i in range(start, len(self.times)) if self.times[i] > time), len(self.times))
+
+    def sessions(self, start: int, anchor: int | None) -> Iterator[tuple[int, int, int]]:
+        """First point, end and anchor time of all sessions from ``start`` on."""
+        while anchor is not None or start < len(self.times):
+            anchor = self.times[start] if anchor is None else anchor
+            end = self.beyond(start, anchor + self.span)
+            yield start, end, anchor
+            if end == len(self.times):
+                return
+            start, anchor = end + self.drop, None
+
+    def exit(self, start: int, anchor: int | None) -> int | None:
+        """Anchor time of the session left open at the end, if any."""
+        begun, left = [], None
+        for first, end, own in self.sessions(start, anchor):
+            if anchor is None or first > start:
+                if first in self.exits:  # another chain has been here
+                    left = self.exits[first]
+                    break
+                begun.append(first)
+            left = own if end == len(self.times) else None
+        self.exits.update(dict.fromkeys(begun, left))
+        return left
+
+
+def _tabulate(span: int, drop: bool, schema: pa.Schema) -> Callable:
+    """Fold a chunk for every entry: a session anchored before ``bounds[i]``, but
+    not before ``bounds[i - 1]``, becomes ``exits[i]``; a later one stays open."""
+
+    def tabulate(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        closed, bounds, exits, points = None, [], [], 0
+        for batch in batches:
+            stretch = _Stretch(batch["epoch_s"].to_pylist(), span, drop)
+            latest = batch["latest"][0].as_py()
+            closed, exits = stretch.exit(0, closed), [stretch.exit(0, x) for x in exits]
+            reached, at = bounds[-1] if bounds else _LONG_AGO, 0
+            while latest is not None and reached <= latest:
+                at = stretch.beyond(at, reached + span)
+                if at == len(batch):
+                    break
+                reached = stretch.times[at] - span
+                bounds.append(reached)
+                exits.append(stretch.exit(at + drop, None))
+            points += len(batch)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([x], f.type) for x, f in zip(
+                [*(k.as_py() for k in key), points, closed, bounds, exits], schema)], schema=schema)
+
+    return tabulate
+
+
+def _carry(schema: pa.Schema) -> Callable:
+    """Pass the open session through the chunks of a user: its anchor time, the
+    chunk where it began, and the number of points before each chunk."""
+
+    def carry(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchor, home, before = None, None, 0
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                rows.append((row["user_id"], row["chunk"], anchor, home, before))
+                before += row["points"]
+                place = None if anchor is None else bisect_right(row["bounds"], anchor)
+                if place is None or place < len(row["bounds"]):
+                    anchor = row["closed"] if place is None else row["exits"][place]
+                    home = None if anchor is None else row["chunk"]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
+
+    return carry
+
+
+def _entered(points: DataFrame, span: int, drop: bool, order: str) -> DataFrame:
+    """Points in order within their chunk, with the session open at its start:
+    ``anchor``, ``home`` (the chunk where it began) and ``before``."""
+    points = points.select(*_POINT)
+    if order == TIME_ORDER:
+        points = points.withColumn("chunk", F.floor(F.col("epoch_s") / DAY_S)).withColumn(
+            "latest", F.col("chunk") * DAY_S - 1)
+        within = ["epoch_s", "file_name", "line_no"]
+    elif order == FILE_ORDER:
+        earlier = Window.partitionBy("user_id").orderBy("file_name").rowsBetween(
+            Window.unboundedPreceding, -1)
+        latest = points.groupBy("user_id", "file_name").agg(F.max("epoch_s").alias("last")).select(
+            "user_id", "file_name", F.max("last").over(earlier).alias("latest"))
+        points = points.join(latest, ["user_id", "file_name"]).withColumn("chunk", F.col("file_name"))
+        within = ["line_no"]
+    else:
+        raise ValueError(f"unknown order {order!r}")
 
-    __slots__ = ("anchor", "skip_first")
-
-    def __init__(self, skip_first: bool):
-        self.anchor = None
-        self.skip_first = skip_first
-
-
-def _fold_sorted(t, files, lines, span, drop, chain, out_t, out_f, out_l):
-    """Fold one segment whose times ascend; fill the anchor arrays in place."""
-    n = len(t)
-    i = 0
-    if chain.skip_first and n:
-        chain.skip_first = False
-        i = 1
-    if chain.anchor is not None and i < n:
-        at, af, al = chain.anchor
-        b = int(np.searchsorted(t, at + span, side="right"))
-        b = max(b, i)
-        out_t[i:b], out_f[i:b], out_l[i:b] = at, af, al
-        if b >= n:
-            return
-        chain.anchor = None
-        i = b + 1 if drop else b
-    nxt = np.searchsorted(t, t + span, side="right")
-    while i < n:
-        b = int(nxt[i])
-        out_t[i:b], out_f[i:b], out_l[i:b] = t[i], files[i], lines[i]
-        if b >= n:
-            chain.anchor = (int(t[i]), files[i], int(lines[i]))
-            return
-        i = b + 1 if drop else b
-    chain.anchor = None
-
-
-def _fold_scan(t, files, lines, span, drop, chain, out_t, out_f, out_l):
-    """Fold one segment in input order, where times may step back."""
-    tl = t.tolist()
-    start = 0
-    if chain.skip_first and tl:
-        chain.skip_first = False
-        start = 1
-    anchor = chain.anchor
-    for i in range(start, len(tl)):
-        ti = tl[i]
-        if anchor is None or (ti - anchor[0] > span and not drop):
-            anchor = (ti, files[i], int(lines[i]))
-        elif ti - anchor[0] > span:
-            anchor = None
-            continue
-        out_t[i], out_f[i], out_l[i] = anchor
-    chain.anchor = anchor
-
-
-_BURST_KEY = ["user_id", "b_t", "b_f", "b_l"]
-_POINT_COLUMNS = ["user_id", "file_name", "line_no", "epoch_s", "latitude", "longitude", "pos",
-                  "b_t", "b_f", "b_l"]
-
-
-def _fold_partitions(span: int, drop: bool, order: str):
-    """mapInPandas function over batches sorted by burst, then by order.
-
-    Emits one row per point with its anchor under each entry state, and one
-    summary row per burst (``is_summary``) with the exit states.
-    """
-    fold_segment = _fold_sorted if order == TIME_ORDER else _fold_scan
-
-    def summary(key, chains):
-        row = dict.fromkeys(_FOLD_SCHEMA.names)
-        row.update(zip(_BURST_KEY, key))
-        row["exit_closed"] = chains[0].anchor is not None
-        row["exit_open"] = chains[1].anchor is not None
-        row["is_summary"] = True
-        return row
-
-    def frame(rows):
-        return pd.DataFrame(rows, columns=_FOLD_SCHEMA.names)
-
-    def fold(batches):
-        key, chains = None, None
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            cols = [pdf[c].to_numpy() for c in _BURST_KEY]
-            change = np.zeros(n, dtype=bool)
-            change[0] = True
-            for col in cols:
-                change[1:] |= col[1:] != col[:-1]
-            starts = np.flatnonzero(change)
-            ends = np.r_[starts[1:], n]
-            t = pdf["epoch_s"].to_numpy(dtype=np.int64)
-            files = pdf["file_name"].to_numpy(dtype=object)
-            lines = pdf["line_no"].to_numpy(dtype=np.int64)
-            anchors = {tag: (np.zeros(n, dtype=np.int64), np.full(n, None, dtype=object),
-                             np.zeros(n, dtype=np.int64), np.zeros(n, dtype=bool))
-                       for tag in ("ac", "ao")}
-            for tag in anchors:
-                anchors[tag][1][:] = None
-            out_parts = []
-            for s0, e0 in zip(starts.tolist(), ends.tolist()):
-                seg_key = tuple(c[s0] for c in cols)
-                if seg_key != key:
-                    if key is not None:
-                        out_parts.append(summary(key, chains))
-                    key, chains = seg_key, (_Chain(False), _Chain(drop))
-                for tag, chain in zip(("ac", "ao"), chains if drop else (chains[0], chains[0])):
-                    if tag == "ao" and not drop:
-                        continue
-                    at, af, al, _ = anchors[tag]
-                    fold_segment(t[s0:e0], files[s0:e0], lines[s0:e0], span, drop, chain,
-                                 at[s0:e0], af[s0:e0], al[s0:e0])
-            out = pdf[_POINT_COLUMNS].reset_index(drop=True)
-            for tag in ("ac", "ao") if drop else ("ac",):
-                at, af, al, _ = anchors[tag]
-                kept = np.array([f is not None for f in af], dtype=bool)
-                out[f"{tag}_t"] = pd.array(np.where(kept, at, 0), dtype="Int64")
-                out[f"{tag}_f"] = pd.Series(af, dtype=object)
-                out[f"{tag}_l"] = pd.array(np.where(kept, al, 0), dtype="Int32")
-                out.loc[~kept, [f"{tag}_t", f"{tag}_l"]] = pd.NA
-            if not drop:
-                for c in ("t", "f", "l"):
-                    out[f"ao_{c}"] = out[f"ac_{c}"]
-            out["exit_closed"] = None
-            out["exit_open"] = None
-            out["is_summary"] = False
-            yield out[_FOLD_SCHEMA.names]
-            if out_parts:
-                yield frame(out_parts)
-        if key is not None:
-            yield frame([summary(key, chains)])
-
-    return fold
-
-
-def _file_positions(points: DataFrame) -> DataFrame:
-    """Position 1..n of each point in its user's file order, computed per file
-    plus an offset summed over the user's earlier files."""
-    per_file = points.groupBy("user_id", "file_name").agg(F.count(F.lit(1)).alias("_fn"))
-    before = Window.partitionBy("user_id").orderBy("file_name").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = per_file.select("user_id", "file_name",
-                              F.coalesce(F.sum("_fn").over(before), F.lit(0)).alias("_off"))
-    in_file = Window.partitionBy("user_id", "file_name").orderBy("line_no")
-    return points.join(offsets, ["user_id", "file_name"]).withColumn(
-        "pos", F.col("_off") + F.row_number().over(in_file)).drop("_off")
+    kind = points.schema["chunk"].dataType.simpleString()
+    chunk = pa.string() if kind == "string" else pa.int64()
+    table = pa.schema([("user_id", pa.string()), ("chunk", chunk), ("points", pa.int64()), ("closed", pa.int64()),
+                       ("bounds", pa.list_(pa.int64())), ("exits", pa.list_(pa.int64()))])
+    entry = pa.schema([("user_id", pa.string()), ("chunk", chunk), ("anchor", pa.int64()), ("home", chunk),
+                       ("before", pa.int64())])
+
+    dealt = points.repartition("user_id", "chunk")
+    tables = dealt.sortWithinPartitions("user_id", "chunk", *within).groupBy("user_id", "chunk").applyInArrow(
+        _tabulate(span, drop, table), f"user_id string, chunk {kind}, points long, closed long, "
+                                      "bounds array<long>, exits array<long>")
+    entries = tables.repartition("user_id").sortWithinPartitions("user_id", "chunk").groupBy("user_id").applyInArrow(
+        _carry(entry), f"user_id string, chunk {kind}, anchor long, home {kind}, before long")
+    # Joined where the points lie: a broadcast of the points would undo their order.
+    # Every chunk has an entry, but an inner join would first drop null keys and so
+    # shuffle the points again.
+    return dealt.join(entries.hint("shuffle_hash"), ["user_id", "chunk"], "left").sortWithinPartitions(
+        "user_id", "chunk", *within)
 
 
 def tag_sessions(points: DataFrame, max_span_s: int = DEFAULT_MAX_SPAN_S,
                  drop_boundary: bool = True, order: str = TIME_ORDER) -> DataFrame:
-    """Every point with its session: adds ``anchor_t``, ``anchor_f``, ``anchor_l``
-    (the anchor point's time, file and line; null for a dropped point),
-    ``dropped`` and ``pos`` (position in file order; null in time order).
+    """Every point with the anchor time of its session, ``anchor_t``, which is null
+    for a point that is ``dropped``.
 
     ``points`` needs user_id, file_name, line_no, epoch_s, latitude, longitude.
     """
-    span = int(max_span_s)
-    # Read by several steps below; an expensive upstream plan runs once.  The
-    # fact-sized intermediates are kept on local disk, not on the heap.
-    pts = points.select("user_id", "file_name", "line_no", "epoch_s", "latitude",
-                        "longitude").persist(StorageLevel.DISK_ONLY)
-    if order == TIME_ORDER:
-        pts = pts.withColumn("_chunk", F.floor(F.col("epoch_s") / DAY_S))
-        pts = pts.withColumn("pos", F.lit(None).cast("long"))
-        in_chunk_order = [F.col("epoch_s"), F.col("file_name"), F.col("line_no")]
-    elif order == FILE_ORDER:
-        pts = _file_positions(pts).withColumn("_chunk", F.col("file_name"))
-        in_chunk_order = [F.col("line_no")]
-    else:
-        raise ValueError(f"unknown order {order!r}")
+    span, drop = int(max_span_s), bool(drop_boundary)
+
+    def tag(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchor = None
+        for i, batch in enumerate(batches):
+            if i == 0:
+                anchor = batch["anchor"][0].as_py()
+            tags, left = [None] * len(batch), None
+            for first, end, own in _Stretch(batch["epoch_s"].to_pylist(), span, drop).sessions(0, anchor):
+                tags[first:end] = [own] * (end - first)
+                left = own if end == len(batch) else None
+            anchor = left
+            yield batch.select(_POINT).append_column("anchor_t", pa.array(tags, pa.int64()))
+
+    entered = _entered(points, span, drop, order)
+    schema = T.StructType([entered.schema[c] for c in _POINT]).add("anchor_t", "long")
+    return entered.groupBy("user_id", "chunk").applyInArrow(tag, schema).withColumn(
+        "dropped", F.col("anchor_t").isNull())
 
-    key = F.struct(F.col("epoch_s").alias("t"), F.col("file_name").alias("f"),
-                   F.col("line_no").alias("l")) if order == TIME_ORDER else F.struct(
-        F.col("file_name").alias("f"), F.col("line_no").alias("l"),
-        F.col("epoch_s").alias("t"))
-
-    # 1. Running maximum of earlier times: within the chunk, then carried.
-    chunk_max = pts.groupBy("user_id", "_chunk").agg(F.max("epoch_s").alias("_cmax"))
-    earlier_chunks = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    carry_max = chunk_max.select("user_id", "_chunk",
-                                 F.max("_cmax").over(earlier_chunks).alias("_carry_max"))
-    w_before = Window.partitionBy("user_id", "_chunk").orderBy(*in_chunk_order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    w_upto = Window.partitionBy("user_id", "_chunk").orderBy(*in_chunk_order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    flagged = pts.join(carry_max, ["user_id", "_chunk"]).withColumn(
-        "_prev_max", F.greatest(F.max("epoch_s").over(w_before), F.col("_carry_max"))
-    ).withColumn(
-        "_start", F.col("_prev_max").isNull() | (F.col("epoch_s") - F.col("_prev_max") > span)
-    ).withColumn(
-        "_start_key", F.when(F.col("_start"), key)
-    ).withColumn(
-        "_burst_in_chunk", F.last("_start_key", ignorenulls=True).over(w_upto)
-    ).persist(StorageLevel.DISK_ONLY)
-
-    # 2. Carry the latest burst start into chunks that begin mid-burst.
-    chunk_start = flagged.groupBy("user_id", "_chunk").agg(
-        F.max("_start_key").alias("_last_start"))
-    carry_start = chunk_start.select(
-        "user_id", "_chunk",
-        F.last("_last_start", ignorenulls=True).over(earlier_chunks).alias("_carry_start"))
-    bursts = flagged.join(carry_start, ["user_id", "_chunk"]).withColumn(
-        "_burst", F.coalesce("_burst_in_chunk", "_carry_start")
-    ).select(
-        "user_id", "file_name", "line_no", "epoch_s", "latitude", "longitude", "pos",
-        F.col("_burst.t").alias("b_t"), F.col("_burst.f").alias("b_f"),
-        F.col("_burst.l").alias("b_l"),
-    )
-
-    # 3. Fold each burst for both entry states: bursts are spread over tasks by
-    #    their key (a hot user's bursts land on many tasks), sorted, and folded
-    #    many at a time.
-    sort_cols = [F.col("epoch_s"), F.col("file_name"), F.col("line_no")] if (
-        order == TIME_ORDER) else [F.col("file_name"), F.col("line_no")]
-    arranged = bursts.repartition(*[F.col(c) for c in _BURST_KEY]).sortWithinPartitions(
-        *[F.col(c) for c in _BURST_KEY], *sort_cols)
-    folded = arranged.mapInPandas(_fold_partitions(span, drop_boundary, order),
-                                  schema=_FOLD_SCHEMA)
-    # Read twice below (burst summaries and point rows): fold once.
-    folded = folded.persist(StorageLevel.DISK_ONLY)
-    summaries = folded.filter(F.col("is_summary"))
-    folded = folded.filter(~F.col("is_summary"))
-
-    if drop_boundary:
-        # 4. Entry state of each burst from the composition of earlier bursts.
-        summary = summaries.select("user_id", "b_t", "b_f", "b_l",
-                                   F.col("exit_closed").alias("fc"),
-                                   F.col("exit_open").alias("fo"))
-        bkey = [F.col("b_t"), F.col("b_f"), F.col("b_l")] if order == TIME_ORDER else [
-            F.col("b_f"), F.col("b_l")]
-        upto = Window.partitionBy("user_id").orderBy(*bkey).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        before = Window.partitionBy("user_id").orderBy(*bkey).rowsBetween(
-            Window.unboundedPreceding, -1)
-        is_swap = (F.col("fc") & ~F.col("fo")).cast("int")
-        is_const = F.col("fc") == F.col("fo")
-        s1 = summary.withColumn("_swaps_upto", F.sum(is_swap).over(upto)).withColumn(
-            "_swaps_before", F.coalesce(F.sum(is_swap).over(before), F.lit(0))
-        ).withColumn(
-            "_const", F.when(is_const, F.struct(F.col("_swaps_upto").alias("s"),
-                                                F.col("fc").alias("v")))
-        )
-        s2 = s1.withColumn("_last_const", F.last("_const", ignorenulls=True).over(before))
-        flips = F.when(F.col("_last_const").isNull(), F.col("_swaps_before")).otherwise(
-            F.col("_swaps_before") - F.col("_last_const.s"))
-        base = F.coalesce(F.col("_last_const.v"), F.lit(False))
-        entry = s2.select("user_id", "b_t", "b_f", "b_l",
-                          (base != ((flips % 2) == 1)).alias("_entry_open"))
-        chosen = folded.join(entry, ["user_id", "b_t", "b_f", "b_l"])
-        pick = F.col("_entry_open")
-    else:
-        chosen = folded
-        pick = F.lit(False)
 
-    def choose(name):
-        return F.when(pick, F.col(f"ao_{name}")).otherwise(F.col(f"ac_{name}"))
-
-    return chosen.select(
-        "user_id", "file_name", "line_no", "epoch_s", "latitude", "longitude", "pos",
-        choose("t").alias("anchor_t"), choose("f").alias("anchor_f"),
-        choose("l").alias("anchor_l"), choose("t").isNull().alias("dropped"),
-    )
-
-
-def summarize_sessions(tagged: DataFrame, order: str = TIME_ORDER) -> DataFrame:
+def sessionize(points: DataFrame, max_span_s: int = DEFAULT_MAX_SPAN_S,
+               drop_boundary: bool = True, order: str = TIME_ORDER) -> DataFrame:
     """One row per session: user_id, time_stamp (anchor time, double), duration
     (last kept point minus anchor, ms), latitude and longitude of the anchor,
-    num_points, seq_start (anchor position in file order, when known)."""
-    if order == TIME_ORDER:
-        key = F.struct("epoch_s", "file_name", "line_no")
-    else:
-        key = F.struct("file_name", "line_no")
-    kept = tagged.filter(~F.col("dropped"))
-    return kept.groupBy("user_id", "anchor_t", "anchor_f", "anchor_l").agg(
-        F.max_by("epoch_s", key).alias("_last_t"),
-        F.min_by(F.struct("latitude", "longitude", "pos"), key).alias("_first"),
-        F.count(F.lit(1)).alias("num_points"),
-    ).select(
+    num_points, seq_start (the anchor's place in file order; null in time order).
+
+    ``points`` needs the columns that :func:`tag_sessions` needs.
+    """
+    span, drop = int(max_span_s), bool(drop_boundary)
+    entered = _entered(points, span, drop, order)
+    kind = entered.schema["chunk"].dataType.simpleString()
+    chunk = pa.string() if kind == "string" else pa.int64()
+    part = pa.schema([("user_id", pa.string()), ("home", chunk), ("number", pa.int64()), ("chunk", chunk),
+                      ("anchor_t", pa.int64()), ("last_t", pa.int64()), ("latitude", pa.float64()),
+                      ("longitude", pa.float64()), ("place", pa.int64()), ("num_points", pa.int64())])
+
+    def fold(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        user, own_chunk = (k.as_py() for k in key)
+        open_, number, before = None, 0, None
+        for batch in batches:
+            if before is None:
+                before, anchor = batch["before"][0].as_py(), batch["anchor"][0].as_py()
+                if anchor is not None:
+                    open_ = [user, batch["home"][0].as_py(), None, own_chunk, anchor, None, None, None, None, 0]
+            stretch = _Stretch(batch["epoch_s"].to_pylist(), span, drop)
+            done = []
+            for first, end, anchor in stretch.sessions(0, open_ and open_[4]):
+                if open_ is None:
+                    open_ = [user, own_chunk, number, own_chunk, anchor, None, batch["latitude"][first].as_py(),
+                             batch["longitude"][first].as_py(), before + first + 1, 0]
+                    number += 1
+                if end > first:
+                    open_[5], open_[9] = stretch.times[end - 1], open_[9] + end - first
+                if end < len(batch):
+                    done.append(open_)
+                    open_ = None
+            before += len(batch)
+            yield rows(done)
+        if open_ is not None:  # may go on in the next chunk, which doesn't know its number
+            open_[2] = None
+            yield rows([open_])
+
+    def rows(parts: list[list]) -> pa.RecordBatch:
+        parts = [x for x in parts if x[9]]
+        columns = zip(*parts) if parts else [[]] * len(part)
+        return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, part)], schema=part)
+
+    parts = entered.groupBy("user_id", "chunk").applyInArrow(
+        fold, f"user_id string, home {kind}, number long, chunk {kind}, anchor_t long, last_t long, "
+              "latitude double, longitude double, place long, num_points long")
+    begun = [F.min_by(c, "chunk").alias(c) for c in ("latitude", "longitude", "place")]
+    whole = parts.groupBy("user_id", "home", "number").agg(
+        F.max("anchor_t").alias("anchor_t"), F.max_by("last_t", "chunk").alias("last_t"), *begun,
+        F.sum("num_points").alias("num_points"))
+    return whole.select(
         "user_id",
-        F.col("_first.pos").alias("seq_start"),
+        (F.col("place") if order == FILE_ORDER else F.lit(None).cast("long")).alias("seq_start"),
         F.col("anchor_t").cast("double").alias("time_stamp"),
-        ((F.col("_last_t") - F.col("anchor_t")) * 1000).cast("double").alias("duration"),
-        F.col("_first.latitude").alias("latitude"),
-        F.col("_first.longitude").alias("longitude"),
-        "num_points",
-    )
-
-
-def sessionize(points: DataFrame, max_span_s: int = DEFAULT_MAX_SPAN_S,
-               drop_boundary: bool = True, order: str = TIME_ORDER) -> DataFrame:
-    """Points to sessions (see the module notes)."""
-    return summarize_sessions(tag_sessions(points, max_span_s, drop_boundary, order), order)
+        ((F.col("last_t") - F.col("anchor_t")) * 1000).cast("double").alias("duration"),
+        "latitude", "longitude", "num_points")

@@ -162,3 +162,14 @@ def test_bursts_split_across_arrow_batches(spark, drop, file_order):
         spark.conf.set(key, old)
     pts = [(r[0], r[3], r[2], r[1]) for r in rows]
     assert got == _model(pts, 300, drop, file_order)
+
+
+@pytest.mark.parametrize("drop", [True, False])
+def test_a_trace_without_gaps_is_worked_on_by_day(spark, drop):
+    times = [BASE + 7 * i for i in range(60_000)]  # almost five days
+    points = _points(spark, _seq("A", times))
+    got = sessions.sessionize(points, drop_boundary=drop)
+    rows = sorted((r.user_id, int(r.time_stamp), int(r.duration), int(r.num_points)) for r in got.collect())
+    assert rows == _model([("A", "f.plt", i, t) for i, t in enumerate(times)], 300, drop, False)
+    read = sessions._entered(points, 300, drop, sessions.TIME_ORDER).groupBy("chunk").count().collect()
+    assert sorted(r["count"] for r in read)[-1] <= 86400 // 7 + 1 and len(read) == 5
