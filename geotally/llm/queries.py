@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geotally.llm import (licenses, near_duplicates, packing, piece_bpe, repeated_lines,
                           repeated_passages, repetition, secret_scan, token_alignment,
                           token_files, url_rules, vector_graph)
+from geotally.llm.tables import literal_table
 from geotally.session import work_dir
 
 #: Ids of the vocabulary in byte_bpe_50k.json.
@@ -100,7 +101,7 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of the crawl's rules on the url of every page."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    rules = spark.createDataFrame(CRAWL_RULES, "entry string, verdict string")
+    rules = literal_table(spark, CRAWL_RULES, ["entry", "verdict"])
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 

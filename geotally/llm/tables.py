@@ -1,11 +1,18 @@
-"""Intermediate tables in the shared folder, and connected components."""
+"""Small tables from values, intermediate tables in the shared folder, and
+connected components."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def literal_table(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
+    """A short table whose values are part of the plan."""
+    values = [F.struct(*[F.lit(x).alias(n) for x, n in zip(row, names)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*values)))
+
+
 def stored(table: DataFrame, path: str) -> DataFrame:
     """Write a table and read it back, so that later steps neither repeat its
     work nor depend on the executors that did it."""

@@ -53,6 +53,31 @@ def test_license_notices(spark):
     assert len(rows) == len(texts) and scan_licenses(table.limit(0)).collect() == []
 
 
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute,
+sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished
+to do so, subject to the following conditions: The above copyright notice and this permission notice
+shall be included in all copies or substantial portions of the Software."""
+WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED"""
+
+
+def test_license_texts_from_a_table(spark):
+    rows = [("mit-full", MIT_TEXT, "sublicense, and/or sell copies of the Software", False),
+            ("as-is", WARRANTY, "as is", False), ("as-is", WARRANTY, "as is", False),
+            ("never", WARRANTY, "not in the text", False), ("empty", "", "", False)]
+    rows += [(f"l{i}", f"license number{i} of many", f"number{i} of", False) for i in range(300)]
+    licenses = spark.createDataFrame(rows, "label string, text string, phrase string, is_name boolean")
+    texts = [f"x = 1\n# {MIT_TEXT}\n{WARRANTY}", MIT_TEXT.replace("sell", "rent"), MIT_TEXT.replace("notice", "note"),
+             "and/or sell copies of the Software", "License number7 of many, license number299 of few",
+             f"{MIT_TEXT} " * 50, "as is " * 5000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in scan_licenses(table.union(table.where("doc_id = 0")), licenses).collect()}
+    assert found == {0: "as-is,mit-full", 1: "", 2: "mit-full", 3: "", 4: "l7", 5: "mit-full", 6: ""}
+    assert scan_licenses(table.union(table), licenses).count() == 2 * len(texts)
+    assert {r.labels for r in scan_licenses(table, licenses.limit(0)).collect()} == {""}
+
+
 def _verdict(url: str | None, rules: list[tuple[str, str]]) -> tuple:
     rest = url.split("://", 1)[1] if url and "://" in url else ""
     host = re.match(r"[^/?#]*", rest)[0]
