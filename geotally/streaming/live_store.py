@@ -1,8 +1,9 @@
 """Incremental upserts of streamed reports into the interaction store.
 
 The store is append-only: the existing write history plus one folder of
-accepted reports per micro-batch.  For each batch only the keys it touches
-are looked up in the history; each key whose winner changes yields a
+accepted reports per micro-batch.  All of them are kept apart by the week of
+their time stamp, which is part of the key, so a batch reads the weeks of its own
+reports and not the whole history; each key whose winner changes yields a
 retraction of the old row (sign -1) and an insertion of the new one
 (sign +1).  Reports are maintained from those signed rows as mergeable
 aggregates (row count, sum and count of durations, NaN and infinity
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geotally.operators import store
 from geotally.schemas import INTERACTION_COLUMNS
@@ -27,8 +29,9 @@ AGG_FIELDS = ["n_rows", "n_val", "part", "n_nan", "n_pinf", "n_ninf"]
 # Powers of two that one scale covers; a double has 53 significant bits.
 SCALE_BITS, DOUBLE_BITS = 8, 53
 SMALLEST_SCALE = -120
-# Largest batch key set that is broadcast to the history lookup.
-BROADCAST_KEYS = 2_000_000
+WEEK_S = 7 * 86400
+# Time stamps beyond this week, before 1970 or not a number share one folder.
+LAST_WEEK = 10_000
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -47,6 +50,12 @@ def report_writes(accepted: DataFrame) -> DataFrame:
     )
 
 
+def week(time_stamp: Column) -> Column:
+    """The week that a key's time stamp falls in, counted from 1970."""
+    inside = (time_stamp >= 0) & (time_stamp < LAST_WEEK * WEEK_S)
+    return F.when(inside, F.floor(time_stamp / WEEK_S)).otherwise(LAST_WEEK).cast("int")
+
+
 def _winners(writes: DataFrame) -> DataFrame:
     """Latest write per key, keeping its order."""
     return writes.groupBy(*KEY).agg(
@@ -58,14 +67,10 @@ def signed_changes(history: DataFrame, batch_writes: DataFrame) -> DataFrame:
     """Signed rows (-1 old winner, +1 new winner) for keys whose winner changes.
 
     ``history`` and ``batch_writes`` both carry the interaction columns and
-    ``_order``.  Only history rows of keys present in the batch are read
-    (the batch's key set is broadcast when its size allows).
+    ``_order``.  Only history rows of keys present in the batch are compared.
     """
     new = _winners(batch_writes)
-    keys = new.select(*KEY)
-    n_keys = keys.count()
-    lookup = F.broadcast(keys) if n_keys <= BROADCAST_KEYS else keys
-    old = _winners(history.join(lookup, KEY, "left_semi"))
+    old = _winners(history.join(batch_writes.select(*KEY), KEY, "left_semi"))
     o = old.select(*KEY, *[F.col(v).alias(f"o_{v}") for v in VALUES],
                    F.col("_order").alias("o_order"))
     both = new.join(o, KEY, "left")
@@ -138,7 +143,8 @@ def mean_duration(agg: DataFrame, group: list[str]) -> DataFrame:
 class LiveStore:
     """Folder layout and per-batch upsert of one streaming store.
 
-    ``base`` holds ``reports/batch=<n>`` (accepted reports of batch ``n``),
+    ``base`` holds ``history`` (the store's writes when the stream first ran, by
+    week), ``reports/batch=<n>`` (accepted reports of batch ``n``),
     ``changes/batch=<n>`` (rows that they added and replaced) and ``agg/batch=<n>``
     (the maintained aggregate after batch ``n``).
     """
@@ -157,28 +163,43 @@ class LiveStore:
     def agg_dir(self) -> str:
         return f"{self.base}/agg"
 
-    def history_before(self, batch_id: int) -> DataFrame:
-        hist = self.store_writes
+    def _write(self, writes: DataFrame, path: str) -> None:
+        # Rebalanced, so that a week gets as many files as its size needs.
+        by_week = writes.withColumn("week", week(F.col("time_stamp"))).hint("rebalance", "week")
+        by_week.write.mode("overwrite").partitionBy("week").parquet(path)
+
+    def _read(self, path: str, *folders: str) -> DataFrame:
+        # The schema is given: a batch without accepted reports leaves no file.
+        schema = T.StructType([*self.store_writes.schema, *(T.StructField(f, T.IntegerType()) for f in folders)])
+        return self.spark.read.schema(schema).parquet(path)
+
+    def history_before(self, batch_id: int, weeks: list[int]) -> DataFrame:
+        """Writes to the given weeks before a batch."""
+        path = f"{self.base}/history"
+        if not path_exists(self.spark, path + "/_SUCCESS"):
+            self._write(self.store_writes, path)
+        history = self._read(path, "week").where(F.col("week").isin(weeks))
         if batch_id > 0:
-            earlier = self.spark.read.parquet(self.reports_dir).filter(
-                F.col("batch") < F.lit(batch_id)).drop("batch")
-            hist = hist.unionByName(earlier)
-        return hist
+            earlier = self._read(self.reports_dir, "batch", "week").where(
+                (F.col("batch") < batch_id) & F.col("week").isin(weeks))
+            history = history.unionByName(earlier.drop("batch"))
+        return history.drop("week")
 
     def apply(self, accepted: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's reports and return its signed changes."""
         path = f"{self.reports_dir}/batch={batch_id}"
-        report_writes(accepted).write.mode("overwrite").parquet(path)
-        batch_writes = self.spark.read.parquet(path)
+        self._write(report_writes(accepted), path)
+        batch_writes = self._read(path, "week")
+        weeks = [r.week for r in batch_writes.select("week").distinct().collect()]
         changes = f"{self.base}/changes/batch={batch_id}"
-        signed_changes(self.history_before(batch_id), batch_writes).write.mode("overwrite").parquet(changes)
+        signed_changes(self.history_before(batch_id, weeks), batch_writes).write.mode("overwrite").parquet(changes)
         return self.spark.read.parquet(changes)
 
     def all_writes(self) -> DataFrame:
         """The store's writes and all reports that were streamed in."""
         if not path_exists(self.spark, self.reports_dir):
             return self.store_writes
-        return self.store_writes.unionByName(self.spark.read.parquet(self.reports_dir).drop("batch"))
+        return self.store_writes.unionByName(self._read(self.reports_dir, "batch", "week").drop("batch", "week"))
 
     def previous_aggregate(self, batch_id: int, initial) -> DataFrame:
         if batch_id == 0:

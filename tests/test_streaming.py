@@ -11,6 +11,7 @@ from geotally.operators import reports
 from geotally.operators.nearest import nearest_city
 from geotally.plans import analytics, ingest
 from geotally.streaming import ingest as stream_ingest
+from geotally.streaming.live_store import WEEK_S, LiveStore
 
 from conftest import TABLES, assert_same_rows
 
@@ -90,3 +91,29 @@ def test_reject_counts_and_enrichment_streams(spark, split_root, out_dir):
     accepted = ingest.accepted_batch(spark, split_root)
     assert enriched.count() == accepted.count()
     assert enriched.select("report_id").distinct().count() == accepted.count()
+
+
+def test_a_batch_reads_only_the_weeks_of_its_reports(spark, out_dir):
+    writes = [("a", float(w * WEEK_S), 1.0, 0.0, 0.0, 1) for w in range(2800, 2840)]
+    writes += [("a", t, 1.0, 0.0, 0.0, 1) for t in (-5.0, float("nan"), float("inf"), 1e300)]
+    history = spark.createDataFrame(writes, "user_id string, time_stamp double, duration double, latitude double, "
+                                            "longitude double, _order int").withColumn(
+        "_order", F.col("_order").cast("decimal(38,0)"))
+    live = LiveStore(spark, out_dir, history)
+    kind = "report_id long, received_at timestamp, user_id string, time_stamp double, duration double, " \
+           "latitude double, longitude double"
+
+    def changes(rows, batch_id):
+        reports = spark.createDataFrame([(10 * batch_id + i, None, *r, 0.0, 0.0) for i, r in enumerate(rows)], kind)
+        reports = reports.withColumn("received_at", F.lit("2024-05-01").cast("timestamp"))
+        return sorted((str(r.time_stamp), r.duration, r.sign) for r in live.apply(reports, batch_id).collect())
+
+    t = 2801.0 * WEEK_S
+    assert changes([("a", t, 2.0), ("a", t + 1, 3.0)], 0) == [(str(t), 1.0, -1), (str(t), 2.0, 1), (str(t + 1), 3.0, 1)]
+    assert changes([], 1) == []
+    assert changes([("a", t + 1, 4.0), ("a", float("nan"), 5.0)], 2) == [
+        (str(t + 1), 3.0, -1), (str(t + 1), 4.0, 1), ("nan", 1.0, -1), ("nan", 5.0, 1)]
+    plan = live.history_before(2, [2801])._jdf.queryExecution().executedPlan().toString()
+    scans = [line.split("PartitionFilters:")[1] for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) == 2 and all("week#" in filters.split("PushedFilters:")[0] for filters in scans)
+    assert live.all_writes().count() == len(writes) + 4
