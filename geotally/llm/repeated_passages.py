@@ -1,11 +1,17 @@
-"""Passages that repeat across documents, found from few places of each text.
+"""Passages that repeat across documents, found with a sparse suffix array.
 
 Every stretch of ``least_words`` words has a minimiser in its first WINDOW
 words: the place with the least hash among its neighbouring word groups. Equal
-stretches select equal places, so they meet by a hash of the words that follow
-there, their opening. Neighbouring stretches with one minimiser form a run.
-Where all runs with an opening are equal, they repeat as a whole; where they
-differ, their stretches are compared one by one.
+stretches select equal places, so only the suffixes that begin at minimisers are
+kept. They are sorted across the cluster, and each is compared with its
+neighbours. The order is by hashes of words, not by letters: first by the opening,
+the words that follow the minimiser in all of its stretches, then by the run, all
+stretches with this minimiser. Suffixes with equal beginnings are neighbours
+either way.
+
+Neighbours with equal openings are a match, which is extended left and right. Where
+all runs with an opening are equal, the match covers them whole. Where they differ,
+it is extended word by word, to every stretch of the run.
 """
 
 from __future__ import annotations
@@ -14,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotally.llm.tables import stored
@@ -68,6 +74,49 @@ def _runs(documents: DataFrame, least_words: int) -> DataFrame:
     return documents.mapInArrow(find, "doc_id long, start int, stretches int, opening long, run long")
 
 
+def _matching_neighbours(runs: DataFrame) -> DataFrame:
+    """Sort all suffixes and keep those that share their opening with a neighbour.
+
+    Adds part, the number of the sorted range that a suffix lies in. The neighbours
+    of a range's first and last suffix lie in other ranges, so these two always stay.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, matches = None, True
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if last is not None:
+                batch = pa.concat_batches([last, batch])
+            opening = batch.column("opening").to_numpy()
+            equal = np.concatenate([[matches], opening[1:] == opening[:-1], [False]])
+            kept = equal[:-1] | equal[1:]
+            # The last suffix waits for the next batch, where its neighbour is.
+            last, matches = batch.slice(len(kept) - 1), kept[-1]
+            yield batch.slice(0, len(kept) - 1).filter(pa.array(kept[:-1]))
+        if last is not None:
+            yield last
+
+    order = ["opening", "run", "doc_id", "start"]
+    ordered = runs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "part", F.spark_partition_id())
+    return ordered.mapInArrow(compare, ordered.schema)
+
+
+def _parts() -> list[Column]:
+    """The sorted ranges that hold a group of suffixes."""
+    return [F.min("part").alias("first_part"), F.max("part").alias("last_part")]
+
+
+def _join_by_part(suffixes: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join suffixes with the one row that ``groups`` has for each key.
+
+    A group's row is repeated for each sorted range with suffixes of the group, so
+    that no task gets more of a common group than one range holds.
+    """
+    parts = groups.withColumn("part", F.explode(F.sequence("first_part", "last_part")))
+    return suffixes.join(parts.drop("first_part", "last_part"), [key, "part"])
+
+
 def _stretches(texts: DataFrame, runs: DataFrame, least_words: int) -> DataFrame:
     """The hash of every stretch of ``runs`` (run, doc_id, start, stretches), with
     its number in the run."""
@@ -113,12 +162,13 @@ def find_passages(documents: DataFrame, folder: str, least_words: int = 50) -> D
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(
         "doc_id is not null and text is not null")
     runs = stored(_runs(texts, least_words), f"{folder}/runs")
-    openings = (runs.groupBy("opening")
+    matches = stored(_matching_neighbours(runs), f"{folder}/matches")
+    openings = (matches.groupBy("opening")
                 .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"),
-                     (F.min("run") < F.max("run")).alias("differ"))
+                     (F.min("run") < F.max("run")).alias("differ"), *_parts())
                 .where("source_id < last_id").drop("last_id"))
-    shared = stored(runs.join(openings, "opening").where("differ or source_id < doc_id").drop("opening"),
-                    f"{folder}/shared")
+    shared = stored(_join_by_part(matches, openings, "opening").where("differ or source_id < doc_id")
+                    .drop("opening"), f"{folder}/shared")
     alike = shared.where("not differ").select(
         "doc_id", F.col("start").alias("first"), (F.col("start") + F.col("stretches") - 1).alias("last"),
         "source_id")
@@ -127,15 +177,16 @@ def find_passages(documents: DataFrame, folder: str, least_words: int = 50) -> D
     differing = shared.where("differ").drop("source_id")
     earliest = differing.groupBy("run").agg(
         F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"),
-        F.min("stretches").alias("stretches"))
+        F.min("stretches").alias("stretches"), *_parts())
     stretches = stored(_stretches(texts, earliest, least_words), f"{folder}/stretches")
     sources = stretches.groupBy("stretch").agg(F.min("doc_id").alias("source_id"))
     repeated = F.when(F.col("source_id") < F.col("doc_id"), F.col("number"))
-    parts = stretches.join(sources, "stretch").groupBy("run").agg(
+    extents = stretches.join(sources, "stretch").groupBy("run").agg(
         F.min("doc_id").alias("earliest_id"), F.min("source_id").alias("source_id"),
         F.min(repeated).alias("low"), F.max(repeated).alias("high"))
+    extents = extents.join(earliest.select("run", "first_part", "last_part"), "run")
     whole = F.col("doc_id") > F.col("earliest_id")
-    found = alike.union(differing.join(parts, "run").select(
+    found = alike.union(_join_by_part(differing, extents, "run").select(
         "doc_id", (F.col("start") + F.when(whole, 0).otherwise(F.col("low"))).alias("first"),
         (F.col("start") + F.when(whole, F.col("stretches") - 1).otherwise(F.col("high"))).alias("last"),
         "source_id").where("first is not null"))

@@ -82,3 +82,21 @@ def test_odd_rows(spark):
     empty = table.limit(0)
     found = find_passages(empty, work_dir(spark, "t"))
     assert found.collect() == [] and remove_passages(empty, found).collect() == []
+
+
+def test_common_passage_spread_over_many_sorted_ranges(spark):
+    rng = random.Random(8)
+    word = lambda: f"w{rng.randrange(10 ** 6)}"
+    passage = [word() for _ in range(60)]
+    rows = [(i, " ".join([word(), word(), *passage[i % 3:], word()])) for i in range(300)]
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3", "spark.sql.adaptive.enabled": "false",
+                "spark.sql.shuffle.partitions": "12"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        table = spark.createDataFrame(rows, "doc_id long, text string")
+        _check(rows, find_passages(table, work_dir(spark, "t")).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
