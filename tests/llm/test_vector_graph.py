@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from geotally.llm import queries
-from geotally.llm.vector_graph import nearest_vectors
+from geotally.llm.vector_graph import SHARD_VECTORS, nearest_vectors
 from geotally.session import work_dir
 
 
@@ -43,6 +44,29 @@ def test_recall_on_embeddings(spark, data_root):
     assert _recall(queries.nearest_embeddings(spark, folder).collect(), _nearest(rows)) >= 0.95
 
 
+def test_recall_in_several_full_shards(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((300, 32))
+    vectors = (centres[rng.integers(0, 300, 3 * SHARD_VECTORS)]
+               + 0.6 * rng.standard_normal((3 * SHARD_VECTORS, 32))).astype(np.float32)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = nearest_vectors(table, work_dir(spark, "t")).collect()
+    assert _recall(found, _nearest([(i, v.tolist()) for i, v in enumerate(vectors)])) >= 0.9
+
+
+def test_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.standard_normal(3 + i // 50 % 2).tolist()) for i in range(600)] + [(650, [1.0] * 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_vectors(table, work_dir(spark, "t"), shard_vectors=100).collect()
+    lengths = {i: len(v) for i, v in rows}
+    assert all(lengths[r.query_id] == lengths[r.vec_id] for r in found)
+    for length in (3, 4):
+        same = [(i, v) for i, v in rows if len(v) == length]
+        assert _recall([r for r in found if lengths[r.query_id] == length], _nearest(same)) >= 0.95
+    assert 650 not in {r.query_id for r in found}
+
+
 def test_many_equal_vectors_in_several_shards(spark):
     rng = np.random.default_rng(2)
     same = [1.0, 2.0, 0.5, 0.0]
