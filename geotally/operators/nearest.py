@@ -19,7 +19,10 @@ Plan (no cross join, the fact table is never shuffled by city):
    the distance from the cell's centre to the nearest city.  Any point of the cell is within ``h`` (half the cell's
    diagonal) of the centre, so its nearest city, and every tie, lies within
    ``r + 2h``; boxes that begin farther out are left.
-4. The points are joined to their cell's candidate list (broadcast when the
+4. Where cities are dense, a cell has many candidates.  Its occupied parts then
+   descend as smaller cells, until no list is long: the work for a point does not
+   grow with the number of cities around it.
+5. The points are joined to their cell's candidate list (broadcast when the
    measured size of the list table allows it, a shuffle join with adaptive
    skew splitting otherwise) and take ``array_min`` over it.
 """
@@ -27,6 +30,7 @@ Plan (no cross join, the fact table is never shuffled by city):
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +46,16 @@ FAN = 8
 LARGEST_CELLED = 1e12
 #: Room for rounding, as a share of a distance.
 SLACK = 1e-12
+#: A cell with more candidates is cut, into parts that should have about ``FEW_CANDIDATES``.
+MANY_CANDIDATES, FEW_CANDIDATES = 32, 8
+#: Cells are halved at most this often, and only where doubles can tell the halves apart.
+MOST_HALVINGS, LARGEST_HALVED = 20, 1e8
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Rough width of one candidate-list row plus one candidate, for the size check.
 CELL_ROW_BYTES = 48
 CANDIDATE_BYTES = 96
 
+AREA, CELL = ["_alat", "_alon"], ["_clat", "_clon", "_halvings"]
 CITY_OUT = ["city_name", "city_country", "city_latitude", "city_longitude", "distance_sq"]
 
 
@@ -106,18 +115,20 @@ def _distance(lat: Column, lon: Column) -> Column:
 
 
 def city_candidates(cells: DataFrame, leaves: DataFrame, above: list[DataFrame],
-                    cell_degrees: float) -> DataFrame:
-    """Candidate list per occupied cell: ``_clat, _clon, _cands``.
+                    cell_degrees: float | Column) -> DataFrame:
+    """Candidate list ``_cands`` per occupied cell, beside the columns of ``cells``.
 
-    ``cells`` holds the distinct centres ``_clat, _clon``; the boxes are those of
+    ``cells`` holds the distinct centres ``_clat, _clon``, and what the width
+    ``cell_degrees`` is taken from if cells differ in it; the boxes are those of
     :func:`box_tree`.
     """
-    diagonal, lat, lon = math.sqrt(2.0) * cell_degrees, F.col("_clat"), F.col("_clon")
+    diagonal, lat, lon = F.lit(math.sqrt(2.0)) * cell_degrees, F.col("_clat"), F.col("_clon")
+    cell = cells.columns
 
     def reach(bound: Column) -> Column:
-        return bound + F.lit(diagonal) + F.lit(SLACK) * (F.lit(1.0) + bound)
+        return bound + diagonal + F.lit(SLACK) * (F.lit(1.0) + bound)
 
-    at = cells.select("_clat", "_clon", F.lit(0).alias("strip"), F.lit(0).alias("tile"),
+    at = cells.select(*cell, F.lit(0).alias("strip"), F.lit(0).alias("tile"),
                       F.lit(float("inf")).alias("_bound"))
     for number, level in enumerate(reversed(above)):
         boxes = level.select("strip", "tile", "boxes")
@@ -126,27 +137,97 @@ def city_candidates(cells: DataFrame, leaves: DataFrame, above: list[DataFrame],
         # The bound belongs to the cell, so it is taken before its boxes become rows.
         known = F.array_min(F.transform("boxes", lambda x: distance_squared(
             lat, lon, x.site.latitude, x.site.longitude)))
-        found = found.select("_clat", "_clon", F.least("_bound", F.sqrt(known)).alias("_bound"), "boxes")
-        found = found.select("_clat", "_clon", "_bound", F.inline("boxes"))
+        found = found.select(*cell, F.least("_bound", F.sqrt(known)).alias("_bound"), "boxes")
+        found = found.select(*cell, "_bound", F.inline("boxes"))
         zero = F.lit(0.0)
         near = _distance(F.greatest(F.col("south") - lat, lat - F.col("north"), zero),
                          F.greatest(F.col("west") - lon, lon - F.col("east"), zero))
-        at = found.filter(near <= reach(F.col("_bound"))).select("_clat", "_clon", "strip", "tile", "_bound")
+        at = found.filter(near <= reach(F.col("_bound"))).select(*cell, "strip", "tile", "_bound")
     leaves = leaves.select("strip", "tile", "cities")
     near = at.join(leaves if above else F.broadcast(leaves), ["strip", "tile"]).select(
-        "_clat", "_clon", "_bound", F.explode("cities").alias("_city")).withColumn(
+        *cell, "_bound", F.explode("cities").alias("_city")).withColumn(
         "d", _distance(F.col("_city.latitude") - lat, F.col("_city.longitude") - lon))
-    near = near.filter(F.col("d") <= reach(F.col("_bound"))).groupBy("_clat", "_clon").agg(
+    near = near.filter(F.col("d") <= reach(F.col("_bound"))).groupBy(*cell).agg(
         F.min("d").alias("_r"), F.collect_list(F.struct("d", F.col("_city").alias("city"))).alias("_near"))
-    return near.select("_clat", "_clon", F.transform(
+    return near.select(*cell, F.transform(
         F.filter("_near", lambda x: x.d <= reach(F.col("_r"))), lambda x: x.city).alias("_cands"))
 
 
-def _centre(value: str, cell_degrees: float) -> Column:
+def _centre(value: Column, width: Column) -> Column:
     """Centre of the grid cell that a coordinate falls in."""
-    value = F.col(value)
     return F.when(F.abs(value) < LARGEST_CELLED,
-                  (F.floor(value / cell_degrees) + F.lit(0.5)) * cell_degrees).otherwise(value)
+                  (F.floor(value / width) + F.lit(0.5)) * width).otherwise(value)
+
+
+def _width(cell_degrees: float) -> Column:
+    """Width of a cell: that of its area, halved some times."""
+    return F.lit(cell_degrees) / F.pow(F.lit(2.0), F.col("_halvings"))
+
+
+def _in_areas(points: DataFrame, lat: str, lon: str, cell_degrees: float) -> DataFrame:
+    """Add the area of each point, a cell of full width; null without usable coordinates."""
+    ok = is_finite(F.col(lat)) & is_finite(F.col(lon))
+    return points.withColumns({name: F.when(ok, _centre(F.col(value), F.lit(cell_degrees)))
+                               for name, value in zip(AREA, (lat, lon))})
+
+
+def _in_cells(points: DataFrame, lat: str, lon: str, cell_degrees: float) -> DataFrame:
+    """Add the cell of each point, given its area and ``_halvings``."""
+    return points.withColumns({name: F.when(F.col(area).isNotNull(), _centre(F.col(value), _width(cell_degrees)))
+                               for name, area, value in zip(CELL, AREA, (lat, lon))})
+
+
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _crowded_areas(lists: DataFrame) -> DataFrame:
+    """Areas in which a cell has many candidates, and how often to halve their cells."""
+    length = F.size("_cands")
+    more = F.ceil(F.log2(length / FEW_CANDIDATES) / 2).cast("int")
+    return lists.filter((length > MANY_CANDIDATES) & (F.col("_halvings") < MOST_HALVINGS) & (
+        F.greatest(*map(F.abs, AREA)) < LARGEST_HALVED)).groupBy(*AREA).agg(
+        F.least(F.max(F.col("_halvings") + more), F.lit(MOST_HALVINGS)).alias("_halvings"))
+
+
+def _small(table: DataFrame, n_bytes: int, broadcast_bytes: int) -> DataFrame:
+    return F.broadcast(table) if n_bytes <= broadcast_bytes else table
+
+
+def short_lists(places: DataFrame, sites: DataFrame, cell_degrees: float, path: str,
+                broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, DataFrame | None]:
+    """Candidate lists of all cells with a place, and the areas whose cells are halved.
+
+    ``places`` holds latitude and longitude.  The lists come with the columns in
+    ``CELL``; areas with ``_last``, how often their cells are halved, or None without any.
+    """
+    spark = places.sparkSession
+    leaves, above = box_tree(sites, sites.count())
+    places = _in_areas(places, "latitude", "longitude", cell_degrees).filter(F.col(AREA[0]).isNotNull())
+    lists, halved, areas_bytes = [], None, 0
+    cells = places.withColumn("_halvings", F.lit(0))
+    while True:
+        cells = _in_cells(cells, "latitude", "longitude", cell_degrees).select(*AREA, *CELL).distinct()
+        # Few and small, but each takes work: deal them to all tasks.
+        cells = cells.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        lists.append(_stored(city_candidates(cells, leaves, above, _width(cell_degrees)),
+                             f"{path}/candidates-{len(lists)}"))
+        crowded = _crowded_areas(lists[-1])
+        n_crowded = crowded.count()
+        if not n_crowded:
+            break
+        # Areas that are cut again are among those that were cut first.
+        areas_bytes = areas_bytes or n_crowded * CELL_ROW_BYTES
+        halved = crowded if halved is None else halved.unionByName(crowded)
+        cells = places.join(_small(crowded, areas_bytes, broadcast_bytes), AREA)
+    if halved is None:
+        return lists[0].select(*CELL, "_cands"), None
+    halved = _stored(halved.groupBy(*AREA).agg(F.max("_halvings").alias("_last")), path + "/halved")
+    halved = _small(halved, areas_bytes, broadcast_bytes)
+    cands = reduce(DataFrame.unionByName, lists).join(halved, AREA, "left").filter(
+        F.col("_halvings") == F.coalesce("_last", F.lit(0)))
+    return cands.select(*CELL, "_cands"), halved
 
 
 def nearest_city(points: DataFrame, cities: DataFrame, lat: str = "latitude",
@@ -157,42 +238,30 @@ def nearest_city(points: DataFrame, cities: DataFrame, lat: str = "latitude",
 
     One output row per input row, duplicates included.  ``cities`` needs
     name, country, latitude and longitude.  The coordinates are read once to
-    find the occupied cells and once for the join.  If ``points`` takes much work,
-    write it first, or name a plain table with at least its coordinates as
-    ``places``.  The size of the candidate lists decides whether the final join
-    broadcasts them.
+    find the occupied cells, once more for each time that cells are cut, and once for
+    the join.  If ``points`` takes much work, write it first, or name a plain table
+    with at least its coordinates as ``places``.  The size of the candidate lists
+    decides whether the final join broadcasts them.
     """
-    spark, cell = points.sparkSession, float(cell_degrees)
-    ok = is_finite(F.col(lat)) & is_finite(F.col(lon))
-    centres = {"_clat": F.when(ok, _centre(lat, cell)), "_clon": F.when(ok, _centre(lon, cell))}
-    path = work_dir(spark, "nearest-city")
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{path}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{path}/{name}")
-
-    sites = stored(_sites(cities), "sites")
-    leaves, above = box_tree(sites, sites.count())
-    cells = (points if places is None else places).select(
-        *[x.alias(name) for name, x in centres.items()]).filter("_clat is not null").distinct()
-    # Few and small, but each takes work: deal them to all tasks.
-    cells = cells.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cands = stored(city_candidates(cells, leaves, above, cell), "candidates")
+    cell, path = float(cell_degrees), work_dir(points.sparkSession, "nearest-city")
+    sites = _stored(_sites(cities), path + "/sites")
+    places = (points if places is None else places).select(
+        F.col(lat).alias("latitude"), F.col(lon).alias("longitude"))
+    cands, halved = short_lists(places, sites, cell, path, broadcast_bytes)
     size = cands.agg(F.count("_clat").alias("rows"), F.sum(F.size("_cands")).alias("items")).first()
-    est_bytes = size["rows"] * CELL_ROW_BYTES + (size["items"] or 0) * CANDIDATE_BYTES
-    lookup = F.broadcast(cands) if est_bytes <= broadcast_bytes else cands
+    lookup = _small(cands, size["rows"] * CELL_ROW_BYTES + (size["items"] or 0) * CANDIDATE_BYTES, broadcast_bytes)
+    placed = _in_areas(points, lat, lon, cell)
+    if halved is not None:
+        placed = placed.join(halved, AREA, "left")
+    placed = placed.withColumn("_halvings", F.lit(0) if halved is None else F.coalesce("_last", F.lit(0)))
 
     plat, plon = F.col(lat), F.col(lon)
     best = F.array_min(F.transform("_cands", lambda c: F.struct(
         distance_squared(plat, plon, c["latitude"], c["longitude"]).alias("d"),
         c["name"].alias("name"), c["country"].alias("country"),
         c["latitude"].alias("latitude"), c["longitude"].alias("longitude"))))
-    return points.withColumns(centres).join(lookup, ["_clat", "_clon"], "left").withColumn(
-        "_best", best).select(
-        *points.columns,
-        F.col("_best.name").alias("city_name"),
-        F.col("_best.country").alias("city_country"),
-        F.col("_best.latitude").alias("city_latitude"),
-        F.col("_best.longitude").alias("city_longitude"),
-        F.col("_best.d").alias("distance_sq"),
-    )
+    # A generator takes the best city once; a plain column would be worked out for each field.
+    return _in_cells(placed, lat, lon, cell).join(lookup, CELL, "left").select(
+        *points.columns, F.inline_outer(F.array(best)).alias(
+            "distance_sq", "city_name", "city_country", "city_latitude", "city_longitude")).select(
+        *points.columns, *CITY_OUT)

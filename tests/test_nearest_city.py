@@ -8,7 +8,8 @@ import random
 import numpy as np
 import pytest
 
-from geotally.operators.nearest import _sites, box_tree, city_candidates, nearest_city
+from geotally.operators.nearest import (
+    MANY_CANDIDATES, _sites, box_tree, city_candidates, nearest_city, short_lists)
 
 
 def _cities(spark, rows):
@@ -127,3 +128,22 @@ def test_small_candidate_lists_are_broadcast(spark):
     out.collect()
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_work_for_a_point_does_not_grow_with_the_cities_around_it(spark):
+    rnd = random.Random(11)
+    # Dense cities in a fifth of a degree, points among them and at some distance.
+    cities = [(f"c{i}", rnd.uniform(40.0, 40.2), rnd.uniform(116.0, 116.2), "CN") for i in range(4000)]
+    coords = [(rnd.uniform(40.0, 40.2), rnd.uniform(116.0, 116.2)) for _ in range(300)]
+    coords += [(rnd.uniform(38.0, 42.0), rnd.uniform(114.0, 118.0)) for _ in range(100)]
+    coords += [(cities[0][1], cities[0][2]), (1e9, 116.1), (39.0, -3e7)]
+    out = nearest_city(_points(spark, coords), _cities(spark, cities))
+    assert [(r.city_name, pytest.approx(r.distance_sq)) for r in out.orderBy("pid").collect()] == _brute(cities, coords)
+
+
+def test_crowded_cells_are_cut(spark, out_dir):
+    rnd = random.Random(12)
+    cities = [(f"c{i}", rnd.uniform(40.0, 40.2), rnd.uniform(116.0, 116.2), "CN") for i in range(4000)]
+    coords = [(rnd.uniform(40.0, 40.2), rnd.uniform(116.0, 116.2)) for _ in range(300)] + [(41.5, 116.1)]
+    lists, _ = short_lists(_points(spark, coords), _sites(_cities(spark, cities)).cache(), 0.25, out_dir)
+    assert max(len(r._cands) for r in lists.collect()) <= MANY_CANDIDATES
