@@ -47,9 +47,12 @@ def with_previous(rows: DataFrame, group: str, order: str, value: str, name: str
     takes the last value of the range before, carried in a table with one row for
     each group and range.
     """
-    path = work_dir(rows.sparkSession, "ranges")
-    rows.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
-    ranged = rows.sparkSession.read.parquet(path)
+    spark, path = rows.sparkSession, work_dir(rows.sparkSession, "ranges")
+    # Ranges come from a sample, so rows are read twice: written first, they are worked out once.
+    rows.write.parquet(path + "/rows")
+    spark.read.schema(rows.schema).parquet(path + "/rows").repartitionByRange(group, order).withColumn(
+        "_range", F.spark_partition_id()).write.parquet(path + "/ranged")
+    ranged = spark.read.parquet(path + "/ranged")
     carried = ranged.groupBy(group, "_range").agg(F.max_by(value, order).alias("_last")).withColumn(
         "_carried", F.lag("_last").over(Window.partitionBy(group).orderBy("_range"))).filter(
         "_carried is not null").select(group, "_range", "_carried")

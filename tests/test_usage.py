@@ -154,3 +154,17 @@ def test_markers_per_country_equal_those_of_the_map_pages(spark, sf0001):
         page = map_jobs.map_markers(spark, sf0001, view)
         assert found.filter(F.col("country_key") == country).drop("country_key").exceptAll(page).isEmpty()
     assert found.select("country_key").distinct().count() > 3
+
+
+def test_rows_are_worked_out_once_to_find_the_row_before(spark):
+    worked = spark.sparkContext.accumulator(0)
+
+    def work(batches):
+        for batch in batches:
+            worked.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 400, 1, 4).selectExpr("id % 3 as user", "id as time", "id as value")
+    found = usage.with_previous(rows.mapInArrow(work, rows.schema), "user", "time", "value", "before").collect()
+    assert all(r.before == (r.value - 3 if r.value > 2 else None) for r in found)
+    assert len(found) == worked.value == 400
