@@ -149,8 +149,8 @@ def full_store_user_averages(spark: SparkSession, root: str, salt: str | None =
 
 # --- live reports over the stream -----------------------------------------------
 
-def _city_aggregate(rows: DataFrame, cities: DataFrame) -> DataFrame:
-    enriched = assign_nearest_city(rows, cities).filter(F.col("city_name").isNotNull())
+def _city_aggregate(rows: DataFrame, cities: DataFrame, places: DataFrame | None = None) -> DataFrame:
+    enriched = assign_nearest_city(rows, cities, places=places).filter(F.col("city_name").isNotNull())
     return signed_aggregate(enriched, CITY_GROUP)
 
 
@@ -196,14 +196,16 @@ def _live(spark: SparkSession, root: str, path: str, kind: str,
             spark, city_ops.prepare_cities(tables.gazetteer_lines(spark, root)),
             run_dir(path + "/cities"))
 
-    def aggregate(rows: DataFrame) -> DataFrame:
-        return _city_aggregate(rows, cities) if kind == "city" else _user_aggregate(rows)
+    def aggregate(rows: DataFrame, places: DataFrame | None = None) -> DataFrame:
+        return _city_aggregate(rows, cities, places) if kind == "city" else _user_aggregate(rows)
 
     group = CITY_GROUP if kind == "city" else ["user_id"]
 
     def initial() -> DataFrame:
-        current = store.current_interactions(tables.interaction_writes(spark, root))
-        return tidy_aggregate(aggregate(current.withColumn("sign", F.lit(1))), group)
+        writes = tables.interaction_writes(spark, root)
+        # The writes hold all places of the store, so it is resolved only once.
+        current = store.current_interactions(writes).withColumn("sign", F.lit(1))
+        return tidy_aggregate(aggregate(current, writes), group)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         accepted = validation.accepted_reports(batch)
@@ -299,7 +301,8 @@ def stream_interaction_cities(spark: SparkSession, root: str, out_dir: str | Non
         run_dir(path + "/cities"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted = validation.accepted_reports(batch)
+        # Written first: the search reads its points more than once.
+        accepted = files.materialize(spark, validation.accepted_reports(batch), work_dir(spark, "accepted"))
         enriched = assign_nearest_city(accepted, cities).select(
             "report_id", "user_id", "time_stamp", "duration", "city_name", "city_country")
         enriched.write.mode("overwrite").parquet(f"{path}/rows/batch={batch_id}")
