@@ -1,4 +1,4 @@
-"""Exact nearest-city join through a tree of boxes that hold equally many cities.
+"""Exact nearest-city join through boxes that hold equally many cities.
 
 Every point gets the city that minimises the planar squared distance in
 degrees, ``(lat - city_lat)^2 + (lon - city_lon)^2``, with no distance limit;
@@ -11,16 +11,17 @@ Plan (no cross join, the fact table is never shuffled by city):
 1. Each point falls in a grid cell.  Only the distinct occupied cells take part
    in the search, so a hot cell holding most points costs one row.
 2. Cities are cut into strips of equally many by latitude, and each strip into
-   boxes by longitude.  ``FAN`` by ``FAN`` boxes make a box of the next level, up
-   to a single one.  Boxes follow the number of cities and not their extent:
-   they are small where cities are dense and grow towards the outermost ones, so
-   one city or point far out changes nothing for the others.
-3. Every cell descends from the top box.  One known city of each box bounds ``r``,
-   the distance from the cell's centre to the nearest city.  Any point of the cell is within ``h`` (half the cell's
-   diagonal) of the centre, so its nearest city, and every tie, lies within
-   ``r + 2h``; boxes that begin farther out are left.
-4. Where cities are dense, a cell has many candidates.  Its occupied parts then
-   descend as smaller cells, until no list is long: the work for a point does not
+   boxes by longitude, about as many boxes as each of them has cities.  Boxes follow
+   the number of cities and not their extent: they are small where cities are dense
+   and grow towards the outermost ones, so one city or point far out changes nothing
+   for the others.
+3. One known city of each box bounds ``r``, the distance from a cell's centre to the
+   nearest city.  Any point of the cell is within ``h`` (half the cell's diagonal) of
+   the centre, so its nearest city, and every tie, lies within ``r + 2h``.  The cell
+   goes to all boxes that begin within that reach, and tasks that hold one box each
+   compare its cells with its cities.
+4. Where cities are dense, a cell has many candidates.  Its occupied parts are
+   then searched as smaller cells, until no list is long: the work for a point does not
    grow with the number of cities around it.
 5. The points are joined to their cell's candidate list (broadcast when the
    measured size of the list table allows it, a shuffle join with adaptive
@@ -30,8 +31,11 @@ Plan (no cross join, the fact table is never shuffled by city):
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +43,13 @@ from geotally.functions.scalars import distance_squared, is_finite
 from geotally.session import work_dir
 
 DEFAULT_CELL_DEGREES = 0.25
-#: Cities of a smallest box, and boxes of a level side by side in the next one.
-LEAF_CITIES = 16
-FAN = 8
+#: Boxes hold at least about this many cities.
+BOX_CITIES = 256
+BOX = [("box", "i4"), ("south", "f8"), ("north", "f8"), ("west", "f8"), ("east", "f8"),
+       ("site_latitude", "f8"), ("site_longitude", "f8")]
+#: Cells of a box that one task takes at once, and distances that it holds.
+PART_CELLS, BLOCK_DISTANCES = 2_000, 500_000
+CANDIDATES = "array<struct<name:string,country:string,latitude:double,longitude:double>>"
 #: From here on, a coordinate is a cell of its own.
 LARGEST_CELLED = 1e12
 #: Room for rounding, as a share of a distance.
@@ -71,86 +79,105 @@ def _slot(value: str, cuts: Column) -> Column:
     return F.size(F.filter(cuts, lambda x: x < F.col(value)))
 
 
-EXTENT = ["south", "north", "west", "east"]
+def box_tree(sites: DataFrame, n_sites: int) -> tuple[DataFrame, np.ndarray]:
+    """The cities with the number of their box, and the boxes.
 
-
-def _extent(south: str, north: str, west: str, east: str) -> list[Column]:
-    return [F.min(south).alias("south"), F.max(north).alias("north"),
-            F.min(west).alias("west"), F.max(east).alias("east")]
-
-
-def box_tree(sites: DataFrame, n_sites: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Smallest boxes with their cities, and the boxes above, the top one last.
-
-    A box is known by its strip and tile, and ``site`` is the place of one of its
-    cities.  Those above hold ``boxes``, the same for each box of the level below.
+    Boxes are rows of ``BOX``: number, extent and the place of one of the cities.
+    There are about as many of them as the square root of the number of cities.
     """
-    side = max(1, math.ceil(math.sqrt(n_sites / LEAF_CITIES)))
+    side = max(1, math.ceil(min(n_sites ** 0.25, math.sqrt(n_sites / BOX_CITIES))))
     placed = sites.withColumn("strip", F.lit(0)).withColumn("tile", F.lit(0))
     if side > 1:
         shares = [i / side for i in range(1, side)]
-        # One number for each strip: their count is about the square root of the cities'.
         cuts = sites.agg(F.percentile_approx("latitude", shares)).first()[0]
         placed = sites.withColumn("strip", _slot("latitude", F.lit(cuts)))
         cuts = placed.groupBy("strip").agg(F.percentile_approx("longitude", shares).alias("cuts"))
-        placed = placed.join(cuts, "strip").withColumn("tile", _slot("longitude", F.col("cuts")))
-    leaves = placed.groupBy("strip", "tile").agg(
-        *_extent("latitude", "latitude", "longitude", "longitude"),
-        F.min(F.struct("latitude", "longitude")).alias("site"),
-        F.collect_list(F.struct("city.name", "city.country", "latitude", "longitude")).alias("cities"))
-    level, above = leaves, []
-    while side > 1:
-        side = -(-side // FAN)
-        level = level.groupBy(
-            F.floor(F.col("strip") / FAN).cast("int").alias("up"),
-            F.floor(F.col("tile") / FAN).cast("int").alias("over")).agg(
-            *_extent(*EXTENT), F.min("site").alias("site"),
-            F.collect_list(F.struct("strip", "tile", *EXTENT, "site")).alias("boxes")).withColumnsRenamed({"up": "strip", "over": "tile"})
-        above.append(level)
-    return leaves, above
-
-
-def _distance(lat: Column, lon: Column) -> Column:
-    return F.sqrt(lat * lat + lon * lon)
-
-
-def city_candidates(cells: DataFrame, leaves: DataFrame, above: list[DataFrame],
+        placed = placed.join(F.broadcast(cuts), "strip").withColumn("tile", _slot("longitude", F.col("cuts")))
+    # Written once: cuts are approximate, and may differ if they are worked out again.
+    placed = _stored(placed.select((F.col("strip") * side + F.col("tile")).alias("box"),
+                                   "city.name", "city.country", "latitude", "longitude"),
+                     work_dir(sites.sparkSession, "boxes"))
+    boxes = placed.groupBy("box").agg(
+        F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude"),
+        F.min(F.struct("latitude", "longitude")).alias("site")).select("*", "site.*").drop("site")
+    return placed, np.array([tuple(row) for row in boxes.collect()], dtype=BOX)
+
+
+def _distance(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    return np.sqrt(lat * lat + lon * lon)
+
+
+def _reach(bound: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """How far from a cell's centre the nearest city of any of its points can be."""
+    return bound + diagonal + SLACK * (1.0 + bound)
+
+
+def _blocks(cells: pa.RecordBatch | pa.Table, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Start, latitudes, longitudes and diagonals of a few cells at a time, one to a
+    row, so that a matrix of ``width`` columns stays small."""
+    columns = [cells.column(name).to_numpy(zero_copy_only=False) if isinstance(cells, pa.RecordBatch)
+               else cells.column(name).to_numpy() for name in ("_clat", "_clon", "_diagonal")]
+    step = max(1, BLOCK_DISTANCES // max(1, width))
+    for start in range(0, cells.num_rows, step):
+        yield start, *(column[start:start + step, None] for column in columns)
+
+
+def _boxes_in_reach(batches: Iterator[pa.RecordBatch], boxes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each cell once for every box that can hold the nearest city of one of its points."""
+    for batch in batches:
+        for start, lat, lon, diagonal in _blocks(batch, len(boxes)):
+            with np.errstate(over="ignore"):
+                bound = _distance(boxes["site_latitude"] - lat, boxes["site_longitude"] - lon).min(axis=1, keepdims=True)
+                near = _distance(np.maximum(np.maximum(boxes["south"] - lat, lat - boxes["north"]), 0.0),
+                                 np.maximum(np.maximum(boxes["west"] - lon, lon - boxes["east"]), 0.0))
+                cell, box = np.nonzero(near <= _reach(bound, diagonal))
+            found = batch.take(pa.array(start + cell))
+            yield pa.RecordBatch.from_arrays([*found.columns, pa.array(boxes["box"][box])],
+                                             names=[*found.schema.names, "box"])
+
+
+def _cities_in_reach(cells: pa.Table, cities: pa.Table) -> pa.Table:
+    """The cells of one box with those of its cities that can be nearest to a point."""
+    latitude, longitude = (cities.column(name).to_numpy() for name in ("latitude", "longitude"))
+    pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for start, lat, lon, diagonal in _blocks(cells, len(latitude)):
+        with np.errstate(over="ignore"):
+            d = _distance(latitude - lat, longitude - lon)
+            cell, city = np.nonzero(d <= _reach(d.min(axis=1, keepdims=True), diagonal))
+        pairs.append((start + cell, city, d[cell, city]))
+    cell, city, d = map(np.concatenate, zip(*pairs))
+    found = cells.drop_columns(["box", "part"]).take(pa.array(cell))
+    near = cities.select(["name", "country", "latitude", "longitude"]).take(pa.array(city))
+    return pa.table([*found.columns, pa.array(d), *near.columns],
+                    names=[*found.column_names, "d", *near.column_names])
+
+
+def city_candidates(cells: DataFrame, cities: DataFrame, boxes: np.ndarray,
                     cell_degrees: float | Column) -> DataFrame:
     """Candidate list ``_cands`` per occupied cell, beside the columns of ``cells``.
 
     ``cells`` holds the distinct centres ``_clat, _clon``, and what the width
-    ``cell_degrees`` is taken from if cells differ in it; the boxes are those of
-    :func:`box_tree`.
+    ``cell_degrees`` is taken from if cells differ in it; cities and boxes are those
+    of :func:`box_tree`.
     """
-    diagonal, lat, lon = F.lit(math.sqrt(2.0)) * cell_degrees, F.col("_clat"), F.col("_clon")
     cell = cells.columns
-
-    def reach(bound: Column) -> Column:
-        return bound + diagonal + F.lit(SLACK) * (F.lit(1.0) + bound)
-
-    at = cells.select(*cell, F.lit(0).alias("strip"), F.lit(0).alias("tile"),
-                      F.lit(float("inf")).alias("_bound"))
-    for number, level in enumerate(reversed(above)):
-        boxes = level.select("strip", "tile", "boxes")
-        # The top box is one row.
-        found = at.join(F.broadcast(boxes) if number == 0 else boxes, ["strip", "tile"])
-        # The bound belongs to the cell, so it is taken before its boxes become rows.
-        known = F.array_min(F.transform("boxes", lambda x: distance_squared(
-            lat, lon, x.site.latitude, x.site.longitude)))
-        found = found.select(*cell, F.least("_bound", F.sqrt(known)).alias("_bound"), "boxes")
-        found = found.select(*cell, "_bound", F.inline("boxes"))
-        zero = F.lit(0.0)
-        near = _distance(F.greatest(F.col("south") - lat, lat - F.col("north"), zero),
-                         F.greatest(F.col("west") - lon, lon - F.col("east"), zero))
-        at = found.filter(near <= reach(F.col("_bound"))).select(*cell, "strip", "tile", "_bound")
-    leaves = leaves.select("strip", "tile", "cities")
-    near = at.join(leaves if above else F.broadcast(leaves), ["strip", "tile"]).select(
-        *cell, "_bound", F.explode("cities").alias("_city")).withColumn(
-        "d", _distance(F.col("_city.latitude") - lat, F.col("_city.longitude") - lon))
-    near = near.filter(F.col("d") <= reach(F.col("_bound"))).groupBy(*cell).agg(
-        F.min("d").alias("_r"), F.collect_list(F.struct("d", F.col("_city").alias("city"))).alias("_near"))
-    return near.select(*cell, F.transform(
-        F.filter("_near", lambda x: x.d <= reach(F.col("_r"))), lambda x: x.city).alias("_cands"))
+    if not len(boxes):
+        return cells.limit(0).withColumn("_cands", F.array().cast(CANDIDATES))
+    cells = cells.withColumn("_diagonal", F.lit(math.sqrt(2.0)) * cell_degrees)
+    kept = ", ".join(f"{name} {kind}" for name, kind in cells.dtypes)
+    pairs = _stored(cells.mapInArrow(lambda batches: _boxes_in_reach(batches, boxes), f"{kept}, box int"),
+                    work_dir(cells.sparkSession, "boxes-in-reach"))
+    # Boxes with many cells are searched in parts, each with all cities of the box.
+    parts = F.broadcast(pairs.groupBy("box").agg(F.ceil(F.count("box") / PART_CELLS).cast("int").alias("parts")))
+    pairs = pairs.join(parts, "box").withColumn("part", F.pmod(F.hash("_clat", "_clon"), "parts")).drop("parts")
+    cities = cities.join(parts, "box").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    near = pairs.groupBy("box", "part").cogroup(cities.drop("parts").groupBy("box", "part")).applyInArrow(
+        _cities_in_reach, f"{kept}, d double, name string, country string, latitude double, longitude double")
+    reach = F.col("_r") + F.col("_diagonal") + F.lit(SLACK) * (F.lit(1.0) + F.col("_r"))
+    near = near.groupBy(*cell, "_diagonal").agg(F.min("d").alias("_r"), F.collect_list(
+        F.struct("d", F.struct("name", "country", "latitude", "longitude").alias("city"))).alias("_near"))
+    return near.select(*cell, reach.alias("_reach"), "_near").select(*cell, F.transform(
+        F.filter("_near", lambda x: x.d <= F.col("_reach")), lambda x: x.city).alias("_cands"))
 
 
 def _centre(value: Column, width: Column) -> Column:
@@ -203,7 +230,7 @@ def short_lists(places: DataFrame, sites: DataFrame, cell_degrees: float, path:
     ``CELL``; areas with ``_last``, how often their cells are halved, or None without any.
     """
     spark = places.sparkSession
-    leaves, above = box_tree(sites, sites.count())
+    cities, boxes = box_tree(sites, sites.count())
     places = _in_areas(places, "latitude", "longitude", cell_degrees).filter(F.col(AREA[0]).isNotNull())
     lists, halved, areas_bytes = [], None, 0
     cells = places.withColumn("_halvings", F.lit(0))
@@ -211,7 +238,7 @@ def short_lists(places: DataFrame, sites: DataFrame, cell_degrees: float, path:
         cells = _in_cells(cells, "latitude", "longitude", cell_degrees).select(*AREA, *CELL).distinct()
         # Few and small, but each takes work: deal them to all tasks.
         cells = cells.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-        lists.append(_stored(city_candidates(cells, leaves, above, _width(cell_degrees)),
+        lists.append(_stored(city_candidates(cells, cities, boxes, _width(cell_degrees)),
                              f"{path}/candidates-{len(lists)}"))
         crowded = _crowded_areas(lists[-1])
         n_crowded = crowded.count()
@@ -256,12 +283,11 @@ def nearest_city(points: DataFrame, cities: DataFrame, lat: str = "latitude",
     placed = placed.withColumn("_halvings", F.lit(0) if halved is None else F.coalesce("_last", F.lit(0)))
 
     plat, plon = F.col(lat), F.col(lon)
+    # Cities compare by name, country, latitude and longitude.
     best = F.array_min(F.transform("_cands", lambda c: F.struct(
-        distance_squared(plat, plon, c["latitude"], c["longitude"]).alias("d"),
-        c["name"].alias("name"), c["country"].alias("country"),
-        c["latitude"].alias("latitude"), c["longitude"].alias("longitude"))))
+        distance_squared(plat, plon, c["latitude"], c["longitude"]).alias("d"), c.alias("city"))))
     # A generator takes the best city once; a plain column would be worked out for each field.
     return _in_cells(placed, lat, lon, cell).join(lookup, CELL, "left").select(
-        *points.columns, F.inline_outer(F.array(best)).alias(
-            "distance_sq", "city_name", "city_country", "city_latitude", "city_longitude")).select(
-        *points.columns, *CITY_OUT)
+        *points.columns, F.inline_outer(F.array(best)).alias("distance_sq", "_city")).select(
+        *points.columns, *[F.col(f"_city.{name.removeprefix('city_')}").alias(name) for name in CITY_OUT[:-1]],
+        "distance_sq")

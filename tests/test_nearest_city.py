@@ -6,10 +6,11 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from geotally.operators.nearest import (
-    MANY_CANDIDATES, _sites, box_tree, city_candidates, nearest_city, short_lists)
+    MANY_CANDIDATES, _boxes_in_reach, _sites, box_tree, city_candidates, nearest_city, short_lists)
 
 
 def _cities(spark, rows):
@@ -147,3 +148,16 @@ def test_crowded_cells_are_cut(spark, out_dir):
     coords = [(rnd.uniform(40.0, 40.2), rnd.uniform(116.0, 116.2)) for _ in range(300)] + [(41.5, 116.1)]
     lists, _ = short_lists(_points(spark, coords), _sites(_cities(spark, cities)).cache(), 0.25, out_dir)
     assert max(len(r._cands) for r in lists.collect()) <= MANY_CANDIDATES
+
+
+def test_a_cell_is_compared_with_few_of_many_cities(spark):
+    rnd = random.Random(13)
+    cities = [(f"c{i}", rnd.uniform(-60, 70), rnd.uniform(-180, 180), "CN") for i in range(20_000)]
+    sites = _sites(_cities(spark, cities)).cache()
+    placed, boxes = box_tree(sites, sites.count())
+    sizes = {r.box: r["count"] for r in placed.groupBy("box").count().collect()}
+    assert sum(sizes.values()) == sites.count() and len(sizes) == len(boxes)
+    cells = pa.record_batch({"_clat": [rnd.uniform(-60, 70) for _ in range(500)],
+                             "_clon": [rnd.uniform(-180, 180) for _ in range(500)], "_diagonal": [0.35] * 500})
+    reached = [box for batch in _boxes_in_reach(iter([cells]), boxes) for box in batch.column("box").to_pylist()]
+    assert sum(sizes[box] for box in reached) < 500 * len(cities) / 10
