@@ -73,8 +73,13 @@ def _number(v: Column, path: str) -> tuple[Column, Column]:
 def parse_reports(reports: DataFrame) -> DataFrame:
     """Every report with its verdict: report_id, received_at, body, is_valid,
     reason (first failing check, null when valid) and the normalized fields
-    user_id, time_stamp, duration, latitude, longitude (null when invalid)."""
+    user_id, time_stamp, duration, latitude, longitude (null when invalid).
+
+    Parsing takes most of the work, so reports are first dealt to all tasks: a few
+    large files would else keep a few tasks busy.
+    """
     allow_repeated_keys(reports.sparkSession)
+    reports = reports.repartition("report_id")
     v = parse_single_value(F.col("body"))
     top = F.schema_of_variant(v)
     is_object = F.coalesce(top.startswith("OBJECT"), F.lit(False))
@@ -97,6 +102,8 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     parsed = reports.select("*", reason.alias("reason"),
                             v.alias("_v"), _is_number_kind(uid_kind).alias("_number_id"), ts.alias("_ts"), dur.alias("_dur"),
                             lat.alias("_lat"), lon.alias("_lon"))
+    # A filter on the verdict can't pass a generator, so it doesn't parse the bodies again.
+    parsed = parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
     ok = F.col("reason").isNull()
     quoted = F.regexp_replace("body", NUMBER_ID_PATTERN, '$1"$2"')
     return parsed.select(
