@@ -208,6 +208,8 @@ def _live(spark: SparkSession, root: str, path: str, kind: str,
         return tidy_aggregate(aggregate(current, writes), group)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Written first: both accepted and rejected reports are taken from it.
+        batch = files.materialize(spark, batch, work_dir(spark, "verdicts"))
         accepted = validation.accepted_reports(batch)
         delta = aggregate(live.apply(accepted, batch_id))
         agg = live.save_aggregate(

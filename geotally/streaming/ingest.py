@@ -116,9 +116,9 @@ def run_upsert_stream(spark: SparkSession, source: str, checkpoint: str,
                       on_batch: Callable[[DataFrame, int], None],
                       max_files_per_trigger: int | None = None) -> None:
     """Feed validated report batches to ``on_batch(verdicts, batch_id)`` until
-    the available input is consumed."""
+    the available input is consumed.  Acknowledgements are left to the ingest."""
     query = (
-        verdicts(report_stream(spark, source, max_files_per_trigger))
+        validation.parse_reports(report_stream(spark, source, max_files_per_trigger))
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(on_batch)
         .trigger(availableNow=True)
