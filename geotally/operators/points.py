@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from geotally.functions.scalars import epoch_seconds, is_decimal, rtrim_space
 
 PREAMBLE_LINES = 6
+#: So many neighbouring lines of a file are parsed by one task.
+STRETCH_LINES = 10_000
 
 
 def scan_trajectories(trace_lines: DataFrame, skip: int = PREAMBLE_LINES,
@@ -42,8 +44,12 @@ def classify_lines(trace_lines: DataFrame) -> DataFrame:
     a later filter on the outcome then cannot be pushed beneath the parse,
     which would make Catalyst evaluate the split and the timestamp parse
     again inside the filter condition.
+
+    Lines are first dealt to all tasks in stretches, since a few large files would
+    else keep a few tasks busy.
     """
-    lines = scan_trajectories(trace_lines, keep_empty=True)
+    lines = scan_trajectories(trace_lines, keep_empty=True).repartition(
+        "user_id", "file_name", F.floor(F.col("line_no") / STRETCH_LINES))
     fields = F.split(F.col("line"), ",", -1)
     parsed = lines.select(
         "user_id", "file_name", "line_no", "line",

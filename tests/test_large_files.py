@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from geotally.operators import validation
+from geotally.operators import points, validation
 
 
 @pytest.fixture
@@ -34,3 +34,12 @@ def test_reports_of_one_file_are_parsed_by_many_tasks(spark, no_merged_partition
     plan = accepted._jdf.queryExecution().optimizedPlan().toString()
     below = plan[plan.index("RepartitionByExpression"):]
     assert "parse" not in below.lower()
+
+
+def test_lines_of_one_file_are_parsed_by_many_tasks(spark, no_merged_partitions):
+    lines = spark.range(1, 200_001).coalesce(1).select(
+        F.lit("000").alias("user_dir"), F.lit("a.plt").alias("file_name"), F.col("id").cast("int").alias("line_no"),
+        F.lit("39.9,116.4,0,82,45561.5,2024-09-26,13:11:43").alias("line"))
+    found = points.extract_points(lines)
+    assert _tasks(found) > 1
+    assert found.count() == 200_000 - points.PREAMBLE_LINES
