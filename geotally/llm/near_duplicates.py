@@ -34,6 +34,7 @@ BAND_SIZE = 3
 #: so many times as many as the one before.
 PIVOT_GROWTH = 4
 #: Classes of documents that are linked with their base, by how much they differ.
+#: Those of other documents are as wide.
 CLASSES = 4
 #: Tasks that the comparisons with one pivot are dealt to.
 PARTS = 16
@@ -207,22 +208,38 @@ def _difference(own: np.ndarray, members: np.ndarray, like: Similarity) -> tuple
 def _difference_keys(weight: int, margin: int, differences: np.ndarray, base: int,
                      like: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the tables in which a set meets all sets that it may be linked with:
-    those where it may be a pivot, and the others.
+    those where it may be a pivot, and the others. A set may be a pivot in the tables
+    of its own class of weights, and goes to those of lighter classes as well.
 
     Sets that share k of their differences also share one of the first
     |differences| - k + 1, in any order that is the same for all. Differences that
     no other set has can be left out before.
     """
+    scale, width = 100 + like.percent, max(1, 2 * margin // CLASSES)
+
     def keys(other_weight: int, number: int) -> np.ndarray:
-        least = max(1, -(-(weight + other_weight) // (2 * (100 + like.percent))))
+        least = max(1, -(-(weight + other_weight) // (2 * scale)))
         first = differences[:max(0, len(differences) - least + 1)].view(np.uint64)
         return mix(first ^ mix(np.array([base]).view(np.uint64) + np.uint64(number))).view(np.int64)
 
+    def least_weight(number: int) -> int:
+        if number < CLASSES:
+            return number * 2 * margin // CLASSES - margin
+        return margin + 1 + (number - CLASSES) * width
+
     if weight <= margin:
         number = min(CLASSES - 1, (weight + margin) * CLASSES // max(1, 2 * margin))
         return keys(margin + 1, number), np.zeros(0, np.int64)
-    others = [keys(number * 2 * margin // CLASSES - margin, number) for number in range(CLASSES)]
-    return keys(margin + 1, CLASSES), np.concatenate(others)
+    own = CLASSES + (weight - margin - 1) // width
+    others = [np.zeros(0, np.int64)]
+    # A set y has at most (weight(y) + margin) / (2 * percent) differences to share, so
+    # those in lighter classes than this cannot be linked with the set.
+    lightest = (like.percent * weight - scale * margin) / 100
+    for number in range(own - 1, -1, -1):
+        if least_weight(number + 1) <= lightest:
+            break
+        others.append(keys(least_weight(number), number))
+    return keys(least_weight(own), own), np.concatenate(others)
 
 
 def _differences(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
@@ -240,6 +257,37 @@ def _differences(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFra
         describe, "a long, b long, weight long, margin long, differences array<long>")
 
 
+def _beside_centres(found: DataFrame, like: Similarity) -> DataFrame:
+    """The same sets and their bases, described beside the most typical set of each
+    base (centre) instead of the base itself.
+
+    What most sets of a base have against it says nothing about which of them are
+    alike, but they would all meet by it. The centre is the set whose differences are
+    closest to those that most have. Two sets differ by the differences that only one
+    of them has, so no full set is read again.
+    """
+    bases = found.groupBy("b").agg(F.max("margin").alias("margin"), (F.count("a") + 1).alias("n_sets"))
+    found = found.unionByName(bases.select(
+        F.col("b").alias("a"), "b", (-F.col("margin")).alias("weight"), "margin",
+        F.array().cast("array<long>").alias("differences")))
+    rows = found.select("a", "b", F.explode("differences").alias("difference"))
+    common = (rows.groupBy("b", "difference").agg(F.count("a").alias("n")).join(bases, "b")
+              .where("2 * n > n_sets").groupBy("b").agg(F.collect_list("difference").alias("common")))
+    typical = (2 * F.size(F.array_intersect("differences", "common")) - F.size("differences")
+               + F.pmod("a", F.lit(1 << 20)) / (1 << 20))
+    centres = found.join(common, "b").groupBy("b").agg(F.max_by("a", typical).alias("a"))
+    own = found.join(centres, ["a", "b"]).select(
+        "b", F.col("a").alias("centre"), F.col("weight").alias("its_weight"), F.col("differences").alias("its"))
+    scale = 100 + like.percent
+    its = F.coalesce("its", F.array().cast("array<long>"))
+    apart = F.concat(F.array_except("differences", its), F.array_except(its, "differences"))
+    return found.join(own, "b", "left").withColumn("apart", apart).select(
+        "a", "b", F.coalesce("centre", "b").alias("centre"),
+        (F.col("weight") + scale * (F.size("apart") - F.size("differences"))).alias("weight"),
+        F.coalesce(scale * F.size("its") - F.col("its_weight"), "margin").alias("margin"),
+        F.col("apart").alias("differences"))
+
+
 def _meeting_places(found: DataFrame, like: Similarity) -> DataFrame:
     """Rows of new tables for sets that are described by their differences: table,
     set_id, prominence and leads (whether the set may be a pivot there).
@@ -334,7 +382,9 @@ def _connect(tables: DataFrame, sets: DataFrame, like: Similarity, folder: str)
 
     # Then, the sets of unconnected tables meet by their differences from a base.
     found = stored(_differences(_bases(rows, compared, labels), sets, like), f"{folder}/differences")
-    labels = _joined(labels, found.where("weight <= margin").select("a", "b"), f"{folder}/bases")
+    found = stored(_beside_centres(found, like), f"{folder}/centres")
+    near = found.where("weight <= margin and a <> centre").select("a", F.col("centre").alias("b"))
+    labels = _joined(labels, near, f"{folder}/bases")
     members = stored(_meeting_places(found, like), f"{folder}/places")
     compared, number, slots = None, 0, 1
     while True:

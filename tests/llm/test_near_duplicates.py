@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 
 from geotally.llm import queries
-from geotally.llm.near_duplicates import (Similarity, _difference, _difference_keys, group_documents,
-                                          keep_one_of_each_group)
+from geotally.llm.near_duplicates import (Similarity, _beside_centres, _difference, _difference_keys,
+                                          group_documents, keep_one_of_each_group)
 from geotally.llm.tables import components
 from geotally.session import work_dir
 
@@ -109,6 +109,34 @@ def test_linked_sets_share_a_difference_key(percent):
     assert n_links > 0
 
 
+def test_sets_that_differ_too_much_do_not_meet():
+    base = np.arange(1, 201)
+    like, keys = Similarity(2), []
+    for lacking in (45, 120):
+        weight, margin, differences = _difference(base, base[lacking:], like)
+        assert weight > margin
+        keys.append(_difference_keys(weight, margin, differences, 7, like))
+    (a, b), (c, d) = keys
+    assert not set(a) & (set(c) | set(d)) and not set(b) & set(c)
+
+
+def test_sets_are_described_beside_the_most_typical_one(spark):
+    like, base = Similarity(2), np.arange(1, 101)
+    # All lack what only the base has, and set 1 lacks nothing else.
+    sets = {7: base, 1: base[9:], 2: base[15:], 3: np.append(base[9:80], [500, 501]), 4: base[9:95]}
+    rows = []
+    for i in (1, 2, 3, 4):
+        weight, margin, differences = _difference(base, sets[i], like)
+        rows.append((i, 7, weight, margin, differences.tolist()))
+    found = _beside_centres(spark.createDataFrame(
+        rows, "a long, b long, weight long, margin long, differences array<long>"), like).collect()
+    assert sorted(r.a for r in found) == [1, 2, 3, 4, 7]
+    for r in found:
+        weight, margin, differences = _difference(sets[1], sets[r.a], like)
+        assert (r.b, r.centre, r.weight, r.margin) == (7, 1, weight, margin)
+        assert sorted(r.differences) == sorted(differences.tolist())
+
+
 def test_odd_rows(spark):
     same = "a b c d e f g h"
     table = spark.createDataFrame([(None, same), (7, same), (7, same), (8, None), (None, "z y")],
