@@ -38,6 +38,8 @@ PIVOT_GROWTH = 4
 CLASSES = 4
 #: Tasks that the comparisons with one pivot are dealt to.
 PARTS = 16
+#: Most rows, of 64 marks each, in the table that tells which texts are wanted.
+MARK_ROWS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,11 @@ def _tables(sets: DataFrame, folder: str) -> DataFrame:
 
 
 def _sets_of(documents: DataFrame, wanted: DataFrame, like: Similarity) -> DataFrame:
-    """set_id and shingles of the documents in ``wanted`` (doc_id)."""
+    """set_id and shingles of the documents in ``wanted`` (doc_id), and of a few more.
+
+    Every wanted doc_id leaves a mark in a small table that goes to all tasks, so
+    that the texts are read where they lie. Others that fall on a mark do no harm.
+    """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in blocks(batch):
@@ -138,8 +144,12 @@ def _sets_of(documents: DataFrame, wanted: DataFrame, like: Similarity) -> DataF
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(_set_ids(hashes, bounds)), lists], ["set_id", "shingles"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return (texts.join(wanted, texts.doc_id.eqNullSafe(wanted.doc_id), "left_semi").select("text")
+    n_rows = min(MARK_ROWS, wanted.count() // 4 + 1)
+    place = F.xxhash64(F.col("doc_id").cast("long"))
+    row, mark = F.pmod(place, F.lit(n_rows)).alias("row"), F.shiftrightunsigned(place, 58).cast("int").alias("mark")
+    marks = wanted.select(row, mark).groupBy("row").agg(F.bit_or(F.expr("shiftleft(1L, mark)")).alias("marks"))
+    return (documents.select("text", row, mark).join(F.broadcast(marks), "row")
+            .where(F.getbit("marks", F.col("mark")) == 1).select("text")
             .mapInArrow(build, "set_id long, shingles array<long>").dropDuplicates(["set_id"]))
 
 
@@ -428,6 +438,7 @@ def group_documents(documents: DataFrame, folder: str, like: Similarity = Simila
     met = tables.select("set_id").distinct()
     wanted = (sketches.join(met, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
               .select("doc_id"))
+    wanted = stored(wanted, f"{folder}/wanted")
     shingles = stored(_sets_of(documents, wanted, like), f"{folder}/sets")
     labels = _connect(tables, shingles, like, folder)
     rows = (sketches.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left")
